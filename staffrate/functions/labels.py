@@ -63,14 +63,17 @@ def add_ratio_columns(
     fte_student_staff_ratio, fte_ratio_label, denom_grades, staff_fte_per_1000
     (IEEE: x/0 = Infinity, 0/0 = NaN) and staff_fte_per_1000_label.
     """
-    return (
-        df.withColumn("fte_student_staff_ratio", student_staff_ratio(students, fte))
-        .withColumn("fte_ratio_label", ratio_label("fte_student_staff_ratio"))
-        .withColumn("denom_grades", grade_band_label(denom))
-        .withColumn("staff_fte_per_1000", ieee_div(col(fte) * F.lit(1000.0), students))
-        .withColumn(
-            "staff_fte_per_1000_label", rate_label("staff_fte_per_1000", "denom_grades")
-        )
+    ratio = student_staff_ratio(students, fte)
+    grades = grade_band_label(denom)
+    rate = ieee_div(col(fte) * F.lit(1000.0), students)
+    return df.withColumns(
+        {
+            "fte_student_staff_ratio": ratio,
+            "fte_ratio_label": ratio_label(ratio),
+            "denom_grades": grades,
+            "staff_fte_per_1000": rate,
+            "staff_fte_per_1000_label": rate_label(rate, grades),
+        }
     )
 
 

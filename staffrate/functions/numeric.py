@@ -59,13 +59,23 @@ def nan_to_null(c) -> Column:
     return F.nanvl(col(c), null_double())
 
 
+def _exact_sum_sql(name: str) -> str:
+    x = f"CAST(`{name}` AS DOUBLE)"
+    finite = f"({x} IS NOT NULL AND NOT isnan({x}) AND abs({x}) != double('Infinity'))"
+    dec = f"CAST(sum(CASE WHEN {finite} THEN try_cast({x} AS {SUM_DECIMAL.simpleString()}) END) AS DOUBLE)"
+    odd = f"sum(CASE WHEN {x} IS NOT NULL AND NOT {finite} THEN {x} END)"
+    return f"CASE WHEN {odd} IS NOT NULL THEN {odd} + coalesce({dec}, 0D) ELSE {dec} END"
+
+
 def exact_sum(c) -> Column:
     """Sum of non-null values computed exactly in decimal, returned as double.
 
     NULL when there is no non-null value.  NaN or Infinity members fall back to
     IEEE double addition, so they propagate as they would in a double sum.
     """
-    c = col(c).cast("double")
+    if isinstance(c, str):
+        return F.expr(_exact_sum_sql(c))
+    c = c.cast("double")
     finite = is_finite(c)
     dec_sum = F.sum(F.when(finite, c.try_cast(SUM_DECIMAL))).cast("double")
     odd_sum = F.sum(F.when(c.isNotNull() & ~finite, c))
@@ -79,8 +89,7 @@ def sum_or_zero(c) -> Column:
 
 def sum_strict(c) -> Column:
     """Sum where any NULL member makes the whole sum NULL."""
-    c = col(c)
-    return F.when(F.count(c) == F.count(F.lit(1)), exact_sum(c))
+    return F.when(F.count(col(c)) == F.count(F.lit(1)), exact_sum(c))
 
 
 def whole_text(c) -> Column:

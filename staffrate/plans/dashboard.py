@@ -10,7 +10,7 @@ from ..functions.labels import percentile_label, thousands_ratio_text
 from ..functions.text import remove_all
 from ..operators.joins import null_safe_join
 from ..operators.stats import clamped_percentile
-from .groups import RATE_GROUP, group_median_ratio, rate_mean_sd, students_per_staff, unit_ratio_labels
+from .groups import RATE_GROUP, students_per_staff
 from .settings import Settings
 from .units import unit_type_short
 
@@ -64,6 +64,19 @@ def ranked_rates(rates: DataFrame, population: DataFrame | None, zero_rule: bool
     )
 
 
+def group_statistics(rates: DataFrame) -> DataFrame:
+    """Per year and group, in one aggregation: mean and sd of the rate, median unit ratio.
+
+    One row per (year, group): its size is bounded by years x groups of the
+    fixed code-to-group lookup, so it is broadcast to the unit rows.
+    """
+    return rates.groupBy(*RATE_GROUP).agg(
+        F.avg("staff_fte_per_1000").alias("state_staff_fte_per_1000_mean"),
+        F.stddev_samp("staff_fte_per_1000").alias("state_staff_fte_per_1000_sd"),
+        F.median(students_per_staff(F.col("staff_fte_per_1000"))).alias("state_lea_median_ratio"),
+    )
+
+
 def clustered_fact_units(
     rates: DataFrame,
     population: DataFrame | None,
@@ -73,7 +86,7 @@ def clustered_fact_units(
 ) -> DataFrame:
     """Unit rows of the clustered fact: unit, region and state measures side by side."""
     ranked = ranked_rates(rates, population, s.zero_staff_first_percentile)
-    with_stats = ranked.join(rate_mean_sd(rates), RATE_GROUP, "left")
+    with_stats = ranked.join(F.broadcast(group_statistics(rates)), RATE_GROUP, "left")
     coloured = add_diverging_colours(with_stats, "staff_fte_z_score")
     located = coloured.join(region_map, "st_leaid", "left")
     levels = null_safe_join(located, level, ["fiscal_year", "resa_name", "cluster_group"], "left")
@@ -84,9 +97,10 @@ def clustered_fact_units(
         .withColumn("resa_ratio_format", thousands_ratio_text("resa_fte_student_staff_ratio"))
         .withColumn("state_ratio_format", thousands_ratio_text("state_fte_student_staff_ratio"))
     )
-    median = group_median_ratio(unit_ratio_labels(rates))
     return (
-        labelled.join(median, RATE_GROUP, "left")
+        labelled.withColumn(
+            "state_lea_median_ratio_format", thousands_ratio_text("state_lea_median_ratio", "Inf:1")
+        )
         .withColumn("lea_type_short", unit_type_short("lea_type_text"))
         .withColumn("row_kind", F.lit("unit"))
         .select(*CLUSTERED_FACT_COLUMNS)

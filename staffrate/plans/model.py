@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from ..sources import enrolment as enrol_src
 from ..sources.tables import Tables
 from . import dashboard, enrolment, grid, groups, levels, lookups, summaries, units
@@ -169,7 +170,7 @@ class StaffingModel:
 
     @cached_property
     def unit_group_rates(self) -> DataFrame:
-        return groups.unit_group_rates(self.unit_group_totals)
+        return cut_lineage(groups.unit_group_rates(self.unit_group_totals))
 
     @cached_property
     def unit_group_colors(self) -> DataFrame:
@@ -268,8 +269,10 @@ class StaffingModel:
     @cached_property
     def clustered_fact_units(self) -> DataFrame:
         population = self.regular_units if self.s.percentile_population == "regular" else None
-        return dashboard.clustered_fact_units(
-            self.unit_group_rates, population, self.unit_region_map, self.level_measures, self.s
+        return cut_lineage(
+            dashboard.clustered_fact_units(
+                self.unit_group_rates, population, self.unit_region_map, self.level_measures, self.s
+            )
         )
 
     @cached_property

@@ -38,7 +38,10 @@ def shared_dir(spark: SparkSession) -> str:
     setting gets a fresh private folder of its own.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured and not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    configured = configured or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
@@ -51,3 +54,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of ``name``."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from the stored copy.
+
+    Used for intermediates that a query reads several times: later reads do
+    not re-run the plan that produced them, and a lost executor does not
+    force that plan to run again.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import col
-from ..functions.text import trim_space
 
 CELL_COLUMNS = [f"c{i:02d}" for i in range(1, 20)]
 
@@ -54,6 +53,10 @@ def parse_count(c) -> Column:
     return F.when(c.rlike(PLAIN_NUMBER), F.trim(c).try_cast("double"))
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def cells_by_header(
     sheets: DataFrame,
     names: list[str],
@@ -63,21 +66,25 @@ def cells_by_header(
     """Data rows of every file with the cells of the named header columns.
 
     Returns ``sheet_file``, ``row_num`` and one text column per name in
-    ``names``; a name missing from a file's header gives NULL.
+    ``names``; a name missing from a file's header gives NULL.  Each picked
+    column is one SQL CASE over the cell positions, written as an expression
+    string so the plan is built with one call per column.
     """
-    def canonical(c: Column) -> Column:
-        t = trim_space(c)
+    def canonical(c: str) -> str:
+        t = f"regexp_replace({c}, '^\\\\s+|\\\\s+$', '')"
         for old, new in synonyms.items():
-            t = F.when(t == old, F.lit(new)).otherwise(t)
+            t = f"CASE WHEN {t} = {_sql_text(old)} THEN {_sql_text(new)} ELSE {t} END"
         return t
 
     header = sheets.filter(F.col("row_num") == header_row).select(
-        "sheet_file", *[canonical(F.col(c)).alias(f"h_{c}") for c in CELL_COLUMNS]
+        "sheet_file", *[F.expr(canonical(c)).alias(f"h_{c}") for c in CELL_COLUMNS]
     )
     data = sheets.filter(F.col("row_num") > header_row)
     joined = data.join(header, "sheet_file", "inner")
     picked = [
-        F.coalesce(*[F.when(F.col(f"h_{c}") == name, F.col(c)) for c in CELL_COLUMNS]).alias(name)
+        F.expr(
+            "CASE " + " ".join(f"WHEN h_{c} = {_sql_text(name)} THEN {c}" for c in CELL_COLUMNS) + " END"
+        ).alias(name)
         for name in names
     ]
     return joined.select("sheet_file", "row_num", *picked)
@@ -94,13 +101,21 @@ def repair_enrolment(sheets: DataFrame, unit_prefix: str, header_row: int = 3) -
     cells = cells_by_header(
         sheets, ["FISCAL_YEAR", "SYSTEM_ID", TOTAL_HEADER] + GRADES, header_row=header_row
     )
+    def parsed(name: str) -> str:
+        cell = f"`{name}`"
+        return f"CASE WHEN {cell} RLIKE {_sql_text(PLAIN_NUMBER)} THEN try_cast(trim({cell}) AS DOUBLE) END"
+
+    def band(first: str, last: str) -> str:
+        i, j = GRADES.index(first), GRADES.index(last)
+        return " + ".join(g.lower() for g in GRADES[i : j + 1])
+
     typed = cells.select(
         F.concat(F.lit(unit_prefix), F.col("SYSTEM_ID")).alias("st_leaid"),
         F.col("FISCAL_YEAR").alias("fiscal_year"),
-        parse_count(TOTAL_HEADER).alias("student_count_pk_12"),
-        *[parse_count(g).alias(g.lower()) for g in GRADES],
+        F.expr(parsed(TOTAL_HEADER)).alias("student_count_pk_12"),
+        *[F.expr(parsed(g)).alias(g.lower()) for g in GRADES],
     )
-    return typed.select("*", *[band_sum(a, b).alias(name) for name, a, b in BANDS])
+    return typed.select("*", *[F.expr(band(a, b)).alias(name) for name, a, b in BANDS])
 
 
 def enrolment_long(wide: DataFrame) -> DataFrame:
