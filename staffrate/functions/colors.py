@@ -78,7 +78,9 @@ def add_diverging_colour(
     step = (hi - lo) / n
     p = f"__{out}_"
     inside = v.isNotNull() & ~F.isnan(v) & (v >= lo) & (v <= hi)
-    seg = F.least(F.lit(n - 1), F.floor((v - lo) / step).cast("int"))
+    # Only values inside the limits get a segment: an infinite value would
+    # overflow the integer segment number.
+    seg = F.when(inside, F.least(F.lit(n - 1), F.floor((v - lo) / step).cast("int")))
     staged = df.withColumn(p + "in", inside).withColumn(p + "seg", seg)
     t = (v - (F.lit(lo) + F.col(p + "seg") * step)) / step
     staged = staged.withColumn(p + "t", t)

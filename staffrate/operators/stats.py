@@ -3,7 +3,7 @@
 Additive statistics (mean, sample standard deviation, counts) are computed by
 ``groupBy`` with map-side partial aggregation and joined back, never by a
 window, so a large group is never buffered in one task.  Rank statistics
-(empirical CDF) use a window per group; exact quantiles use Spark's
+(empirical CDF) live in :mod:`.ordering`; exact quantiles use Spark's
 ``percentile`` aggregate, which combines value counts map-side.
 """
 
@@ -35,11 +35,6 @@ def zscore(df: DataFrame, value: str, by: Sequence[str], out: str) -> DataFrame:
     )
 
 
-def ecdf(value, by: Sequence[str]) -> Column:
-    """Share of the group's values that are <= this row's value (ties share the top)."""
-    return F.cume_dist().over(Window.partitionBy(*by).orderBy(col(value)))
-
-
 def clamped_percentile(cdf, low: float = 1, high: float = 99, offset: float = 0.0045) -> Column:
     """Whole percentile ``round_half_even((F - offset) * 100)`` clamped to [low, high]."""
     p = F.bround((col(cdf) - F.lit(offset)) * 100.0, 0)

@@ -9,6 +9,7 @@ from ..functions.colors import add_diverging_colours
 from ..functions.labels import percentile_label, thousands_ratio_text
 from ..functions.text import remove_all
 from ..operators.joins import null_safe_join
+from ..operators.ordering import cumulative_share, running_totals
 from ..operators.stats import clamped_percentile
 from .groups import RATE_GROUP, students_per_staff
 from .settings import Settings
@@ -49,18 +50,23 @@ def flag_population(rates: DataFrame, population: DataFrame | None) -> DataFrame
 def ranked_rates(rates: DataFrame, population: DataFrame | None, zero_rule: bool) -> DataFrame:
     """Every rates row with a percentile among population members (NULL for the others).
 
-    Ranking partitions by (year, group, membership), so members are ranked
+    Shares are taken per (year, group, membership), so members are ranked
     only among members and each row keeps its identity (no self-join).
     """
-    flagged = flag_population(rates, population)
+    flagged = cumulative_share(
+        flag_population(rates, population), "staff_fte_per_1000", [*RATE_GROUP, "in_population"], "__cdf"
+    )
     rate = F.col("staff_fte_per_1000")
-    cdf = F.cume_dist().over(Window.partitionBy(*RATE_GROUP, "in_population").orderBy(rate))
-    pct = clamped_percentile(cdf)
+    pct = clamped_percentile("__cdf")
     if zero_rule:
         pct = F.when(rate == 0, F.lit(1.0)).otherwise(pct)
     pct = F.when(F.col("in_population"), pct)
-    return flagged.withColumn("staff_fte_per_1000_pctile", pct).withColumn(
-        "pctile_format", F.when(F.col("in_population"), percentile_label("staff_fte_per_1000_pctile", rate))
+    return (
+        flagged.withColumn("staff_fte_per_1000_pctile", pct)
+        .withColumn(
+            "pctile_format", F.when(F.col("in_population"), percentile_label("staff_fte_per_1000_pctile", rate))
+        )
+        .drop("__cdf")
     )
 
 
@@ -170,17 +176,24 @@ def with_display_indexes(fact: DataFrame) -> DataFrame:
     """Add ``row_index``, ``lea_index`` and ``resa_index`` in display order.
 
     Order is state rows first, then unit id, then group.  Regions and units
-    are numbered in order of their first row.  Row numbers are unit offsets
-    (a running count over one row per unit) plus the position within the unit,
-    so no window ever spans the whole fact table.
+    are numbered in order of their first row.  Units are numbered and given
+    their row offset (rows of all units before them) by a distributed running
+    total over one row per unit; rows are then numbered within their unit.
+    No window spans all units or the whole fact table.
     """
     units = fact.groupBy("st_leaid", "resa_name").agg(
         F.min(_kind_rank()).alias("kind"), F.count(F.lit(1)).alias("rows")
     )
-    unit_order = Window.orderBy("kind", "st_leaid", F.col("resa_name").asc_nulls_last())
-    units = units.withColumn("lea_index", F.row_number().over(unit_order)).withColumn(
-        "row_offset", F.sum("rows").over(unit_order.rowsBetween(Window.unboundedPreceding, -1))
+    units = running_totals(
+        units,
+        [],
+        ["kind", "st_leaid", F.col("resa_name").asc_nulls_last()],
+        weight="rows",
+        position="lea_index",
+        before="row_offset",
     )
+    # One row per region: bounded by the fixed county-to-region lookup, so a
+    # single ordered window over it is small.
     regions = units.groupBy("resa_name").agg(F.min("lea_index").alias("first_unit"))
     regions = regions.withColumn("resa_index", F.row_number().over(Window.orderBy("first_unit"))).drop(
         "first_unit"
@@ -262,6 +275,7 @@ def location_dimension(detail: DataFrame, s: Settings) -> DataFrame:
     first = units.groupBy("resa_name").agg(
         F.min(F.struct("st_leaid", "geoid", "lea_type_text", "resa_num")).alias("u")
     )
+    # One row per region (bounded by the fixed county-to-region lookup).
     numbered = first.withColumn("k", F.row_number().over(Window.orderBy(F.col("resa_name").asc_nulls_last())))
     regions = numbered.select(
         F.lit(1).alias("kind"),

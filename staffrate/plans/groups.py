@@ -12,7 +12,8 @@ from ..functions.text import paste
 from ..operators.joins import lookup_join, members_of
 from ..operators.reshape import spread_periods
 from ..operators.rollup import variant_rollup
-from ..operators.stats import clamped_percentile, ecdf, exact_quantiles, group_mean_sd, zscore
+from ..operators.ordering import cumulative_share
+from ..operators.stats import clamped_percentile, exact_quantiles, group_mean_sd, zscore
 from .lookups import group_remap, grouped_codes
 
 GROUP_LOOKUP_COLUMNS = ["job_code", "cluster_group", "cluster_codes", "denom_variable"]
@@ -132,7 +133,8 @@ def with_percentiles(rates: DataFrame, population: DataFrame | None, zero_rule:
     """
     rows = members_of(rates, population, "st_leaid") if population is not None else rates
     rate = F.col("staff_fte_per_1000")
-    ranked = rows.withColumn("staff_fte_per_1000_pctile", clamped_percentile(ecdf(rate, RATE_GROUP)))
+    shared = cumulative_share(rows, "staff_fte_per_1000", RATE_GROUP, "__cdf")
+    ranked = shared.withColumn("staff_fte_per_1000_pctile", clamped_percentile("__cdf")).drop("__cdf")
     if zero_rule:
         ranked = ranked.withColumn(
             "staff_fte_per_1000_pctile",
