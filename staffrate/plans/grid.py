@@ -89,22 +89,33 @@ def latest_year(df: DataFrame, year: str) -> DataFrame:
 
 
 def enriched_staff_detail(
-    intake: DataFrame,
+    staff: DataFrame,
+    name_years: DataFrame,
     latest_names: DataFrame,
     dictionary: DataFrame,
     wide: DataFrame,
     universe: DataFrame,
 ) -> DataFrame:
-    """Raw staff rows with latest names, code dictionary, unit enrolment and unit attributes."""
-    staff = intake.select("st_leaid", "fiscal_year", "job_code", "job_title", "head_ct", "fte_positions")
+    """Raw staff rows of home-state units with latest names, code dictionary,
+    unit enrolment and unit attributes.
+
+    Every per-unit and per-unit-year attribute is first gathered into one table
+    keyed by (unit, year), built from small inputs only; the staff rows then
+    take part in a single shuffle join on that key.  The join is inner, so it
+    also keeps only units of the home-state universe (the key table holds only
+    those), and keying by year as well spreads a unit with many rows over its
+    years.
+    """
+    rows = staff.select("st_leaid", "fiscal_year", "job_code", "job_title", "head_ct", "fte_positions")
+    unit_years = name_years.select("st_leaid", "fiscal_year").distinct()
     counts = wide.select("st_leaid", "fiscal_year", "student_count_pk_12", "student_count_kk_05")
     units = universe.select("st_leaid", "leaid", "lea_type_text", "nmcnty")
-    joined = (
-        lookup_join(staff, dictionary, "job_code", "left")
-        .join(latest_names, "st_leaid", "left")
+    attributes = (
+        unit_years.join(latest_names, "st_leaid", "left")
         .join(counts, ["st_leaid", "fiscal_year"], "left")
         .join(units, "st_leaid", "left")
     )
+    joined = lookup_join(rows, dictionary, "job_code", "left").join(attributes, ["st_leaid", "fiscal_year"], "inner")
     return joined.select(
         "st_leaid",
         "fiscal_year",

@@ -59,9 +59,17 @@ class StaffingModel:
     def unit_type_labels(self) -> DataFrame:
         return units.unit_type_labels(self.unit_universe)
 
+    @cached_property
+    def staff_keyed(self) -> DataFrame:
+        return units.combined_staff(self.t.staff_positions, self.s)
+
+    @cached_property
+    def unit_year_names(self) -> DataFrame:
+        return units.unit_year_names(self.t.staff_positions, self.t.districts, self.s)
+
     @cached_property
     def latest_unit_names(self) -> DataFrame:
-        return units.latest_unit_names(self.staff_intake)
+        return units.latest_unit_names(self.unit_year_names)
 
     @cached_property
     def unit_location(self) -> DataFrame:
@@ -148,7 +156,12 @@ class StaffingModel:
     @cached_property
     def enriched_staff_detail(self) -> DataFrame:
         return grid.enriched_staff_detail(
-            self.staff_intake, self.latest_unit_names, self.code_dictionary, self.enrolment_wide, self.unit_universe
+            self.staff_keyed,
+            self.unit_year_names,
+            self.latest_unit_names,
+            self.code_dictionary,
+            self.enrolment_wide,
+            self.unit_universe,
         )
 
     # ---- unit groups ---------------------------------------------------------------------

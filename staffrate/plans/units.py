@@ -110,9 +110,20 @@ def unit_type_labels(universe: DataFrame) -> DataFrame:
     return universe.select("st_leaid", unit_type_short("lea_type_text").alias("lea_type_short"))
 
 
-def latest_unit_names(intake: DataFrame) -> DataFrame:
+def unit_year_names(staff: DataFrame, districts: DataFrame, s: Settings) -> DataFrame:
+    """Distinct (unit, year, reported name) of the home-state staff rows.
+
+    The staff rows are reduced to distinct triples with map-side combining
+    before the universe filter, so the filter runs on the small reduced set
+    and the staff rows themselves are never shuffled for it.
+    """
+    reduced = combined_staff(staff, s).select("st_leaid", "fiscal_year", "system_name").distinct()
+    return members_of(reduced, home_universe_keys(districts, s), "st_leaid")
+
+
+def latest_unit_names(name_years: DataFrame) -> DataFrame:
     """Names reported in each unit's latest year (two spellings give two rows)."""
-    names = latest_rows(intake, "st_leaid", "fiscal_year", ["system_name"])
+    names = latest_rows(name_years, "st_leaid", "fiscal_year", ["system_name"])
     return names.withColumn("system_name_simple", remove_all("system_name", NAME_PREFIXES))
 
 
