@@ -8,31 +8,69 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_sum, sum_or_zero
+from .joins import members_of
 
 
-def complete_grid(
+CELLS = "__cells"
+
+
+def grid_cells(
     df: DataFrame,
     pair_keys: Sequence[str],
     item_key: str,
     measures: Sequence[str],
     agg: Callable[[str], Column] = sum_or_zero,
-) -> DataFrame:
-    """Aggregate ``measures`` per (pair, item) and add zero rows for absent items.
+    population: tuple[DataFrame, str] | None = None,
+) -> tuple[DataFrame, Column]:
+    """One row per pair with a map ``item -> struct(measures)``, and the item vocabulary.
 
-    Only pairs that occur in ``df`` are completed; every such pair gets one row
-    per distinct item of ``df``.  The input is aggregated once; the item
-    vocabulary (a scalar subquery: one small sorted array) and the distinct
-    pairs are both read from that aggregate, so the input is scanned once.
-    Exploding the vocabulary onto the pairs gives the grid, which is joined to
-    the aggregate on its own partitioning keys.
+    ``measures`` are aggregated per (pair, item) with map-side combining, so
+    the input rows are never shuffled whole; ``population`` (a table and its
+    key column) then keeps only pairs whose key it holds.  The vocabulary is a
+    scalar subquery (one sorted array of the distinct items) read from the
+    same aggregate.  A pair's map holds at most one entry per vocabulary item.
     """
     keys = [*pair_keys, item_key]
     totals = df.groupBy(*keys).agg(*[agg(m).alias(m) for m in measures])
+    if population is not None:
+        table, key = population
+        totals = members_of(totals, table, key)
     items = totals.select(F.array_sort(F.collect_set(item_key))).scalar()
-    pairs = totals.select(*pair_keys).distinct()
-    grid = pairs.select(*pair_keys, F.explode(items).alias(item_key))
-    joined = grid.join(totals, keys, "left")
-    return joined.select(*keys, *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in measures])
+    item = F.col(item_key)
+    entry = F.when(item.isNotNull(), F.struct(item, F.struct(*measures)))
+    cells = totals.groupBy(*pair_keys).agg(F.map_from_entries(F.collect_list(entry)).alias(CELLS))
+    return cells, items
+
+
+def explode_cells(cells: DataFrame, items: Column, item_key: str, measures: Sequence[str]) -> DataFrame:
+    """One row per pair row of ``cells`` and vocabulary item; absent items give 0.
+
+    Every column of ``cells`` other than the map is kept, so attributes joined
+    to the pairs beforehand are carried onto each item without another join.
+    """
+    kept = [c for c in cells.columns if c != CELLS]
+    exploded = cells.select(*kept, CELLS, F.explode(items).alias(item_key))
+    values = [F.coalesce(F.col(CELLS)[F.col(item_key)][m], F.lit(0.0)).alias(m) for m in measures]
+    return exploded.select(*kept, item_key, *values)
+
+
+def complete_grid(
+    df: DataFrame,
+    pair_keys: Sequence[str],
+    item_key: str,
+    measures: Sequence[str],
+    agg: Callable[[str], Column] = sum_or_zero,
+    population: tuple[DataFrame, str] | None = None,
+) -> DataFrame:
+    """Aggregate ``measures`` per (pair, item) and add zero rows for absent items.
+
+    Only pairs that occur in ``df`` (and in ``population``, when given) are
+    completed; every such pair gets one row per distinct item.  The rows are
+    produced by exploding each pair's cell map over the vocabulary, after the
+    last shuffle, so the completed grid itself is never shuffled.
+    """
+    cells, items = grid_cells(df, pair_keys, item_key, measures, agg, population)
+    return explode_cells(cells, items, item_key, measures).select(*pair_keys, item_key, *measures)
 
 
 def spread_periods(

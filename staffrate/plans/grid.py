@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 from ..functions.labels import RATIO_COLUMNS, add_ratio_columns
 from ..operators.checks import assert_uniform
 from ..operators.joins import lookup_join
-from ..operators.reshape import complete_grid
+from ..operators.reshape import explode_cells, grid_cells
 
 GRID_KEYS = ["fiscal_year", "st_leaid", "job_code"]
 
 
-def staff_code_grid(intake: DataFrame) -> DataFrame:
+GRID_PAIRS = ["fiscal_year", "st_leaid"]
+GRID_MEASURES = ["fte_positions", "head_ct"]
+
+
+def staff_cells(staff: DataFrame, home_keys: DataFrame) -> tuple[DataFrame, F.Column]:
+    """Per home-state unit-year, the FTE and head-count sums of each job code, and the code vocabulary."""
+    return grid_cells(staff, GRID_PAIRS, "job_code", GRID_MEASURES, population=(home_keys, "st_leaid"))
+
+
+def staff_code_grid(cells: DataFrame, codes: F.Column) -> DataFrame:
     """FTE and head count per observed unit-year and every job code (0 when absent)."""
-    return complete_grid(intake, ["fiscal_year", "st_leaid"], "job_code", ["fte_positions", "head_ct"])
+    return explode_cells(cells, codes, "job_code", GRID_MEASURES).select(*GRID_KEYS, *GRID_MEASURES)
 
 
 def grid_completeness(grid: DataFrame) -> DataFrame:
@@ -28,24 +37,42 @@ def checked_grid_completeness(grid: DataFrame) -> DataFrame:
 
 
 def unit_code_detail(
-    grid: DataFrame,
+    cells: DataFrame,
+    codes: F.Column,
     latest_names: DataFrame,
     region_map: DataFrame,
     dictionary: DataFrame,
     long: DataFrame,
     location: DataFrame,
 ) -> DataFrame:
-    """Grid joined to names, region, code dictionary, matching enrolment and location."""
-    coded = lookup_join(grid, dictionary, "job_code", "left")
-    students = coded.join(long, ["st_leaid", "fiscal_year", "denom_variable"], "left")
-    # Names, region and location are all keyed by unit: each joins the big side once.
+    """Grid joined to names, region, code dictionary, matching enrolment and location.
+
+    Unit attributes and the unit's enrolment entries are joined to the
+    unit-year cell maps, all on the unit key (one shuffle of unit-year rows);
+    the grid is exploded from those rows afterwards, the code dictionary is
+    broadcast, and each row picks the enrolment entries of its year and
+    denominator.  The completed grid is never shuffled.
+    """
     names = latest_names.select("st_leaid", "system_name", "system_name_simple")
-    joined = (
-        students.join(names, "st_leaid", "left")
+    # A unit's enrolment entries: at most years x denominators x sheet files.
+    entries = long.groupBy("st_leaid").agg(
+        F.collect_list(F.struct("fiscal_year", "denom_variable", "student_fte_count")).alias("__enrolment")
+    )
+    per_unit_year = (
+        cells.join(names, "st_leaid", "left")
         .join(region_map, "st_leaid", "left")
         .join(location, "st_leaid", "left")
+        .join(entries, "st_leaid", "left")
+    )
+    grid = lookup_join(explode_cells(per_unit_year, codes, "job_code", GRID_MEASURES), dictionary, "job_code", "left")
+    matching = F.filter(
+        F.col("__enrolment"),
+        lambda e: (e["fiscal_year"] == F.col("fiscal_year")) & (e["denom_variable"] == F.col("denom_variable")),
+    )
+    students = grid.select("*", F.explode_outer(matching).alias("__match")).withColumn(
+        "student_fte_count", F.col("__match")["student_fte_count"]
     )
-    return add_ratio_columns(joined).select(
+    return add_ratio_columns(students).select(
         "fiscal_year",
         "st_leaid",
         "job_code",

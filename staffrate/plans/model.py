@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -126,9 +126,13 @@ class StaffingModel:
         return enrolment.state_enrolment_from_regions(self.region_enrolment_totals)
 
     # ---- unit x code grid ---------------------------------------------------------------
+    @cached_property
+    def staff_cells(self) -> tuple[DataFrame, Column]:
+        return grid.staff_cells(self.staff_keyed, units.home_universe_keys(self.t.districts, self.s))
+
     @cached_property
     def staff_code_grid(self) -> DataFrame:
-        return grid.staff_code_grid(self.staff_intake)
+        return grid.staff_code_grid(*self.staff_cells)
 
     @cached_property
     def grid_completeness_check(self) -> DataFrame:
@@ -137,7 +141,7 @@ class StaffingModel:
     @cached_property
     def unit_code_detail(self) -> DataFrame:
         return grid.unit_code_detail(
-            self.staff_code_grid,
+            *self.staff_cells,
             self.latest_unit_names,
             self.unit_region_map,
             self.code_dictionary,
