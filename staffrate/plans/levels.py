@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import RATIO_COLUMNS, add_ratio_columns
 from ..functions.numeric import sum_or_zero, sum_strict
-from ..operators.joins import lookup_join, null_safe_join
+from ..operators.joins import lookup_join, members_of, null_safe_join
 from ..operators.rollup import variant_rollup
 from .groups import distinct_students, group_variants
 
@@ -34,10 +34,25 @@ def _strict_sums() -> list:
     return [sum_strict("head_ct").alias("head_ct"), sum_strict("fte_positions").alias("fte_positions")]
 
 
-def state_code_summary(intake: DataFrame, dictionary: DataFrame, state_row: DataFrame) -> DataFrame:
+UNIT_CODE_KEYS = ["st_leaid", "fiscal_year", "job_code", "job_title", "denom_variable"]
+
+
+def unit_code_title_sums(staff: DataFrame, dictionary: DataFrame, home_keys: DataFrame) -> DataFrame:
+    """Strict staff sums per home-state unit, year, code, reported title and denominator.
+
+    Staff lines are summed with map-side combining before the universe filter,
+    so no staff line is shuffled on its own and a very large unit reaches the
+    filter as one row per year, code and title.  Strict sums compose (a NULL
+    anywhere stays NULL), so region and state sums are taken from these.
+    """
+    per_unit = _coded_staff(staff, dictionary).groupBy(*UNIT_CODE_KEYS).agg(*_strict_sums())
+    return members_of(per_unit, home_keys, "st_leaid")
+
+
+def state_code_summary(per_unit: DataFrame, state_row: DataFrame) -> DataFrame:
     """Statewide staff per year, code and reported title; a NULL member poisons a sum."""
     keys = ["fiscal_year", "job_code", "job_title", "denom_variable"]
-    staff = _coded_staff(intake, dictionary).groupBy(*keys).agg(*_strict_sums())
+    staff = per_unit.groupBy(*keys).agg(*_strict_sums())
     joined = staff.join(state_row, ["fiscal_year", "denom_variable"], "left")
     return add_ratio_columns(joined).select(*keys, "head_ct", "fte_positions", "student_fte_count", *RATIO_COLUMNS)
 
@@ -63,17 +78,12 @@ def state_group_summary(state_code: DataFrame, lookup: DataFrame, state_row: Dat
     return _group_summary(facts, lookup, [], state_row)
 
 
-def region_code_summary(
-    intake: DataFrame, dictionary: DataFrame, region_map: DataFrame, region_strict: DataFrame
-) -> DataFrame:
+def region_code_summary(per_unit: DataFrame, region_map: DataFrame, region_strict: DataFrame) -> DataFrame:
     """Region staff per year, code and title; units without region form a NULL region.
 
-    Staff is first summed per unit (strict sums compose: a NULL anywhere stays
-    NULL), so the join to regions sees one row per unit-year-code-title rather
-    than every staff line, and a very large unit does not skew the join.
+    Built from the per-unit sums, so the join to regions sees one row per
+    unit-year-code-title rather than every staff line.
     """
-    unit_keys = ["st_leaid", "fiscal_year", "job_code", "job_title", "denom_variable"]
-    per_unit = _coded_staff(intake, dictionary).groupBy(*unit_keys).agg(*_strict_sums())
     regions = region_map.select("st_leaid", *REGION)
     keys = ["fiscal_year", *REGION, "job_code", "job_title", "denom_variable"]
     staff = per_unit.join(regions, "st_leaid", "inner").groupBy(*keys).agg(*_strict_sums())

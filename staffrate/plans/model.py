@@ -229,9 +229,14 @@ class StaffingModel:
         return groups.staffing_change(self.unit_group_rates, self.s.change_years)
 
     # ---- state and region levels -------------------------------------------------------------
+    @cached_property
+    def unit_code_title_sums(self) -> DataFrame:
+        home = units.home_universe_keys(self.t.districts, self.s)
+        return levels.unit_code_title_sums(self.staff_keyed, self.code_dictionary, home)
+
     @cached_property
     def state_code_summary(self) -> DataFrame:
-        return levels.state_code_summary(self.staff_intake, self.code_dictionary, self.state_enrolment_row)
+        return levels.state_code_summary(self.unit_code_title_sums, self.state_enrolment_row)
 
     @cached_property
     def state_group_summary(self) -> DataFrame:
@@ -239,9 +244,7 @@ class StaffingModel:
 
     @cached_property
     def region_code_summary(self) -> DataFrame:
-        return levels.region_code_summary(
-            self.staff_intake, self.code_dictionary, self.unit_region_map, self.region_enrolment_strict
-        )
+        return levels.region_code_summary(self.unit_code_title_sums, self.unit_region_map, self.region_enrolment_strict)
 
     @cached_property
     def region_group_summary(self) -> DataFrame:
