@@ -187,7 +187,12 @@ class StaffingModel:
 
     @cached_property
     def unit_group_rates(self) -> DataFrame:
-        return cut_lineage(groups.unit_group_rates(self.unit_group_totals))
+        return groups.unit_group_rates(self.unit_group_totals)
+
+    @cached_property
+    def stored_unit_group_rates(self) -> DataFrame:
+        """Rates stored in the shared folder, for tables that read them more than once."""
+        return cut_lineage(self.unit_group_rates)
 
     @cached_property
     def unit_group_colors(self) -> DataFrame:
@@ -201,12 +206,12 @@ class StaffingModel:
     def unit_group_percentiles(self) -> DataFrame:
         population = self.regular_units if self.s.percentile_population == "regular" else None
         return groups.unit_group_percentiles(
-            self.unit_group_rates, population, self.s.zero_staff_first_percentile
+            self.stored_unit_group_rates, population, self.s.zero_staff_first_percentile
         )
 
     @cached_property
     def unit_group_percentiles_all_units(self) -> DataFrame:
-        return groups.unit_group_percentiles(self.unit_group_rates, None, zero_rule=False)
+        return groups.unit_group_percentiles(self.stored_unit_group_rates, None, zero_rule=False)
 
     @cached_property
     def group_rate_quantiles(self) -> DataFrame:
@@ -291,7 +296,7 @@ class StaffingModel:
         population = self.regular_units if self.s.percentile_population == "regular" else None
         return cut_lineage(
             dashboard.clustered_fact_units(
-                self.unit_group_rates, population, self.unit_region_map, self.level_measures, self.s
+                self.stored_unit_group_rates, population, self.unit_region_map, self.level_measures, self.s
             )
         )
 

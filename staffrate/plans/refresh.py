@@ -75,6 +75,8 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str, model: S
     require_same_headers(*staff_exports(model.t.staff_positions, model.s))
     for name in PINNED:
         pin(model, name, work)
+    # The pinned rates are already stored: no second copy for multi-read tables.
+    model.__dict__["stored_unit_group_rates"] = model.unit_group_rates
     model.grid_completeness_check.count()  # fails the run if the grid is incomplete
     write_parquet(model.staff_intake, f"{out_dir}/Staff Table", ["fiscal_year"])
     write_parquet(model.staff_dropped, f"{out_dir}/Quarantine/staff_out_of_universe")

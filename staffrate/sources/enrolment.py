@@ -80,7 +80,9 @@ def cells_by_header(
         "sheet_file", *[F.expr(canonical(c)).alias(f"h_{c}") for c in CELL_COLUMNS]
     )
     data = sheets.filter(F.col("row_num") > header_row)
-    joined = data.join(header, "sheet_file", "inner")
+    # One header row per sheet file: broadcast, so the data rows are not
+    # shuffled by file (a single large file would be one hot key).
+    joined = data.join(F.broadcast(header), "sheet_file", "inner")
     picked = [
         F.expr(
             "CASE " + " ".join(f"WHEN h_{c} = {_sql_text(name)} THEN {c}" for c in CELL_COLUMNS) + " END"
