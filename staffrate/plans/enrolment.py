@@ -41,3 +41,30 @@ def state_enrolment_from_regions(region_totals: DataFrame) -> DataFrame:
     return region_totals.groupBy("fiscal_year", "denom_variable").agg(
         exact_sum("student_fte_count").alias("state_student_fte_count")
     )
+
+
+def unit_years_without_enrolment(staff_lines: DataFrame, home_keys: DataFrame, wide: DataFrame) -> DataFrame:
+    """Unit-years that report staff but have no usable PK-12 enrolment.
+
+    These are the unit-years whose staffing ratios come out missing, infinite
+    or as "no staff": no enrolment row at all, only missing totals, or a total
+    of zero.  Staff lines (missing measures ignored) are summed per unit-year
+    with map-side combining before the home-state filter; enrolment is also
+    reduced to one row per unit-year before the two meet.
+    """
+    summed = staff_lines.groupBy("st_leaid", "fiscal_year").agg(
+        sum_or_zero("fte_positions").alias("fte_positions"),
+        sum_or_zero("head_ct").alias("head_ct"),
+    )
+    staff = summed.join(home_keys.select("st_leaid"), "st_leaid", "left_semi")
+    enrolment = wide.groupBy("st_leaid", "fiscal_year").agg(
+        F.count(F.lit(1)).alias("enrolment_rows"),
+        exact_sum("student_count_pk_12").alias("student_count_pk_12"),
+    )
+    joined = staff.join(enrolment, ["st_leaid", "fiscal_year"], "left").withColumn(
+        "enrolment_rows", F.coalesce(F.col("enrolment_rows"), F.lit(0).cast("long"))
+    )
+    total = F.col("student_count_pk_12")
+    return joined.filter(total.isNull() | (total == 0)).select(
+        "st_leaid", "fiscal_year", "fte_positions", "head_ct", "enrolment_rows", "student_count_pk_12"
+    )

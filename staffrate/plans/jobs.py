@@ -283,6 +283,11 @@ def latest_year_clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return StaffingModel(spark, data_dir).latest_year_clustered_fact
 
 
+def unit_years_without_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit-years with staff but no usable PK-12 enrolment (their ratios cannot be formed)."""
+    return StaffingModel(spark, data_dir).unit_years_without_enrolment
+
+
 def poverty_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of economically disadvantaged students per unit."""
     return StaffingModel(spark, data_dir).poverty_share

@@ -113,6 +113,11 @@ class StaffingModel:
     def state_enrolment_row(self) -> DataFrame:
         return enrolment.state_enrolment_row(self.enrolment_long, self.s)
 
+    @cached_property
+    def unit_years_without_enrolment(self) -> DataFrame:
+        home = units.home_universe_keys(self.t.districts, self.s)
+        return enrolment.unit_years_without_enrolment(self.staff_keyed, home, self.enrolment_wide)
+
     @cached_property
     def region_enrolment_totals(self) -> DataFrame:
         return enrolment.region_enrolment_totals(self.enrolment_long, self.unit_region_map)

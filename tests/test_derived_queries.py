@@ -434,3 +434,28 @@ def test_dashboard_refresh_writes_every_output(spark):
     assert all(r["rows"] > 0 for r in got)
     fact_rows = jobs.staff_fact(spark, data_dir("sf0.001")).count()
     assert {r["output"]: r["rows"] for r in got}["Fact Table"] == fact_rows
+
+
+# ---- unit-years without enrolment ----------------------------------------------------------------
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_unit_years_without_enrolment(spark, folder):
+    path = data_dir(folder)
+    staff: dict[tuple, list] = {}
+    for r in jobs.staff_intake(spark, path).collect():
+        s = staff.setdefault((r["st_leaid"], r["fiscal_year"]), [0.0, 0.0])
+        s[0] += r["fte_positions"] or 0.0
+        s[1] += r["head_ct"] or 0.0
+    enrol: dict[tuple, list] = {}
+    for r in jobs.enrolment_wide(spark, path).collect():
+        enrol.setdefault((r["st_leaid"], r["fiscal_year"]), []).append(r["student_count_pk_12"])
+    expected = []
+    for key, (fte, heads) in staff.items():
+        totals = enrol.get(key, [])
+        present = [t for t in totals if t is not None]
+        total = sum(present) if present else None
+        if total is None or total == 0:
+            expected.append((*key, fte, heads, len(totals), total))
+    got = jobs.unit_years_without_enrolment(spark, path).collect()
+    assert_same_rows(got, expected, f"unit_years_without_enrolment on {folder}")
