@@ -1,7 +1,7 @@
 """One run from raw inputs to every dashboard output table.
 
-Intermediates used by several outputs (the staff table, the unit x code grid,
-the unit group roll-up and rates) are written once to the run folder and read
+Intermediates used by several outputs (the unit x code grid, the unit group
+roll-up and rates) are written once to the run folder and read
 back, which cuts their lineage: later outputs do not recompute them, and a
 lost executor costs at most the stage being written.
 """
@@ -50,8 +50,10 @@ DASHBOARD_OUTPUTS = (
 )
 
 # Intermediates written once and read back by every output that needs them.
+# The staff table itself is not among them: every table built from staff
+# lines aggregates them straight from the scan, and the loaded table is
+# written once, as an output.
 PINNED = (
-    "staff_intake",
     "staff_code_grid",
     "unit_group_totals",
     "unit_group_rollup",
