@@ -88,3 +88,57 @@ def cumulative_share(df: DataFrame, value: str, by: Sequence[str], out: str) ->
         *by, value, ((F.col("__below") + F.col("__ties")) / F.col("__size")).alias(out)
     )
     return df.join(shares, [*by, value], "left")
+
+
+def group_quantiles(df: DataFrame, value: str, by: Sequence[str], probs: Sequence[tuple[float, str]]) -> DataFrame:
+    """Exact quantiles of ``value`` per group, one column per ``(p, name)``.
+
+    The same figures as Spark's ``percentile`` (linear interpolation between
+    the order statistics at 0-based positions ``floor`` and ``ceil`` of
+    ``(n - 1) * p``; NULLs ignored), without merging a group's values in one
+    buffer: distinct values are counted per group, their running positions
+    come from :func:`running_totals`, and each wanted position is located by a
+    range condition against a broadcast table of targets holding one row per
+    group and probability.
+    """
+    v = F.col(value)
+    counts = df.filter(v.isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("__ties"))
+    ordered = running_totals(counts, by, [value], weight="__ties", before="__below").drop("position")
+    sizes = counts.groupBy(*by).agg(F.sum("__ties").alias("__n"))
+    targets = sizes.select(
+        *by,
+        F.explode(
+            F.array(*[F.struct(F.lit(float(p)).alias("p"), F.lit(name).alias("name")) for p, name in probs])
+        ).alias("__q"),
+        "__n",
+    ).select(
+        *by,
+        F.col("__q.name").alias("__name"),
+        ((F.col("__n") - 1) * F.col("__q.p")).alias("__pos"),
+    ).withColumns({"__lo": F.floor("__pos"), "__hi": F.ceil("__pos")})
+    # One row per group and probability: bounded by the number of groups.
+    t = F.broadcast(targets.alias("t"))
+    o = ordered.alias("o")
+
+    def covers(target: str) -> Column:
+        """The distinct value's positions include the target position."""
+        below, ties, k = F.col("o.__below"), F.col("o.__ties"), F.col(f"t.{target}")
+        return (below <= k) & (k < below + ties)
+
+    on = [F.col(f"o.{b}") == F.col(f"t.{b}") for b in by]
+    hits = o.join(t, [*on, covers("__lo") | covers("__hi")], "inner").select(
+        *[F.col(f"t.{b}").alias(b) for b in by],
+        "t.__name",
+        "t.__pos",
+        "t.__lo",
+        "t.__hi",
+        F.when(covers("__lo"), F.col(f"o.{value}")).alias("__lo_value"),
+        F.when(covers("__hi"), F.col(f"o.{value}")).alias("__hi_value"),
+    )
+    picked = hits.groupBy(*by, "__name", "__pos", "__lo", "__hi").agg(
+        F.max("__lo_value").alias("__a"), F.max("__hi_value").alias("__b")
+    )
+    a, b, pos, lo, hi = (F.col(c) for c in ("__a", "__b", "__pos", "__lo", "__hi"))
+    q = F.when((lo == hi) | (a == b), a).otherwise((hi - pos) * a + (pos - lo) * b)
+    wide = picked.groupBy(*by).agg(*[F.max(F.when(F.col("__name") == name, q)).alias(name) for _, name in probs])
+    return df.select(*by).distinct().join(wide, list(by), "left")

@@ -3,8 +3,8 @@
 Additive statistics (mean, sample standard deviation, counts) are computed by
 ``groupBy`` with map-side partial aggregation and joined back, never by a
 window, so a large group is never buffered in one task.  Rank statistics
-(empirical CDF) live in :mod:`.ordering`; exact quantiles use Spark's
-``percentile`` aggregate, which combines value counts map-side.
+(empirical CDF) and exact quantiles live in :mod:`.ordering`, where no group
+is gathered in one task.
 """
 
 from __future__ import annotations
@@ -41,11 +41,6 @@ def clamped_percentile(cdf, low: float = 1, high: float = 99, offset: float = 0.
     return F.least(F.lit(float(high)), F.greatest(F.lit(float(low)), p))
 
 
-def exact_quantiles(value: str, probs: Sequence[float]) -> Column:
-    """Array of exact quantiles with linear interpolation between order statistics."""
-    return F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs]))
-
-
 def latest_rows(df: DataFrame, key: str, period: str, cols: Sequence[str]) -> DataFrame:
     """Distinct ``(key, *cols)`` of the rows in each key's latest period (ties kept).
 

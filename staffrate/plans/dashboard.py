@@ -9,7 +9,7 @@ from ..functions.colors import add_diverging_colours
 from ..functions.labels import percentile_label, thousands_ratio_text
 from ..functions.text import remove_all
 from ..operators.joins import null_safe_join
-from ..operators.ordering import cumulative_share, running_totals
+from ..operators.ordering import cumulative_share, group_quantiles, running_totals
 from ..operators.stats import clamped_percentile
 from .groups import RATE_GROUP, students_per_staff
 from .settings import Settings
@@ -71,16 +71,18 @@ def ranked_rates(rates: DataFrame, population: DataFrame | None, zero_rule: bool
 
 
 def group_statistics(rates: DataFrame) -> DataFrame:
-    """Per year and group, in one aggregation: mean and sd of the rate, median unit ratio.
+    """Per year and group: mean and sd of the rate, and the median unit ratio.
 
     One row per (year, group): its size is bounded by years x groups of the
     fixed code-to-group lookup, so it is broadcast to the unit rows.
     """
-    return rates.groupBy(*RATE_GROUP).agg(
+    moments = rates.groupBy(*RATE_GROUP).agg(
         F.avg("staff_fte_per_1000").alias("state_staff_fte_per_1000_mean"),
         F.stddev_samp("staff_fte_per_1000").alias("state_staff_fte_per_1000_sd"),
-        F.median(students_per_staff(F.col("staff_fte_per_1000"))).alias("state_lea_median_ratio"),
     )
+    ratios = rates.select(*RATE_GROUP, students_per_staff(F.col("staff_fte_per_1000")).alias("__ratio"))
+    median = group_quantiles(ratios, "__ratio", RATE_GROUP, [(0.5, "state_lea_median_ratio")])
+    return moments.join(median, RATE_GROUP, "inner")
 
 
 def clustered_fact_units(

@@ -12,8 +12,8 @@ from ..functions.text import paste
 from ..operators.joins import lookup_join, members_of
 from ..operators.reshape import spread_periods
 from ..operators.rollup import variant_rollup
-from ..operators.ordering import cumulative_share
-from ..operators.stats import clamped_percentile, exact_quantiles, group_mean_sd, zscore
+from ..operators.ordering import cumulative_share, group_quantiles
+from ..operators.stats import clamped_percentile, group_mean_sd, zscore
 from .lookups import group_remap, grouped_codes
 
 GROUP_LOOKUP_COLUMNS = ["job_code", "cluster_group", "cluster_codes", "denom_variable"]
@@ -162,8 +162,9 @@ QUANTILES = [(0.10, "q10"), (0.25, "q25"), (0.50, "q50"), (0.75, "q75"), (0.90,
 
 
 def group_rate_quantiles(rates: DataFrame) -> DataFrame:
-    q = rates.groupBy(*RATE_GROUP).agg(exact_quantiles("staff_fte_per_1000", [p for p, _ in QUANTILES]).alias("q"))
-    return q.select(*RATE_GROUP, *[F.col("q")[i].alias(name) for i, (_, name) in enumerate(QUANTILES)])
+    return group_quantiles(rates, "staff_fte_per_1000", RATE_GROUP, QUANTILES).select(
+        *RATE_GROUP, *[name for _, name in QUANTILES]
+    )
 
 
 def approx_group_rate_quantiles(rates: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -190,7 +191,7 @@ def unit_ratio_labels(rates: DataFrame) -> DataFrame:
 
 
 def group_median_ratio(ratio_labels: DataFrame) -> DataFrame:
-    med = ratio_labels.groupBy(*RATE_GROUP).agg(F.median("lea_fte_student_staff_ratio").alias("state_lea_median_ratio"))
+    med = group_quantiles(ratio_labels, "lea_fte_student_staff_ratio", RATE_GROUP, [(0.5, "state_lea_median_ratio")])
     return med.withColumn(
         "state_lea_median_ratio_format", thousands_ratio_text("state_lea_median_ratio", "Inf:1")
     )

@@ -459,3 +459,21 @@ def test_unit_years_without_enrolment(spark, folder):
             expected.append((*key, fte, heads, len(totals), total))
     got = jobs.unit_years_without_enrolment(spark, path).collect()
     assert_same_rows(got, expected, f"unit_years_without_enrolment on {folder}")
+
+
+def test_group_quantiles_equal_percentile(spark):
+    from staffrate.operators.ordering import group_quantiles
+
+    rng = np.random.default_rng(5)
+    n = 3000
+    # Made-up values: a dominant group, ties, a one-row group, NULLs and infinities.
+    vals = np.where(rng.random(n) < 0.3, 0.0, rng.normal(10, 3, size=n).round(1))
+    rows = [(g, float(v)) for g, v in zip(rng.choice(["big", "mid"], size=n, p=[0.9, 0.1]), vals)]
+    rows += [("one", 4.0), ("mid", None), ("inf", float("inf")), ("inf", 1.0), ("inf", 2.0), ("inf", float("inf"))]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(3)
+    probs = [(0.1, "q10"), (0.25, "q25"), (0.5, "q50"), (0.75, "q75"), (0.9, "q90")]
+    got = group_quantiles(df, "v", ["g"], probs).select("g", *[n for _, n in probs])
+    exp = df.groupBy("g").agg(F.percentile("v", [p for p, _ in probs]).alias("q")).select(
+        "g", *[F.col("q")[i].alias(name) for i, (_, name) in enumerate(probs)]
+    )
+    assert_same_rows(got.collect(), exp.collect(), "group quantiles")
