@@ -320,8 +320,10 @@ class StaffingModel:
 
     @cached_property
     def latest_year_clustered_fact(self) -> DataFrame:
+        # The change columns come from the stored rates the fact is built on.
+        change = groups.staffing_change(self.stored_unit_group_rates, self.s.change_years)
         return dashboard.latest_year_clustered_fact(
-            self.clustered_fact, self.staffing_change, self.poverty_share, self.title_one_schools, self.s
+            self.clustered_fact, change, self.poverty_share, self.title_one_schools, self.s
         )
 
     @cached_property
