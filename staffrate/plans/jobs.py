@@ -33,6 +33,11 @@ def staff_out_of_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return StaffingModel(spark, data_dir).staff_out_of_universe
 
 
+def staff_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff lines re-sent by the later export for years the earlier export covers, per unit, year and code."""
+    return StaffingModel(spark, data_dir).staff_late_corrections
+
+
 def enrolment_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repaired enrolment sheets: one typed row per unit-year with grade bands."""
     return StaffingModel(spark, data_dir).enrolment_wide

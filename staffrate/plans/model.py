@@ -43,6 +43,10 @@ class StaffingModel:
     def staff_out_of_universe(self) -> DataFrame:
         return units.staff_out_of_universe(self.t.staff_positions, self.t.districts, self.s)
 
+    @cached_property
+    def staff_late_corrections(self) -> DataFrame:
+        return units.late_corrections(self.t.staff_positions, self.t.districts, self.s)
+
     @cached_property
     def unit_universe(self) -> DataFrame:
         return units.unit_universe(self.spark, self.t.districts, self.s)

@@ -72,6 +72,34 @@ def staff_out_of_universe(staff: DataFrame, districts: DataFrame, s: Settings) -
     )
 
 
+def late_corrections(staff: DataFrame, districts: DataFrame, s: Settings) -> DataFrame:
+    """Lines the later export re-sends for years the earlier export already covers.
+
+    Per home-state unit, year and job code that the later export touches in
+    such a year: the earlier export's sums and line count beside the re-sent
+    lines' sums, count and latest extraction time.  Both exports enter the
+    combined staff table, so these lines add to the earlier figures rather
+    than replacing them.  One pass with conditional sums, combined map-side;
+    the year list (one row per fiscal year) is broadcast.
+    """
+    keyed = combined_staff(staff, s)
+    src = F.col("source_file")
+    first_years = keyed.filter(src == s.first_export).select("fiscal_year").distinct()
+    lines = keyed.join(F.broadcast(first_years), "fiscal_year", "left_semi")
+    early, late = src == s.first_export, src == s.second_export
+    sums = lines.groupBy("fiscal_year", "st_leaid", "job_code").agg(
+        sum_or_zero(F.when(early, F.col("fte_positions"))).alias("first_fte"),
+        sum_or_zero(F.when(early, F.col("head_ct"))).alias("first_heads"),
+        F.count(F.when(early, 1)).alias("first_rows"),
+        sum_or_zero(F.when(late, F.col("fte_positions"))).alias("correction_fte"),
+        sum_or_zero(F.when(late, F.col("head_ct"))).alias("correction_heads"),
+        F.count(F.when(late, 1)).alias("correction_rows"),
+        F.max(F.when(late, F.col("extracted_at"))).alias("latest_correction_at"),
+    )
+    corrected = members_of(sums.filter(F.col("correction_rows") > 0), home_universe_keys(districts, s), "st_leaid")
+    return corrected.select("fiscal_year", "st_leaid", *sums.columns[2:])
+
+
 def unit_universe(spark: SparkSession, districts: DataFrame, s: Settings) -> DataFrame:
     """Home-state units plus one all-null unit keyed ``extra_unit``, exact repeats removed."""
     home = districts.filter(F.col("mstate") == s.state_code)

@@ -477,3 +477,33 @@ def test_group_quantiles_equal_percentile(spark):
         "g", *[F.col("q")[i].alias(name) for i, (_, name) in enumerate(probs)]
     )
     assert_same_rows(got.collect(), exp.collect(), "group quantiles")
+
+
+# ---- late corrections --------------------------------------------------------------------------------
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_staff_late_corrections(spark, folder):
+    import pyarrow.parquet as pq
+
+    path = data_dir(folder)
+    staff = pq.read_table(f"{path}/staff_positions.parquet").to_pylist()
+    districts = pq.read_table(f"{path}/districts.parquet").to_pylist()
+    home = {d["st_leaid"] for d in districts if d["mstate"] == "NX"}
+    first, second = "staff_export_fy2017_fy2021.xlsx", "staff_export_fy2022.xlsx"
+    first_years = {r["fiscal_year"] for r in staff if r["source_file"] == first}
+    acc: dict[tuple, list] = {}
+    for r in staff:
+        key = (r["fiscal_year"], "NX-" + r["system_id"], r["job_code"])
+        if r["fiscal_year"] not in first_years or key[1] not in home or r["source_file"] not in (first, second):
+            continue
+        a = acc.setdefault(key, [0.0, 0.0, 0, 0.0, 0.0, 0, None])
+        i = 0 if r["source_file"] == first else 3
+        a[i] += r["fte_positions"] or 0.0
+        a[i + 1] += r["head_ct"] or 0.0
+        a[i + 2] += 1
+        if i == 3 and (a[6] is None or r["extracted_at"] > a[6]):
+            a[6] = r["extracted_at"]
+    expected = [(*k, *v) for k, v in acc.items() if v[5] > 0]
+    got = jobs.staff_late_corrections(spark, path).collect()
+    assert_same_rows(got, expected, f"staff_late_corrections on {folder}")
