@@ -68,6 +68,11 @@ def code_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return StaffingModel(spark, data_dir).code_dictionary
 
 
+def code_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported job titles per job code with line and unit counts, beside the dictionary title."""
+    return StaffingModel(spark, data_dir).code_title_variants
+
+
 def code_group_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned code-to-group lookup."""
     return StaffingModel(spark, data_dir).code_group_lookup

@@ -92,6 +92,11 @@ class StaffingModel:
     def code_dictionary(self) -> DataFrame:
         return lookups.code_dictionary(self.t.job_codes)
 
+    @cached_property
+    def code_title_variants(self) -> DataFrame:
+        home = units.home_universe_keys(self.t.districts, self.s)
+        return lookups.code_title_variants(self.staff_keyed, home, self.code_dictionary)
+
     @cached_property
     def code_group_lookup(self) -> DataFrame:
         return lookups.code_group_lookup(self.t.job_code_groups)

@@ -507,3 +507,38 @@ def test_staff_late_corrections(spark, folder):
     expected = [(*k, *v) for k, v in acc.items() if v[5] > 0]
     got = jobs.staff_late_corrections(spark, path).collect()
     assert_same_rows(got, expected, f"staff_late_corrections on {folder}")
+
+
+# ---- reported titles per code ------------------------------------------------------------------------
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_code_title_variants(spark, folder):
+    import pyarrow.parquet as pq
+
+    path = data_dir(folder)
+    staff = pq.read_table(f"{path}/staff_positions.parquet").to_pylist()
+    districts = pq.read_table(f"{path}/districts.parquet").to_pylist()
+    home = {d["st_leaid"] for d in districts if d["mstate"] == "NX"}
+    codes = pq.read_table(f"{path}/job_codes.parquet").to_pylist()
+    dictionary = {}
+    for c in codes:
+        code = str(c["job_code"])
+        code = "0" + code if len(code) == 2 else code
+        dictionary[code] = c["title"].strip()
+    acc: dict[tuple, list] = {}
+    sources = {"staff_export_fy2017_fy2021.xlsx", "staff_export_fy2022.xlsx"}
+    for r in staff:
+        unit = "NX-" + r["system_id"]
+        if unit not in home or r["source_file"] not in sources:
+            continue
+        a = acc.setdefault((r["job_code"], r["job_title"]), [0, set()])
+        a[0] += 1
+        a[1].add(unit)
+    expected = []
+    for (code, title), (lines, units) in acc.items():
+        d = dictionary.get(code)
+        same = None if title is None or d is None else title.strip().lower() == d.lower()
+        expected.append((code, title, lines, len(units), d, same))
+    got = jobs.code_title_variants(spark, path).collect()
+    assert_same_rows(got, expected, f"code_title_variants on {folder}")
