@@ -83,7 +83,8 @@ def cumulative_share(df: DataFrame, value: str, by: Sequence[str], out: str) ->
     """
     counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("__ties"))
     ordered = running_totals(counts, by, [value], weight="__ties", before="__below")
-    sizes = counts.groupBy(*by).agg(F.sum("__ties").alias("__size"))
+    # Sizes come from the stored copy, so the input plan is not run again.
+    sizes = ordered.groupBy(*by).agg(F.sum("__ties").alias("__size"))
     shares = ordered.join(sizes, list(by), "inner").select(
         *by, value, ((F.col("__below") + F.col("__ties")) / F.col("__size")).alias(out)
     )
@@ -101,10 +102,12 @@ def group_quantiles(df: DataFrame, value: str, by: Sequence[str], probs: Sequenc
     range condition against a broadcast table of targets holding one row per
     group and probability.
     """
-    v = F.col(value)
-    counts = df.filter(v.isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("__ties"))
+    # NULL values stay as rows of weight 0: they hold no position, but a group
+    # with only NULLs still appears (with NULL quantiles).  Sizes and groups
+    # come from the stored copy, so the input plan runs once.
+    counts = df.groupBy(*by, value).agg(F.count(value).alias("__ties"))
     ordered = running_totals(counts, by, [value], weight="__ties", before="__below").drop("position")
-    sizes = counts.groupBy(*by).agg(F.sum("__ties").alias("__n"))
+    sizes = ordered.groupBy(*by).agg(F.sum("__ties").alias("__n"))
     targets = sizes.select(
         *by,
         F.explode(
@@ -141,4 +144,4 @@ def group_quantiles(df: DataFrame, value: str, by: Sequence[str], probs: Sequenc
     a, b, pos, lo, hi = (F.col(c) for c in ("__a", "__b", "__pos", "__lo", "__hi"))
     q = F.when((lo == hi) | (a == b), a).otherwise((hi - pos) * a + (pos - lo) * b)
     wide = picked.groupBy(*by).agg(*[F.max(F.when(F.col("__name") == name, q)).alias(name) for _, name in probs])
-    return df.select(*by).distinct().join(wide, list(by), "left")
+    return sizes.select(*by).join(wide, list(by), "left")
