@@ -72,7 +72,8 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
         if len(at):
             new = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]) | (starts[1:] != starts[:-1] + 1)])
             last = np.r_[new[1:] - 1, len(at) - 1]
-            found.append((at[new] + block, starts[new], starts[last], hashes[at[new]]))
+            grams = hashes[at[new]] * MULTIPLIERS[1]  # anchors have small hashes: spread them again
+            found.append((at[new] + block, starts[new], starts[last], grams ^ (grams >> np.uint64(32))))
     if not found:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     return tuple(map(np.concatenate, zip(*found, strict=True)))
@@ -181,7 +182,7 @@ def repeated_passages(docs: DataFrame, length: int = 100, bitmap_bits: int = 27)
         return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 
     bitmap = repeated_bitmap(build_filters(plain, hashes, bits), bits, bitmap_bits)
-    schema = "bucket int, doc_id long, anchor long, first long, last long, region binary"
+    schema = "bucket int, doc_id long, anchor long, left int, more int, region binary"
     names = [c.split()[0] for c in schema.split(", ")]
 
     def suspects(batches: Iterator[pa.RecordBatch], splitters: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -205,7 +206,7 @@ def repeated_passages(docs: DataFrame, length: int = 100, bitmap_bits: int = 27)
                 k = seen.setdefault((regions[i], at[i] - first[i]), i)
                 if k != i and (ids[k], at[k] - begin[k]) != (ids[i], at[i] - begin[i]):
                     regions[i] = None
-            columns = [np.searchsorted(splitters, lead, side="right").astype(np.int32), ids, at - begin, first - begin, last - begin]
+            columns = [np.searchsorted(splitters, lead, side="right").astype(np.int32), ids, at - begin, (at - first).astype(np.int32), (last - first).astype(np.int32)]
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(regions, pa.binary())], names)
 
     sample = plain.where(F.pmod(F.xxhash64("doc_id"), F.lit(64)) == 0).mapInArrow(lambda b: suspects(b, None), "lead double")
@@ -225,16 +226,16 @@ def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
     table = pa.Table.from_batches(held)
     whole = table.filter(pc.is_null(table["region"]))
     names = ["doc_id", "start", "end"]
-    ids, first, last = (whole[c].to_numpy() for c in ("doc_id", "first", "last"))
-    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(first), pa.array(last + length)], names)
+    ids, anchor, left, more = (whole[c].to_numpy() for c in ("doc_id", "anchor", "left", "more"))
+    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(anchor - left), pa.array(anchor - left + more + length)], names)
     rest = table.filter(pc.is_valid(table["region"]))
     if rest.num_rows:
-        ids, anchor, first = (rest[c].to_numpy() for c in ("doc_id", "anchor", "first"))
+        ids, anchor, left = (rest[c].to_numpy() for c in ("doc_id", "anchor", "left"))
         order = np.lexsort((anchor, ids))
         new = np.r_[False, (np.diff(ids[order]) != 0) | (np.diff(anchor[order]) != 0)]
         place = np.zeros(len(order), np.int64)
         place[order] = np.cumsum(new)
-        row, low, high = runs(repeated_starts(rest["region"].to_pylist(), anchor - first, place, length))
+        row, low, high = runs(repeated_starts(rest["region"].to_pylist(), left.astype(np.int64), place, length))
         yield pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(anchor[row] - high), pa.array(anchor[row] - low + length)], names)
 
 
