@@ -24,6 +24,7 @@ from staffrate.llm.quotient_filter import build_filters, marked, repeated_bitmap
 
 GRAM = 48  # of the bytes from an anchor on, this many are hashed; 32 + 16
 BLOCK = 1 << 17
+PART = 50_000  # suffixes that are compared at a time
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 BYTE_VALUES = (np.arange(1, 257, dtype=np.uint64) * MULTIPLIERS[0]) ^ (np.arange(1, 257, dtype=np.uint64) * MULTIPLIERS[1] >> np.uint64(29))
 
@@ -210,7 +211,7 @@ def repeated_passages(docs: DataFrame, length: int = 100, bitmap_bits: int = 27)
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(regions, pa.binary())], names)
 
     sample = plain.where(F.pmod(F.xxhash64("doc_id"), F.lit(64)) == 0).mapInArrow(lambda b: suspects(b, None), "lead double")
-    buckets = max(16, 1 << bits)
+    buckets = max(16, 4 << bits)
     cuts = sample.approxQuantile("lead", [i / buckets for i in range(1, buckets)], 0.1 / buckets)
     splitters = np.unique(np.array(cuts).astype(np.uint64) << np.uint64(11))
 
@@ -228,15 +229,31 @@ def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
     names = ["doc_id", "start", "end"]
     ids, anchor, left, more = (whole[c].to_numpy() for c in ("doc_id", "anchor", "left", "more"))
     yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(anchor - left), pa.array(anchor - left + more + length)], names)
-    rest = table.filter(pc.is_valid(table["region"]))
-    if rest.num_rows:
-        ids, anchor, left = (rest[c].to_numpy() for c in ("doc_id", "anchor", "left"))
-        order = np.lexsort((anchor, ids))
-        new = np.r_[False, (np.diff(ids[order]) != 0) | (np.diff(anchor[order]) != 0)]
-        place = np.zeros(len(order), np.int64)
-        place[order] = np.cumsum(new)
-        row, low, high = runs(repeated_starts(rest["region"].to_pylist(), left.astype(np.int64), place, length))
-        yield pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(anchor[row] - high), pa.array(anchor[row] - low + length)], names)
+    rest = table.filter(pc.is_valid(table["region"])).combine_chunks()
+    del table, held
+    if not rest.num_rows:
+        return
+    # Parts of the bucket, between different leading bytes, so that memory depends on the part alone.
+    regions, left = rest["region"].chunk(0), rest["left"].to_numpy()
+    begins = np.frombuffer(regions.buffers()[1], np.int32)[regions.offset :][: len(regions)].astype(np.int64) + left
+    lead = np.frombuffer(regions.buffers()[2], np.uint8)[begins[:, None] + np.arange(8)].copy().view(">u8").ravel().astype(np.uint64)
+    order = np.argsort(lead, kind="stable")
+    borders = np.r_[np.flatnonzero(np.diff(lead[order])) + 1, len(order)]
+    begin = 0
+    while begin < len(order):
+        end = int(borders[np.searchsorted(borders, min(begin + PART, len(order)))])
+        yield from _compare_part(rest.take(order[begin:end]), length, names)
+        begin = end
+
+
+def _compare_part(part: pa.Table, length: int, names: list[str]) -> Iterator[pa.RecordBatch]:
+    ids, anchor, left = (part[c].to_numpy() for c in ("doc_id", "anchor", "left"))
+    order = np.lexsort((anchor, ids))
+    new = np.r_[False, (np.diff(ids[order]) != 0) | (np.diff(anchor[order]) != 0)]
+    place = np.zeros(len(order), np.int64)
+    place[order] = np.cumsum(new)
+    row, low, high = runs(repeated_starts(part["region"].to_pylist(), left.astype(np.int64), place, length))
+    yield pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(anchor[row] - high), pa.array(anchor[row] - low + length)], names)
 
 
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
