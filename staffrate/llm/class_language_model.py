@@ -48,7 +48,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
                 count.clear()
         yield from rows()
 
-    return docs.select("text").mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def frequent_words(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
@@ -98,7 +98,7 @@ def neighbour_counts(docs: DataFrame, words: list[bytes]) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([c.tobytes() for c in sums.values()], pa.binary())], ["row", "counts"])
 
     found, schema = np.zeros((size, size), np.int64), "row int, counts binary"
-    for row in docs.select("text").mapInArrow(paired, schema).repartition("row").mapInArrow(added, schema).toLocalIterator():
+    for row in docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(paired, schema).repartition("row").mapInArrow(added, schema).toLocalIterator():
         found[row["row"]] = np.frombuffer(row.counts, "<i8")
     return found
 

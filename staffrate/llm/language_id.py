@@ -43,31 +43,30 @@ class LanguageModel:
     languages: list[str]
     rows: dict[str, int]
     scores: np.ndarray
-    remembered: dict[str, np.ndarray] = field(default_factory=dict)
+    remembered: dict[str, list[int]] = field(default_factory=dict)
 
-    def word_score(self, word: str) -> np.ndarray:
+    def features(self, word: str) -> list[int]:
+        """Rows that score a word: its own, or those of its longest known n-grams."""
         if (row := self.rows.get(word)) is not None:
-            return self.scores[row]
-        grams = [self.rows[g] for g in word_features(word, self.rows)]
-        return self.scores[grams].mean(axis=0) if grams else np.zeros(len(self.languages))
+            return [row]
+        if (found := self.remembered.get(word)) is None:
+            found = [self.rows[g] for g in word_features(word, self.rows)]
+            if len(self.remembered) < 200_000:
+                self.remembered[word] = found
+        return found
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """Most likely language and its probability, at the evidence of an average word times its root count."""
+        """Most likely language and its probability; each word weighs less the more of them there are."""
         words = LETTERS(text.lower()) if text else []
         if not words or not self.languages:
             return UNDETERMINED, 0.0
-        known, unknown, counts = [], np.zeros(len(self.languages)), Counter(words)
-        for word, n in counts.items():
-            if (row := self.rows.get(word)) is not None:
-                known.append((row, n))
-            else:
-                if (score := self.remembered.get(word)) is None:
-                    score = self.word_score(word)
-                    if len(self.remembered) < 200_000:
-                        self.remembered[word] = score
-                unknown = unknown + n * score
-        rows = np.array(known, np.int64).reshape(-1, 2)
-        total = (unknown + rows[:, 1] @ self.scores[rows[:, 0]]) / len(words) ** 0.5
+        rows: list[int] = []
+        weights: list[float] = []
+        for word, n in Counter(words).items():
+            found = self.features(word)
+            rows += found
+            weights += [n / len(found)] * len(found) if len(found) > 1 else [n] * len(found)
+        total = (np.array(weights, float) @ self.scores[np.array(rows, np.int64)]) / len(words) ** 0.5
         odds = np.exp(total - total.max())
         best = int(total.argmax())
         return self.languages[best], float(odds[best] / odds.sum())

@@ -159,9 +159,8 @@ def pack(pieces: DataFrame, window: int, group_rows: int = 100_000) -> DataFrame
     groups = max(1, -(-pieces.count() // group_rows))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if table.num_rows:
-            table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+        if held := [b for b in batches if b.num_rows]:
+            table = pa.Table.from_batches(held).sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
             sequence, offset = best_fit_decreasing(table.column("length").to_numpy(), window)
             sequence += TaskContext.get().partitionId() << 40
             yield from table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset)).to_batches(50_000)

@@ -101,7 +101,8 @@ def multikey_quicksort(words: np.ndarray, cutoff: int = 2048) -> np.ndarray:
             done.append(rows[np.lexsort(words[rows, depth:].T[::-1])])
         else:
             keys = words[rows, depth]
-            pivot = np.sort(keys[:: len(keys) // 33])[17]
+            sample = np.sort(keys[:: 1 + len(keys) // 33])
+            pivot = sample[len(sample) // 2]
             todo += [(rows[keys > pivot], depth), (rows[keys == pivot], depth + 1), (rows[keys < pivot], depth)]
             todo = [x for x in todo if len(x[0])]
     return np.concatenate(done)
