@@ -18,6 +18,7 @@ INF = float("inf")
 # decimals makes every sum exact, so results do not depend on partitioning
 # or summation order and exact-duplicate removal after a union is reliable.
 SUM_DECIMAL = DecimalType(28, 6)
+LAST_BITS = 1e-14  # a decimal may differ from a double by the double's own rounding
 
 
 def col(c) -> Column:
@@ -62,23 +63,27 @@ def nan_to_null(c) -> Column:
 def _exact_sum_sql(name: str) -> str:
     x = f"CAST(`{name}` AS DOUBLE)"
     finite = f"({x} IS NOT NULL AND NOT isnan({x}) AND abs({x}) != double('Infinity'))"
-    dec = f"CAST(sum(CASE WHEN {finite} THEN try_cast({x} AS {SUM_DECIMAL.simpleString()}) END) AS DOUBLE)"
-    odd = f"sum(CASE WHEN {x} IS NOT NULL AND NOT {finite} THEN {x} END)"
+    exact = f"try_cast(CASE WHEN {finite} THEN {x} END AS {SUM_DECIMAL.simpleString()})"
+    whole = f"coalesce(abs(CAST({exact} AS DOUBLE) - {x}) <= abs({x}) * {LAST_BITS}D, false)"
+    dec = f"CAST(sum(CASE WHEN {whole} THEN {exact} END) AS DOUBLE)"
+    odd = f"sum(CASE WHEN NOT {whole} THEN {x} END)"
     return f"CASE WHEN {odd} IS NOT NULL THEN {odd} + coalesce({dec}, 0D) ELSE {dec} END"
 
 
 def exact_sum(c) -> Column:
-    """Sum of non-null values computed exactly in decimal, returned as double.
+    """Sum of non-null values, returned as double; exact where decimals can hold the values.
 
-    NULL when there is no non-null value.  NaN or Infinity members fall back to
-    IEEE double addition, so they propagate as they would in a double sum.
+    NULL when there is no non-null value.  Values that a decimal would change
+    (very large ones, more than six decimals, NaN, Infinity) are added as
+    doubles, so none is lost and NaN and Infinity propagate.
     """
     if isinstance(c, str):
         return F.expr(_exact_sum_sql(c))
     c = c.cast("double")
-    finite = is_finite(c)
-    dec_sum = F.sum(F.when(finite, c.try_cast(SUM_DECIMAL))).cast("double")
-    odd_sum = F.sum(F.when(c.isNotNull() & ~finite, c))
+    exact = F.when(is_finite(c), c).try_cast(SUM_DECIMAL)
+    whole = F.coalesce(F.abs(exact.cast("double") - c) <= F.abs(c) * LAST_BITS, F.lit(False))
+    dec_sum = F.sum(F.when(whole, exact)).cast("double")
+    odd_sum = F.sum(F.when(~whole, c))
     return F.when(odd_sum.isNotNull(), odd_sum + F.coalesce(dec_sum, F.lit(0.0))).otherwise(dec_sum)
 
 

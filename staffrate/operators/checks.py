@@ -21,16 +21,15 @@ HEADER_CHECK_SCHEMA = StructType(
 )
 
 
-def compare_headers(spark: SparkSession, first: DataFrame, second: DataFrame) -> DataFrame:
+def compare_headers(spark: SparkSession, a: list[str], b: list[str]) -> DataFrame:
     """Column names of two inputs side by side, position by position (schema only, no scan)."""
-    a, b = first.columns, second.columns
     rows = [(i + 1, n, b[i] if i < len(b) else None, i < len(b) and n == b[i]) for i, n in enumerate(a)]
     return spark.createDataFrame(rows, HEADER_CHECK_SCHEMA)
 
 
-def require_same_headers(first: DataFrame, second: DataFrame) -> None:
-    if first.columns != second.columns:
-        raise CheckFailed(f"inputs differ in columns: {first.columns} vs {second.columns}")
+def require_same_headers(first: list[str], second: list[str]) -> None:
+    if first != second:
+        raise CheckFailed(f"inputs differ in columns: {first} vs {second}")
 
 
 def assert_uniform(df: DataFrame, count_col: str, message: str) -> DataFrame:

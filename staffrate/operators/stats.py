@@ -26,12 +26,20 @@ def group_mean_sd(df: DataFrame, value: str, by: Sequence[str], mean: str, sd: s
 def zscore(df: DataFrame, value: str, by: Sequence[str], out: str) -> DataFrame:
     """Standardise ``value`` within each group with the sample standard deviation.
 
-    A constant group gives NaN (0/0), a one-row group NULL.
+    A group of equal values gives NaN, a one-row group NULL.  Equal values are
+    told by their least and greatest, because their mean may differ from them
+    in the last bit.
     """
-    stats = group_mean_sd(df, value, by, "__mean", "__sd")
+    stats = df.groupBy(*by).agg(
+        F.avg(value).alias("__mean"),
+        F.stddev_samp(value).alias("__sd"),
+        (F.min(value) == F.max(value)).alias("__constant"),
+    )
     joined = null_safe_join(df, stats, list(by), "left")
-    return joined.withColumn(out, ieee_div(F.col(value) - F.col("__mean"), F.col("__sd"))).drop(
-        "__mean", "__sd"
+    constant = F.col("__constant") & F.col("__sd").isNotNull() & F.col(value).isNotNull()
+    score = ieee_div(F.col(value) - F.col("__mean"), F.col("__sd"))
+    return joined.withColumn(out, F.when(constant, F.lit(float("nan"))).otherwise(score)).drop(
+        "__mean", "__sd", "__constant"
     )
 
 

@@ -310,3 +310,32 @@ def location_dimension(detail: DataFrame, s: Settings) -> DataFrame:
 
 def location_dimension_ordered(dim: DataFrame) -> DataFrame:
     return dim.orderBy("kind", "k", "st_leaid").drop("kind", "k")
+
+
+def region_label_check(
+    rates: DataFrame, region_map: DataFrame, level: DataFrame, medians: DataFrame, s: Settings
+) -> DataFrame:
+    """Ratio labels shown per region and group, with the number of units and of labels.
+
+    All inputs hold the latest year.  More than one label for a region and
+    group means that its units would show different region figures.
+    """
+    label = thousands_ratio_text("resa_fte_student_staff_ratio")
+    units = rates.select("st_leaid", "cluster_group").join(region_map.select("st_leaid", "resa_name"), "st_leaid", "left")
+    labels = level.select("resa_name", "cluster_group", label.alias("resa_ratio_format")).distinct()
+    shown = null_safe_join(units, labels, ["resa_name", "cluster_group"], "left").withColumn(
+        "resa_ratio_format", F.coalesce("resa_ratio_format", F.lit("NA:1"))
+    )
+    by_region = shown.groupBy("resa_name", "cluster_group", "resa_ratio_format").agg(
+        F.countDistinct("st_leaid").alias("unit_count")
+    )
+    template = rates.filter(F.col("st_leaid") == s.template_unit).select("cluster_group").distinct()
+    state = template.join(medians.select("cluster_group", "state_lea_median_ratio_format"), "cluster_group").select(
+        F.lit(s.overall_region_name).alias("resa_name"),
+        "cluster_group",
+        F.col("state_lea_median_ratio_format").alias("resa_ratio_format"),
+        F.lit(1).cast("long").alias("unit_count"),
+    )
+    rows = by_region.unionByName(state.distinct())
+    counts = rows.groupBy("resa_name", "cluster_group").agg(F.count(F.lit(1)).alias("label_count"))
+    return null_safe_join(rows, counts, ["resa_name", "cluster_group"], "left")

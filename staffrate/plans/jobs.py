@@ -1,11 +1,14 @@
 """Jobs: each takes a Spark session and the folder holding the input tables.
 
-Every job returns a lazy DataFrame; nothing runs until it is collected or
-written.
+Every job returns a DataFrame.  Jobs that read an intermediate several times
+store it when they are called; all else runs when the result is read.
+``settings`` takes the parameters that change from year to year.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.text import unit_key
@@ -15,297 +18,80 @@ from ..sources.store import read_store, replace_years
 from ..streaming import staff_totals as stream
 from .model import StaffingModel
 from .refresh import refresh_dashboard
+from .settings import Settings
 from .units import home_universe_keys, staff_exports
 
 
-def staff_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both staff exports as one table, restricted to home-state units."""
-    return StaffingModel(spark, data_dir).staff_intake
-
-
-def staff_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column names of the two staff exports compared position by position."""
-    return StaffingModel(spark, data_dir).staff_header_check
-
-
-def staff_out_of_universe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staff rows dropped because their unit is outside the home-state universe, per unit-year."""
-    return StaffingModel(spark, data_dir).staff_out_of_universe
-
-
-def staff_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staff lines re-sent by the later export for years the earlier export covers, per unit, year and code."""
-    return StaffingModel(spark, data_dir).staff_late_corrections
-
-
-def enrolment_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repaired enrolment sheets: one typed row per unit-year with grade bands."""
-    return StaffingModel(spark, data_dir).enrolment_wide
-
-
-def enrolment_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrolment as one row per unit, year and denominator."""
-    return StaffingModel(spark, data_dir).enrolment_long
-
-
-def unit_universe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Home-state unit universe plus the extra all-null unit, without exact repeats."""
-    return StaffingModel(spark, data_dir).unit_universe
-
-
-def unit_region_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """County, unit type and region of every universe unit."""
-    return StaffingModel(spark, data_dir).unit_region_map
-
-
-def regular_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regular public school systems (the percentile population)."""
-    return StaffingModel(spark, data_dir).regular_units
-
-
-def code_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned job-code dictionary."""
-    return StaffingModel(spark, data_dir).code_dictionary
-
-
-def code_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reported job titles per job code with line and unit counts, beside the dictionary title."""
-    return StaffingModel(spark, data_dir).code_title_variants
-
-
-def code_group_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned code-to-group lookup."""
-    return StaffingModel(spark, data_dir).code_group_lookup
-
-
-def latest_unit_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unit names as reported in each unit's latest staff year."""
-    return StaffingModel(spark, data_dir).latest_unit_names
-
-
-def staff_code_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staff per unit, year and job code with zeros for absent codes."""
-    return StaffingModel(spark, data_dir).staff_code_grid
-
-
-def grid_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grid rows per unit-year; fails when unit-years differ."""
-    return StaffingModel(spark, data_dir).grid_completeness_check
-
-
-def enriched_staff_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staff rows joined to names, dictionary, enrolment and unit attributes."""
-    return StaffingModel(spark, data_dir).enriched_staff_detail
-
-
-def unit_code_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unit-level detail with region, dictionary, enrolment, ratios and location."""
-    return StaffingModel(spark, data_dir).unit_code_detail
-
-
-def staff_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard fact table per unit, year and code."""
-    return StaffingModel(spark, data_dir).staff_fact
-
-
-def staff_fact_latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact table of the latest fiscal year."""
-    return StaffingModel(spark, data_dir).staff_fact_latest_year
-
-
-def location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Location dimension: overall row, region rows, units."""
-    return StaffingModel(spark, data_dir).location_dimension
-
-
-def job_code_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job-code dimension with code-and-title label."""
-    return StaffingModel(spark, data_dir).job_code_dimension
-
-
-def unit_type_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Short unit-type label per universe unit."""
-    return StaffingModel(spark, data_dir).unit_type_labels
-
-
-def group_remap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged variant of the code-to-group lookup."""
-    return StaffingModel(spark, data_dir).group_remap
-
-
-def unit_group_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staff per unit, year and group in original and merged variants."""
-    return StaffingModel(spark, data_dir).unit_group_rollup
-
-
-def group_code_pairs_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unit-group rows per group name and code list."""
-    return StaffingModel(spark, data_dir).group_code_pairs_check
-
-
-def cluster_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group dimension with display label, short name and order."""
-    return StaffingModel(spark, data_dir).cluster_dimension
-
-
-def unit_group_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staff per 1,000 students per unit-year-group with z-score."""
-    return StaffingModel(spark, data_dir).unit_group_rates
-
-
-def unit_group_colors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Diverging display colours of unit-group z-scores."""
-    return StaffingModel(spark, data_dir).unit_group_colors
-
-
-def group_mean_sd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and sample sd of unit rates per year and group."""
-    return StaffingModel(spark, data_dir).group_mean_sd
-
-
-def unit_group_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentile rank of regular units within year and group."""
-    return StaffingModel(spark, data_dir).unit_group_percentiles
-
-
-def unit_group_percentiles_all_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentile rank of all units, without the zero-staff rule."""
-    return StaffingModel(spark, data_dir).unit_group_percentiles_all_units
-
-
-def group_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact rate quantiles per year and group."""
-    return StaffingModel(spark, data_dir).group_rate_quantiles
-
-
-def approx_group_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and 90th percentile of rates per year and group."""
-    return StaffingModel(spark, data_dir).approx_group_rate_quantiles
-
-
-def unit_ratio_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Students per staff member per unit-year-group with display text."""
-    return StaffingModel(spark, data_dir).unit_ratio_labels
-
-
-def group_median_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median unit students-per-staff ratio per year and group."""
-    return StaffingModel(spark, data_dir).group_median_ratio
-
-
-def staffing_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staff and students per unit and group in the change years side by side."""
-    return StaffingModel(spark, data_dir).staffing_change
-
-
-def state_enrolment_row(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statewide enrolment from the reported state row."""
-    return StaffingModel(spark, data_dir).state_enrolment_row
-
-
-def region_enrolment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Region enrolment ignoring missing counts and units without region."""
-    return StaffingModel(spark, data_dir).region_enrolment_totals
-
-
-def region_enrolment_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Region enrolment where missing counts poison the sum."""
-    return StaffingModel(spark, data_dir).region_enrolment_strict
-
-
-def state_enrolment_from_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statewide enrolment as the sum of region totals."""
-    return StaffingModel(spark, data_dir).state_enrolment_from_regions
-
-
-def state_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statewide staff per year, code and title with ratios."""
-    return StaffingModel(spark, data_dir).state_code_summary
-
-
-def state_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statewide staff per year and group with ratios."""
-    return StaffingModel(spark, data_dir).state_group_summary
-
-
-def region_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Region staff per year, code and title with ratios."""
-    return StaffingModel(spark, data_dir).region_code_summary
-
-
-def region_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Region staff per year and group with ratios."""
-    return StaffingModel(spark, data_dir).region_group_summary
-
-
-def region_row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Region-level group rows per region."""
-    return StaffingModel(spark, data_dir).region_row_count_check
-
-
-def level_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Region group measures beside the state measures."""
-    return StaffingModel(spark, data_dir).level_measures
-
-
-def region_code_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per region, year and code: sums, unit-rate distribution, ratio and z-score."""
-    return StaffingModel(spark, data_dir).region_code_distribution
-
-
-def region_group_unit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per region, year and group variant: summed staff and unit row count."""
-    return StaffingModel(spark, data_dir).region_group_unit_counts
-
-
-def region_group_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Region-by-group summary with ratios and chart title."""
-    return StaffingModel(spark, data_dir).region_group_ratios
-
-
-def state_group_stats_from_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statewide group staff summed from region sums, with ratio label."""
-    return StaffingModel(spark, data_dir).state_group_stats_from_regions
-
-
-def region_group_ratios_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Region-by-group summary with the statewide figures beside it."""
-    return StaffingModel(spark, data_dir).region_group_ratios_with_state
-
-
-def clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard clustered fact with unit, region and state measures plus state rows."""
-    return StaffingModel(spark, data_dir).clustered_fact
-
-
-def state_template_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statewide rows of the clustered fact."""
-    return StaffingModel(spark, data_dir).state_template_rows
-
-
-def display_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Display indexes of the latest-year clustered fact."""
-    return StaffingModel(spark, data_dir).display_indexes
-
-
-def latest_year_clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest-year clustered fact with indexes, change, poverty and Title I."""
-    return StaffingModel(spark, data_dir).latest_year_clustered_fact
-
-
-def unit_years_without_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unit-years with staff but no usable PK-12 enrolment (their ratios cannot be formed)."""
-    return StaffingModel(spark, data_dir).unit_years_without_enrolment
-
-
-def poverty_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of economically disadvantaged students per unit."""
-    return StaffingModel(spark, data_dir).poverty_share
-
-
-def title_one_schools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schools by Title I status per unit with share and number."""
-    return StaffingModel(spark, data_dir).title_one_schools
+def table_job(name: str, what: str) -> Callable[..., DataFrame]:
+    """The job that returns the model's table ``name``."""
+
+    def job(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+        return getattr(StaffingModel(spark, data_dir, settings), name)
+
+    job.__name__ = job.__qualname__ = name
+    job.__doc__ = what
+    return job
+
+
+staff_intake = table_job("staff_intake", "Both staff exports as one table, restricted to home-state units.")
+staff_header_check = table_job("staff_header_check", "Column names of the two staff exports compared position by position.")
+staff_out_of_universe = table_job("staff_out_of_universe", "Staff rows dropped because their unit is outside the home-state universe, per unit-year.")
+staff_late_corrections = table_job("staff_late_corrections", "Staff lines re-sent by the later export for years the earlier export covers, per unit, year and code.")
+enrolment_wide = table_job("enrolment_wide", "Repaired enrolment sheets: one typed row per unit-year with grade bands.")
+enrolment_long = table_job("enrolment_long", "Enrolment as one row per unit, year and denominator.")
+unit_universe = table_job("unit_universe", "Home-state unit universe plus the extra all-null unit, without exact repeats.")
+unit_region_map = table_job("unit_region_map", "County, unit type and region of every universe unit.")
+regular_units = table_job("regular_units", "Regular public school systems (the percentile population).")
+code_dictionary = table_job("code_dictionary", "Cleaned job-code dictionary.")
+code_title_variants = table_job("code_title_variants", "Reported job titles per job code with line and unit counts, beside the dictionary title.")
+region_label_check = table_job("region_label_check", "Ratio labels shown per region and group in the latest year, to find regions with more than one.")
+code_group_lookup = table_job("code_group_lookup", "Cleaned code-to-group lookup.")
+latest_unit_names = table_job("latest_unit_names", "Unit names as reported in each unit's latest staff year.")
+staff_code_grid = table_job("staff_code_grid", "Staff per unit, year and job code with zeros for absent codes.")
+grid_completeness_check = table_job("grid_completeness_check", "Grid rows per unit-year; fails when unit-years differ.")
+enriched_staff_detail = table_job("enriched_staff_detail", "Staff rows joined to names, dictionary, enrolment and unit attributes.")
+unit_code_detail = table_job("unit_code_detail", "Unit-level detail with region, dictionary, enrolment, ratios and location.")
+staff_fact = table_job("staff_fact", "Dashboard fact table per unit, year and code.")
+staff_fact_latest_year = table_job("staff_fact_latest_year", "Fact table of the latest fiscal year.")
+location_dimension = table_job("location_dimension", "Location dimension: overall row, region rows, units.")
+job_code_dimension = table_job("job_code_dimension", "Job-code dimension with code-and-title label.")
+unit_type_labels = table_job("unit_type_labels", "Short unit-type label per universe unit.")
+group_remap = table_job("group_remap", "Merged variant of the code-to-group lookup.")
+unit_group_rollup = table_job("unit_group_rollup", "Staff per unit, year and group in original and merged variants.")
+group_code_pairs_check = table_job("group_code_pairs_check", "Unit-group rows per group name and code list.")
+cluster_dimension = table_job("cluster_dimension", "Group dimension with display label, short name and order.")
+unit_group_rates = table_job("unit_group_rates", "Staff per 1,000 students per unit-year-group with z-score.")
+unit_group_colors = table_job("unit_group_colors", "Diverging display colours of unit-group z-scores.")
+group_mean_sd = table_job("group_mean_sd", "Mean and sample sd of unit rates per year and group.")
+unit_group_percentiles = table_job("unit_group_percentiles", "Percentile rank of regular units within year and group.")
+unit_group_percentiles_all_units = table_job("unit_group_percentiles_all_units", "Percentile rank of all units, without the zero-staff rule.")
+group_rate_quantiles = table_job("group_rate_quantiles", "Exact rate quantiles per year and group.")
+approx_group_rate_quantiles = table_job("approx_group_rate_quantiles", "Approximate median and 90th percentile of rates per year and group.")
+unit_ratio_labels = table_job("unit_ratio_labels", "Students per staff member per unit-year-group with display text.")
+group_median_ratio = table_job("group_median_ratio", "Median unit students-per-staff ratio per year and group.")
+staffing_change = table_job("staffing_change", "Staff and students per unit and group in the change years side by side.")
+state_enrolment_row = table_job("state_enrolment_row", "Statewide enrolment from the reported state row.")
+region_enrolment_totals = table_job("region_enrolment_totals", "Region enrolment ignoring missing counts and units without region.")
+region_enrolment_strict = table_job("region_enrolment_strict", "Region enrolment where missing counts poison the sum.")
+state_enrolment_from_regions = table_job("state_enrolment_from_regions", "Statewide enrolment as the sum of region totals.")
+state_code_summary = table_job("state_code_summary", "Statewide staff per year, code and title with ratios.")
+state_group_summary = table_job("state_group_summary", "Statewide staff per year and group with ratios.")
+region_code_summary = table_job("region_code_summary", "Region staff per year, code and title with ratios.")
+region_group_summary = table_job("region_group_summary", "Region staff per year and group with ratios.")
+region_row_count_check = table_job("region_row_count_check", "Region-level group rows per region.")
+level_measures = table_job("level_measures", "Region group measures beside the state measures.")
+region_code_distribution = table_job("region_code_distribution", "Per region, year and code: sums, unit-rate distribution, ratio and z-score.")
+region_group_unit_counts = table_job("region_group_unit_counts", "Per region, year and group variant: summed staff and unit row count.")
+region_group_ratios = table_job("region_group_ratios", "Region-by-group summary with ratios and chart title.")
+state_group_stats_from_regions = table_job("state_group_stats_from_regions", "Statewide group staff summed from region sums, with ratio label.")
+region_group_ratios_with_state = table_job("region_group_ratios_with_state", "Region-by-group summary with the statewide figures beside it.")
+clustered_fact = table_job("clustered_fact", "Dashboard clustered fact with unit, region and state measures plus state rows.")
+state_template_rows = table_job("state_template_rows", "Statewide rows of the clustered fact.")
+display_indexes = table_job("display_indexes", "Display indexes of the latest-year clustered fact.")
+latest_year_clustered_fact = table_job("latest_year_clustered_fact", "Latest-year clustered fact with indexes, change, poverty and Title I.")
+unit_years_without_enrolment = table_job("unit_years_without_enrolment", "Unit-years with staff but no usable PK-12 enrolment (their ratios cannot be formed).")
+poverty_share = table_job("poverty_share", "Share of economically disadvantaged students per unit.")
+title_one_schools = table_job("title_one_schools", "Schools by Title I status per unit with share and number.")
 
 
 def staff_year_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,17 +103,17 @@ def staff_year_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     model = StaffingModel(spark, data_dir)
     store = run_folder(spark, "staff_by_year")
     home = home_universe_keys(model.t.districts, model.s)
-    for export in staff_exports(model.t.staff_positions, model.s):
-        keyed = export.withColumn("st_leaid", unit_key(model.s.unit_prefix, "system_id"))
-        replace_years(members_of(keyed, home, "st_leaid"), store)
-    return read_store(spark, store)
+    for export in staff_exports(model.t.staff_positions):
+        # Whole exports are stored: a year that holds only foreign units replaces the earlier lines, too.
+        replace_years(export.withColumn("st_leaid", unit_key(model.s.unit_prefix, "system_id")), store)
+    return members_of(read_store(spark, store), home, "st_leaid")
 
 
 def staff_stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running staff totals per unit, year and code over the staff files read as a stream."""
     model = StaffingModel(spark, data_dir)
     run = run_folder(spark, "staff_stream_totals")
-    source = stream.staff_stream(spark, data_dir, "staff_positions.parquet")
+    source = stream.staff_table_stream(spark, data_dir)
     totals = stream.running_totals(source, model.t.districts, model.s)
     stream.run_until_caught_up(totals, f"{run}/totals", f"{run}/checkpoint")
     return stream.current_totals(spark, f"{run}/totals")

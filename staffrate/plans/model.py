@@ -13,9 +13,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.checks import compare_headers
 from ..session import cut_lineage
 from ..sources import enrolment as enrol_src
-from ..sources.tables import Tables
+from ..sources.tables import SCHEMAS, Tables, stored_columns
 from . import dashboard, enrolment, grid, groups, levels, lookups, summaries, units
 from .settings import Settings
 
@@ -29,7 +30,8 @@ class StaffingModel:
     # ---- units and staff intake -------------------------------------------------
     @cached_property
     def staff_header_check(self) -> DataFrame:
-        return units.staff_header_check(self.spark, self.t.staff_positions, self.s)
+        declared, found = SCHEMAS["staff_positions"].names, stored_columns(self.spark, self.t.data_dir, "staff_positions")
+        return compare_headers(self.spark, declared, found)
 
     @cached_property
     def staff_intake(self) -> DataFrame:
@@ -305,18 +307,47 @@ class StaffingModel:
         )
 
     # ---- dashboard -----------------------------------------------------------------------------------
-    @cached_property
-    def clustered_fact_units(self) -> DataFrame:
+    def _clustered_units(self, rates: DataFrame) -> DataFrame:
         population = self.regular_units if self.s.percentile_population == "regular" else None
         return cut_lineage(
-            dashboard.clustered_fact_units(
-                self.stored_unit_group_rates, population, self.unit_region_map, self.level_measures, self.s
-            )
+            dashboard.clustered_fact_units(rates, population, self.unit_region_map, self.level_measures, self.s)
+        )
+
+    @cached_property
+    def clustered_fact_units(self) -> DataFrame:
+        return self._clustered_units(self.stored_unit_group_rates)
+
+    @cached_property
+    def latest_clustered_units(self) -> DataFrame:
+        """Unit rows of the latest and the template year; ranks and statistics hold within a year.
+
+        Taken from the rows of all years where a run has those already.
+        """
+        wanted = F.col("fiscal_year").isin(self.s.latest_year, self.s.template_year)
+        if "clustered_fact_units" in self.__dict__:
+            return self.clustered_fact_units.filter(wanted)
+        return self._clustered_units(self.stored_unit_group_rates.filter(wanted))
+
+    @cached_property
+    def latest_clustered_fact(self) -> DataFrame:
+        return dashboard.clustered_fact(self.latest_clustered_units, self.s).filter(
+            F.col("fiscal_year") == self.s.latest_year
+        )
+
+    @cached_property
+    def region_label_check(self) -> DataFrame:
+        year = F.col("fiscal_year") == self.s.latest_year
+        return dashboard.region_label_check(
+            self.stored_unit_group_rates.filter(year),
+            self.unit_region_map,
+            self.level_measures.filter(year),
+            groups.group_median_ratio(groups.unit_ratio_labels(self.stored_unit_group_rates.filter(year))),
+            self.s,
         )
 
     @cached_property
     def state_template_rows(self) -> DataFrame:
-        return dashboard.state_template_rows(self.clustered_fact_units, self.s)
+        return dashboard.state_template_rows(self.latest_clustered_units, self.s)
 
     @cached_property
     def clustered_fact(self) -> DataFrame:
@@ -324,15 +355,14 @@ class StaffingModel:
 
     @cached_property
     def display_indexes(self) -> DataFrame:
-        latest = self.clustered_fact.filter(F.col("fiscal_year") == self.s.latest_year)
-        return dashboard.display_indexes(latest)
+        return dashboard.display_indexes(self.latest_clustered_fact)
 
     @cached_property
     def latest_year_clustered_fact(self) -> DataFrame:
         # The change columns come from the stored rates the fact is built on.
         change = groups.staffing_change(self.stored_unit_group_rates, self.s.change_years)
         return dashboard.latest_year_clustered_fact(
-            self.clustered_fact, change, self.poverty_share, self.title_one_schools, self.s
+            self.latest_clustered_fact, change, self.poverty_share, self.title_one_schools, self.s
         )
 
     @cached_property

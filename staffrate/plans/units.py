@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import ieee_div, sum_or_zero
 from ..functions.text import contains_any, remove_all, unit_key
-from ..operators.checks import compare_headers, require_same_headers
 from ..operators.joins import lookup_join, members_of, not_members_of
 from ..operators.stats import latest_rows
 from .settings import NAME_PREFIXES, TITLE_ONE_CLASSES, Settings
@@ -25,25 +24,18 @@ STAFF_COLUMNS = [
 ]
 
 
-def staff_exports(staff: DataFrame, s: Settings) -> tuple[DataFrame, DataFrame]:
-    """The two staff exports held in one table, told apart by their source file."""
-    src = F.col("source_file")
-    return staff.filter(src == s.first_export), staff.filter(src == s.second_export)
-
+def staff_exports(staff: DataFrame) -> list[DataFrame]:
+    """The exports held in one table, each by its source file, the one extracted last at the end.
 
-def staff_header_check(spark: SparkSession, staff: DataFrame, s: Settings) -> DataFrame:
-    first, second = staff_exports(staff, s)
-    return compare_headers(spark, first, second)
+    The list of exports has one entry a file that was ever loaded.
+    """
+    found = staff.groupBy("source_file").agg(F.max("extracted_at").alias("at")).orderBy("at", "source_file").collect()
+    return [staff.filter(F.col("source_file").eqNullSafe(F.lit(r.source_file))) for r in found]
 
 
 def combined_staff(staff: DataFrame, s: Settings) -> DataFrame:
-    """Both exports as one table keyed by unit; stops when their columns differ.
-
-    The exports share one scan (a filter on the source file), not one scan each.
-    """
-    require_same_headers(*staff_exports(staff, s))
-    both = staff.filter(F.col("source_file").isin(s.first_export, s.second_export))
-    return both.select(unit_key(s.unit_prefix, "system_id").alias("st_leaid"), *STAFF_COLUMNS)
+    """All exports as one table keyed by unit."""
+    return staff.select(unit_key(s.unit_prefix, "system_id").alias("st_leaid"), *STAFF_COLUMNS)
 
 
 def home_universe_keys(districts: DataFrame, s: Settings) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def dated_name(stem: str, day: dt.date | None = None) -> str:
@@ -25,8 +26,8 @@ def write_csv(
     order_by: list[str] | None = None,
     mode: str = "overwrite",
 ) -> str:
-    """Write ``df`` as a headed CSV folder; ``order_by`` sorts rows across files."""
-    out = df.orderBy(*order_by) if order_by else df
+    """Write ``df`` as a headed CSV folder; ``order_by`` sorts rows across files, missing values last."""
+    out = df.orderBy(*[F.asc_nulls_last(c) for c in order_by]) if order_by else df
     (
         out.write.mode(mode)
         .option("header", True)

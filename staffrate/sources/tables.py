@@ -1,8 +1,9 @@
 """Input tables with declared schemas.
 
-Every source is read with an explicit ``StructType`` (no inference), so a
-changed export fails loudly instead of silently changing types, and Parquet
-scans prune columns and push filters down from the first stage.
+Every source is read with an explicit ``StructType`` (no inference), and
+Parquet scans prune columns and push filters down from the first stage.  The
+staff exports' own column names are compared with the declared ones first,
+because a renamed column would otherwise be read as missing values.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from ..operators.checks import require_same_headers
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
@@ -78,9 +81,6 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
-# Lookups whose size does not grow with the data: safe to broadcast.
-FIXED_LOOKUPS = frozenset({"county_regions", "job_codes", "job_code_groups", "group_short_names"})
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -91,6 +91,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """Column names that the table's files really have, over all of its part files."""
+    return spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name)).columns
+
+
 @dataclass
 class Tables:
     """Lazily read input tables of one data folder."""
@@ -103,5 +108,7 @@ class Tables:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
+            if name == "staff_positions":
+                require_same_headers(SCHEMAS[name].names, stored_columns(self.spark, self.data_dir, name))
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]

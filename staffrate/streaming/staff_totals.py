@@ -18,13 +18,13 @@ from ..functions.numeric import sum_or_zero
 from ..functions.text import unit_key
 from ..plans.settings import Settings
 from ..plans.units import home_universe_keys
-from ..sources.tables import SCHEMAS
+from ..sources.tables import SCHEMAS, table_path
 
 KEYS = ["fiscal_year", "st_leaid", "job_code"]
 TOTALS = ["fte_positions", "head_ct", "rows"]
 
 
-def staff_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def staff_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1000) -> DataFrame:
     return (
         spark.readStream.schema(SCHEMAS["staff_positions"])
         .option("pathGlobFilter", file_glob)
@@ -33,6 +33,15 @@ def staff_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     )
 
 
+def staff_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff table of a data folder as a stream, be it one file or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "staff_positions"))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    if status.isDirectory():
+        return staff_stream(spark, path.toString())
+    return staff_stream(spark, data_dir, path.getName())
+
+
 def running_totals(stream: DataFrame, districts: DataFrame, s: Settings) -> DataFrame:
     keyed = stream.select(
         "fiscal_year",

@@ -34,8 +34,7 @@ def test_header_check_compares_every_position(spark, folder):
 
 
 def test_header_check_reports_and_stops_on_a_difference(spark):
-    a = spark.createDataFrame([(1, "x", 2.0)], "fiscal_year int, system_id string, head_ct double")
-    b = spark.createDataFrame([(1, "x")], "fiscal_year int, system_code string")
+    a, b = ["fiscal_year", "system_id", "head_ct"], ["fiscal_year", "system_code"]
     got = [tuple(r) for r in compare_headers(spark, a, b).orderBy("position").collect()]
     assert got == [
         (1, "fiscal_year", "fiscal_year", True),
