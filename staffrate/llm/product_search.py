@@ -153,7 +153,7 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 20, block_
         return compare
 
     # The longest vectors give each query a score that the other buckets must reach.
-    opening = asked.withColumn("bucket", F.lit(numbers[0])).join(buckets, "bucket")
+    opening = asked.withColumn("bucket", F.explode(F.lit(numbers[:1]))).join(buckets, "bucket")
     least = stored(opening.mapInArrow(compared(True), "of long, least binary"))
     ready = asked.join(least, F.col("query") == F.col("of"))
     pairs = ready.withColumn("bucket", F.explode(F.lit(numbers))).join(buckets, "bucket")
