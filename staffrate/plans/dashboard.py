@@ -271,9 +271,9 @@ LOCATION_COLUMNS = [
 ]
 
 
-def location_dimension(detail: DataFrame, s: Settings) -> DataFrame:
+def location_dimension(attributes: DataFrame, s: Settings) -> DataFrame:
     """One overall row, one row per region, then every unit."""
-    units = detail.select(*LOCATION_COLUMNS).distinct()
+    units = attributes.select(*LOCATION_COLUMNS).distinct()
     first = units.groupBy("resa_name").agg(
         F.min(F.struct("st_leaid", "geoid", "lea_type_text", "resa_num")).alias("u")
     )
@@ -312,6 +312,35 @@ def location_dimension_ordered(dim: DataFrame) -> DataFrame:
     return dim.orderBy("kind", "k", "st_leaid").drop("kind", "k")
 
 
+def dashboard_key_check(tables: dict[str, DataFrame], links: list[tuple[str, str, str]]) -> DataFrame:
+    """Fact keys that match no dimension row, or several, with both row counts.
+
+    ``links`` names fact table, dimension table and key column.  The figures of
+    an unmatched key would drop out of the dashboard, those of a key with
+    several dimension rows would be repeated.  Each fact table is counted once
+    for all of its keys.
+    """
+    found = None
+    for fact in dict.fromkeys(f for f, _, _ in links):
+        keys = list(dict.fromkeys(k for f, _, k in links if f == fact))
+        counts = tables[fact].groupingSets([[k] for k in keys], *keys).agg(
+            F.count(F.lit(1)).alias("fact_rows"), *[F.grouping(k).alias(f"__not_{k}") for k in keys]
+        )
+        for _, dimension, key in [link for link in links if link[0] == fact]:
+            of_key = counts.filter(F.col(f"__not_{key}") == 0).select(F.col(key).alias("key_value"), "fact_rows")
+            held = tables[dimension].groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("dimension_rows"))
+            rows = of_key.join(held, "key_value", "left").select(
+                F.lit(fact).alias("fact_table"),
+                F.lit(dimension).alias("dimension_table"),
+                F.lit(key).alias("key_column"),
+                "key_value",
+                "fact_rows",
+                F.coalesce("dimension_rows", F.lit(0).cast("long")).alias("dimension_rows"),
+            )
+            found = rows if found is None else found.unionByName(rows)
+    return found.filter(F.col("dimension_rows") != 1)
+
+
 def region_label_check(
     rates: DataFrame, region_map: DataFrame, level: DataFrame, medians: DataFrame, s: Settings
 ) -> DataFrame:

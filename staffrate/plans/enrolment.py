@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_sum, sum_or_zero, sum_strict
+from ..operators.joins import null_safe_join
 from .settings import Settings
 
 
@@ -43,6 +44,33 @@ def state_enrolment_from_regions(region_totals: DataFrame) -> DataFrame:
     )
 
 
+def enrolment_reconciliation(long: DataFrame, from_regions: DataFrame, s: Settings) -> DataFrame:
+    """Reported state enrolment beside the sums over units and over regions.
+
+    Gaps show where ratios rest on incomplete counts: units without a usable
+    count, and units that belong to no region.  A side without any count is
+    NULL, and so is its gap.
+    """
+    count = F.col("student_fte_count")
+    of_state = F.col("st_leaid").eqNullSafe(F.lit(s.state_unit))
+    keys = ["fiscal_year", "denom_variable"]
+    sums = long.groupBy(*keys).agg(
+        exact_sum(F.when(of_state, count)).alias("state_reported"),
+        exact_sum(F.when(~of_state, count)).alias("unit_sum"),
+        F.count(F.when(~of_state & count.isNull(), 1)).alias("missing_counts"),
+    )
+    regions = from_regions.select(*keys, F.col("state_student_fte_count").alias("region_sum"))
+    return null_safe_join(sums, regions, keys).select(
+        *keys,
+        "state_reported",
+        "unit_sum",
+        "region_sum",
+        "missing_counts",
+        (F.col("state_reported") - F.col("unit_sum")).alias("unit_gap"),
+        (F.col("state_reported") - F.col("region_sum")).alias("region_gap"),
+    )
+
+
 def unit_years_without_enrolment(staff_lines: DataFrame, home_keys: DataFrame, wide: DataFrame) -> DataFrame:
     """Unit-years that report staff but have no usable PK-12 enrolment.
 

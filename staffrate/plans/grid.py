@@ -47,28 +47,24 @@ def unit_code_detail(
 ) -> DataFrame:
     """Grid joined to names, region, code dictionary, matching enrolment and location.
 
-    Unit attributes and the unit's enrolment entries are joined to the
-    unit-year cell maps, all on the unit key (one shuffle of unit-year rows);
-    the grid is exploded from those rows afterwards, the code dictionary is
-    broadcast, and each row picks the enrolment entries of its year and
-    denominator.  The completed grid is never shuffled.
+    Unit attributes and the enrolment entries of the unit's year are joined to
+    the unit-year cell maps; the grid is exploded from those rows afterwards,
+    the code dictionary is broadcast, and each row picks the enrolment entries
+    of its denominator.  The completed grid is never shuffled.
     """
     names = latest_names.select("st_leaid", "system_name", "system_name_simple")
-    # A unit's enrolment entries: at most years x denominators x sheet files.
-    entries = long.groupBy("st_leaid").agg(
-        F.collect_list(F.struct("fiscal_year", "denom_variable", "student_fte_count")).alias("__enrolment")
+    # At most denominators x sheet files in a unit's year.
+    entries = long.groupBy(*GRID_PAIRS).agg(
+        F.collect_list(F.struct("denom_variable", "student_fte_count")).alias("__enrolment")
     )
     per_unit_year = (
         cells.join(names, "st_leaid", "left")
         .join(region_map, "st_leaid", "left")
         .join(location, "st_leaid", "left")
-        .join(entries, "st_leaid", "left")
+        .join(entries, GRID_PAIRS, "left")
     )
     grid = lookup_join(explode_cells(per_unit_year, codes, "job_code", GRID_MEASURES), dictionary, "job_code", "left")
-    matching = F.filter(
-        F.col("__enrolment"),
-        lambda e: (e["fiscal_year"] == F.col("fiscal_year")) & (e["denom_variable"] == F.col("denom_variable")),
-    )
+    matching = F.filter("__enrolment", lambda e: e["denom_variable"] == F.col("denom_variable"))
     students = grid.select("*", F.explode_outer(matching).alias("__match")).withColumn(
         "student_fte_count", F.col("__match")["student_fte_count"]
     )

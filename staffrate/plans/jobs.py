@@ -2,7 +2,8 @@
 
 Every job returns a DataFrame.  Jobs that read an intermediate several times
 store it when they are called; all else runs when the result is read.
-``settings`` takes the parameters that change from year to year.
+``settings`` takes the parameters that change from year to year, and ``tables``
+any input tables to use in place of the folder's, by name.
 """
 
 from __future__ import annotations
@@ -25,8 +26,13 @@ from .units import home_universe_keys, staff_exports
 def table_job(name: str, what: str) -> Callable[..., DataFrame]:
     """The job that returns the model's table ``name``."""
 
-    def job(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
-        return getattr(StaffingModel(spark, data_dir, settings), name)
+    def job(
+        spark: SparkSession,
+        data_dir: str,
+        settings: Settings | None = None,
+        tables: dict[str, DataFrame] | None = None,
+    ) -> DataFrame:
+        return getattr(StaffingModel(spark, data_dir, settings, tables), name)
 
     job.__name__ = job.__qualname__ = name
     job.__doc__ = what
@@ -90,6 +96,11 @@ state_template_rows = table_job("state_template_rows", "Statewide rows of the cl
 display_indexes = table_job("display_indexes", "Display indexes of the latest-year clustered fact.")
 latest_year_clustered_fact = table_job("latest_year_clustered_fact", "Latest-year clustered fact with indexes, change, poverty and Title I.")
 unit_years_without_enrolment = table_job("unit_years_without_enrolment", "Unit-years with staff but no usable PK-12 enrolment (their ratios cannot be formed).")
+enrolment_reconciliation = table_job("enrolment_reconciliation", "Reported state enrolment beside the sums over units and regions.")
+staffing_need = table_job("staffing_need", "Staff each unit would need to match the state's overall rate, beside the staff it has.")
+peer_staffing = table_job("peer_staffing", "Staffing rates of regular units beside those of the ten units closest in enrolment.")
+poverty_staffing_link = table_job("poverty_staffing_link", "How staffing rates move with the share of economically disadvantaged students, per job group.")
+dashboard_key_check = table_job("dashboard_key_check", "Fact keys that match no dimension row or several.")
 poverty_share = table_job("poverty_share", "Share of economically disadvantaged students per unit.")
 title_one_schools = table_job("title_one_schools", "Schools by Title I status per unit with share and number.")
 

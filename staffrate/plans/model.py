@@ -16,21 +16,27 @@ from pyspark.sql import functions as F
 from ..operators.checks import compare_headers
 from ..session import cut_lineage
 from ..sources import enrolment as enrol_src
-from ..sources.tables import SCHEMAS, Tables, stored_columns
-from . import dashboard, enrolment, grid, groups, levels, lookups, summaries, units
+from ..sources.tables import SCHEMAS, Tables
+from . import comparisons, dashboard, enrolment, grid, groups, levels, lookups, summaries, units
 from .settings import Settings
 
 
 class StaffingModel:
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        settings: Settings | None = None,
+        tables: dict[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.s = settings or Settings()
-        self.t = Tables(spark, data_dir)
+        self.t = Tables(spark, data_dir, tables or {})
 
     # ---- units and staff intake -------------------------------------------------
     @cached_property
     def staff_header_check(self) -> DataFrame:
-        declared, found = SCHEMAS["staff_positions"].names, stored_columns(self.spark, self.t.data_dir, "staff_positions")
+        declared, found = SCHEMAS["staff_positions"].names, self.t.columns_of("staff_positions")
         return compare_headers(self.spark, declared, found)
 
     @cached_property
@@ -69,9 +75,18 @@ class StaffingModel:
     def staff_keyed(self) -> DataFrame:
         return units.combined_staff(self.t.staff_positions, self.s)
 
+    @cached_property
+    def condensed_staff(self) -> DataFrame:
+        return units.condensed_staff(self.staff_keyed)
+
+    @property
+    def summable_staff(self) -> DataFrame:
+        """What staff sums and name lists are taken from: the condensed lines where a run has stored them."""
+        return self.condensed_staff if "condensed_staff" in self.__dict__ else self.staff_keyed
+
     @cached_property
     def unit_year_names(self) -> DataFrame:
-        return units.unit_year_names(self.t.staff_positions, self.t.districts, self.s)
+        return units.unit_year_names(self.summable_staff, self.t.districts, self.s)
 
     @cached_property
     def latest_unit_names(self) -> DataFrame:
@@ -127,7 +142,7 @@ class StaffingModel:
     @cached_property
     def unit_years_without_enrolment(self) -> DataFrame:
         home = units.home_universe_keys(self.t.districts, self.s)
-        return enrolment.unit_years_without_enrolment(self.staff_keyed, home, self.enrolment_wide)
+        return enrolment.unit_years_without_enrolment(self.summable_staff, home, self.enrolment_wide)
 
     @cached_property
     def region_enrolment_totals(self) -> DataFrame:
@@ -141,10 +156,14 @@ class StaffingModel:
     def state_enrolment_from_regions(self) -> DataFrame:
         return enrolment.state_enrolment_from_regions(self.region_enrolment_totals)
 
+    @cached_property
+    def enrolment_reconciliation(self) -> DataFrame:
+        return enrolment.enrolment_reconciliation(self.enrolment_long, self.state_enrolment_from_regions, self.s)
+
     # ---- unit x code grid ---------------------------------------------------------------
     @cached_property
     def staff_cells(self) -> tuple[DataFrame, Column]:
-        return grid.staff_cells(self.staff_keyed, units.home_universe_keys(self.t.districts, self.s))
+        return grid.staff_cells(self.summable_staff, units.home_universe_keys(self.t.districts, self.s))
 
     @cached_property
     def staff_code_grid(self) -> DataFrame:
@@ -249,11 +268,26 @@ class StaffingModel:
     def staffing_change(self) -> DataFrame:
         return groups.staffing_change(self.unit_group_rates, self.s.change_years)
 
+    # ---- comparisons of units ------------------------------------------------------------
+    @cached_property
+    def staffing_need(self) -> DataFrame:
+        return comparisons.staffing_need(self.unit_group_totals)
+
+    @cached_property
+    def peer_staffing(self) -> DataFrame:
+        rates = cut_lineage(comparisons.rated_groups(self.unit_group_totals))
+        return comparisons.peer_staffing(rates, self.regular_units, self.enrolment_wide)
+
+    @cached_property
+    def poverty_staffing_link(self) -> DataFrame:
+        latest = self.unit_group_totals.filter(F.col("fiscal_year") == self.s.latest_year)
+        return comparisons.poverty_staffing_link(latest, self.poverty_share)
+
     # ---- state and region levels -------------------------------------------------------------
     @cached_property
     def unit_code_title_sums(self) -> DataFrame:
         home = units.home_universe_keys(self.t.districts, self.s)
-        return levels.unit_code_title_sums(self.staff_keyed, self.code_dictionary, home)
+        return levels.unit_code_title_sums(self.summable_staff, self.code_dictionary, home)
 
     @cached_property
     def state_code_summary(self) -> DataFrame:
@@ -367,8 +401,21 @@ class StaffingModel:
 
     @cached_property
     def location_dimension_rows(self) -> DataFrame:
-        return dashboard.location_dimension(self.unit_code_detail, self.s)
+        attributes = units.unit_attributes(
+            self.unit_year_names, self.latest_unit_names, self.unit_region_map, self.unit_location
+        )
+        return dashboard.location_dimension(attributes, self.s)
 
     @cached_property
     def location_dimension(self) -> DataFrame:
         return self.location_dimension_rows.drop("kind", "k")
+
+    @cached_property
+    def dashboard_key_check(self) -> DataFrame:
+        links = [
+            ("staff_fact", "location_dimension", "st_leaid"),
+            ("staff_fact", "job_code_dimension", "job_code"),
+            ("unit_group_rates", "location_dimension", "st_leaid"),
+            ("unit_group_rates", "cluster_dimension", "cluster_group"),
+        ]
+        return dashboard.dashboard_key_check({name: getattr(self, name) for link in links for name in link[:2]}, links)

@@ -1,9 +1,10 @@
 """One run from raw inputs to every dashboard output table.
 
-Intermediates used by several outputs (the unit x code grid, the unit group
-roll-up and rates) are written once to the run folder and read
-back, which cuts their lineage: later outputs do not recompute them, and a
-lost executor costs at most the stage being written.
+Intermediates used by several outputs (the condensed staff lines, the unit x
+code grid, the unit group roll-up and rates) are written once to a folder of
+the run and read back, which cuts their lineage: later outputs do not recompute
+them, and a lost executor costs at most the stage being written.  The folder is
+removed once all outputs are written.
 """
 
 from __future__ import annotations
@@ -13,9 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.checks import require_same_headers
+from ..session import remove_run_folder, run_folder
 from ..sources.sinks import dated_name, write_csv, write_parquet
+from ..sources.tables import Tables
 from .dashboard import location_dimension_ordered
 from .model import StaffingModel
+from .settings import Settings
 
 
 @dataclass(frozen=True)
@@ -48,10 +53,11 @@ DASHBOARD_OUTPUTS = (
 )
 
 # Intermediates written once and read back by every output that needs them.
-# The staff table itself is not among them: every table built from staff
-# lines aggregates them straight from the scan, and the loaded table is
-# written once, as an output.
+# The staff lines are scanned once to condense them, and once each to write the
+# loaded table and the quarantine; every other table is built from the
+# condensed lines.
 PINNED = (
+    "condensed_staff",
     "staff_code_grid",
     "unit_group_totals",
     "unit_group_rollup",
@@ -67,11 +73,19 @@ def pin(model: StaffingModel, name: str, folder: str) -> None:
     model.__dict__[name] = model.spark.read.parquet(path)
 
 
-def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str, model: StaffingModel | None = None) -> DataFrame:
-    """Write every dashboard table under ``out_dir``; returns (output, path, rows) per table."""
-    model = model or StaffingModel(spark, data_dir)
-    work = f"{out_dir}/_work"
-    # Stop before any work when the two staff exports disagree in their columns.
+def refresh_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    settings: Settings | None = None,
+    tables: dict[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Write every dashboard table under ``out_dir``; returns (output, path, rows) per table.
+
+    ``tables`` take the place of the input tables of the same names.
+    """
+    model = StaffingModel(spark, data_dir, settings, tables)
+    work = run_folder(spark, "dashboard_tables")
     for name in PINNED:
         pin(model, name, work)
     # The pinned rates are already stored: no second copy for multi-read tables.
@@ -92,6 +106,7 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str, model: S
     dim = f"{out_dir}/Cluster Dimension"
     write_csv(model.cluster_dimension, dim, order_by=["index"])
     written.append(("Cluster Dimension", dim))
+    remove_run_folder(spark, work)
 
     counts = [
         spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows"))
@@ -102,3 +117,23 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str, model: S
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def roll_over(
+    spark: SparkSession, data_dir: str, out_dir: str, staff_export: DataFrame, sheets: DataFrame, settings: Settings
+) -> DataFrame:
+    """Take in a further staff export and further enrolment sheets and rebuild every dashboard table.
+
+    ``settings`` name the new latest year, the years to compare and the
+    template unit.  An export whose column names differ from the loaded ones
+    stops the run.  Returns the new change table, as written.
+    """
+    loaded = Tables(spark, data_dir)
+    require_same_headers(loaded.staff_positions.columns, staff_export.columns)
+    tables = {
+        "staff_positions": loaded.staff_positions.unionByName(staff_export),
+        "enrollment_sheets": loaded.enrollment_sheets.unionByName(sheets),
+    }
+    refresh_dashboard(spark, data_dir, out_dir, settings, tables)
+    schema = StaffingModel(spark, data_dir, settings, tables).staffing_change.schema
+    return spark.read.schema(schema).option("header", True).csv(f"{out_dir}/Change Table")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numeric import ieee_div, sum_or_zero
+from ..functions.numeric import exact_sum, ieee_div, sum_or_zero
 from ..functions.text import contains_any, remove_all, unit_key
 from ..operators.joins import lookup_join, members_of, not_members_of
 from ..operators.stats import latest_rows
@@ -38,6 +38,19 @@ def combined_staff(staff: DataFrame, s: Settings) -> DataFrame:
     return staff.select(unit_key(s.unit_prefix, "system_id").alias("st_leaid"), *STAFF_COLUMNS)
 
 
+def condensed_staff(staff: DataFrame) -> DataFrame:
+    """Staff lines summed per unit, year, reported name, code and title.
+
+    Lines without a measure are summed apart from those with it, so that the
+    result can stand for the lines in any sum, whether missing values are
+    ignored there or make the sum missing, and in any list of names.
+    """
+    keys = ["st_leaid", "fiscal_year", "system_name", "job_code", "job_title"]
+    missing = [F.col(m).isNull().alias(f"no_{m}") for m in ("fte_positions", "head_ct")]
+    sums = staff.groupBy(*keys, *missing).agg(*[exact_sum(m).alias(m) for m in ("fte_positions", "head_ct")])
+    return sums.select(*keys, "fte_positions", "head_ct")
+
+
 def home_universe_keys(districts: DataFrame, s: Settings) -> DataFrame:
     return districts.filter(F.col("mstate") == s.state_code).select("st_leaid")
 
@@ -137,7 +150,7 @@ def unit_year_names(staff: DataFrame, districts: DataFrame, s: Settings) -> Data
     before the universe filter, so the filter runs on the small reduced set
     and the staff rows themselves are never shuffled for it.
     """
-    reduced = combined_staff(staff, s).select("st_leaid", "fiscal_year", "system_name").distinct()
+    reduced = staff.select("st_leaid", "fiscal_year", "system_name").distinct()
     return members_of(reduced, home_universe_keys(districts, s), "st_leaid")
 
 
@@ -147,6 +160,15 @@ def latest_unit_names(name_years: DataFrame) -> DataFrame:
     return names.withColumn("system_name_simple", remove_all("system_name", NAME_PREFIXES))
 
 
+def unit_attributes(
+    name_years: DataFrame, latest_names: DataFrame, region_map: DataFrame, location: DataFrame
+) -> DataFrame:
+    """Names, region and location of every unit that reports staff."""
+    units = name_years.select("st_leaid").distinct()
+    named = units.join(latest_names, "st_leaid", "left").join(region_map, "st_leaid", "left")
+    return named.join(location, "st_leaid", "left")
+
+
 def unit_location(universe: DataFrame) -> DataFrame:
     return universe.select("st_leaid", F.col("leaid").alias("geoid"), "locale", "lat", "lon")
 

@@ -56,6 +56,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_run_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that :func:`run_folder` named for the current run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and continue from the stored copy.
 

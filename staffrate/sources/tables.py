@@ -98,10 +98,11 @@ def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
 
 @dataclass
 class Tables:
-    """Lazily read input tables of one data folder."""
+    """Lazily read input tables of one data folder; ``given`` tables take the place of the folder's."""
 
     spark: SparkSession
     data_dir: str
+    given: dict[str, DataFrame] = field(default_factory=dict)
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -109,6 +110,11 @@ class Tables:
             raise AttributeError(name)
         if name not in self._cache:
             if name == "staff_positions":
-                require_same_headers(SCHEMAS[name].names, stored_columns(self.spark, self.data_dir, name))
-            self._cache[name] = read_table(self.spark, self.data_dir, name)
+                require_same_headers(SCHEMAS[name].names, self.columns_of(name))
+            given = self.given.get(name)
+            self._cache[name] = read_table(self.spark, self.data_dir, name) if given is None else given
         return self._cache[name]
+
+    def columns_of(self, name: str) -> list[str]:
+        """Column names that the table really has, whatever the declared schema says."""
+        return self.given[name].columns if name in self.given else stored_columns(self.spark, self.data_dir, name)

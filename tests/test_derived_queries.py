@@ -7,6 +7,7 @@ the queries it builds on (those are checked against SQL elsewhere) and compares.
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from staffrate.operators.checks import CheckFailed, compare_headers, require_same_headers
 from staffrate.operators.ordering import cumulative_share, running_totals
 from staffrate.plans import jobs
+from staffrate.session import shared_dir
 
 from .conftest import assert_same_rows, data_dir
 
@@ -427,6 +429,8 @@ def test_latest_year_fact_has_one_row_per_latest_fact_row(spark, folder):
 
 def test_dashboard_refresh_writes_every_output(spark):
     got = jobs.staffing_dashboard_refresh(spark, data_dir("sf0.001")).collect()
+    shared = shared_dir(spark).removeprefix("file:")
+    assert not [f for f in os.listdir(shared) if f.startswith("dashboard_tables")]  # intermediates are gone
     names = {r["output"] for r in got}
     assert {"Fact Table", "Clustered Fact Table", "Location Dimension", "Cluster Dimension"} <= names
     assert len(got) == 15
