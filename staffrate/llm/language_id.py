@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from staffrate.llm.common import kept_columns, read_table, slices
 UNDETERMINED = "und"
 LONGEST = 4
 LETTERS = re.compile(r"[^\W\d_]+").findall
+ANY_LETTER = regex.compile(r"\p{L}").search  # fractions and raised digits are none
 
 
 def word_features(word: str, known) -> list[str]:
@@ -57,7 +59,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Most likely language and its probability; each word weighs less the more of them there are."""
-        words = LETTERS(text.lower()) if text else []
+        words = LETTERS(text.lower()) if text and ANY_LETTER(text) else []
         if not words or not self.languages:
             return UNDETERMINED, 0.0
         rows: list[int] = []

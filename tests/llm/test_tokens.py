@@ -91,9 +91,9 @@ def test_packed_pieces_hold_every_token_once(docs, empty):
 
 def test_language_of_words_never_seen(spark, docs, empty, repeated):
     model = language_id.train(docs)
-    unseen = [(1, "Hunde und Katzen"), (2, "the cats and dogs"), (3, None), (4, "12 !"), (5, "")]
+    unseen = [(1, "Hunde und Katzen"), (2, "the cats and dogs"), (3, None), (4, "12 !"), (5, ""), (6, "½ ²")]
     found = {r.doc_id: r.lang_pred for r in language_id.predict_languages(spark.createDataFrame(unseen, "doc_id long, text string"), model).collect()}
-    assert found == {1: "de", 2: "en", 3: "und", 4: "und", 5: "und"}
+    assert found == {1: "de", 2: "en", 3: "und", 4: "und", 5: "und", 6: "und"}
     assert language_id.predict_languages(repeated, language_id.train(empty)).where("lang_pred = 'und'").count() == repeated.count()
     assert sorted(r.doc_id for r in language_id.keep_determined(docs).collect()) == [1, 2, 3, 8, 9, 10, 12, 13]
 
