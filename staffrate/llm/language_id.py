@@ -157,9 +157,14 @@ def language_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_determined(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose language cannot be told: those without a letter.
+    """``docs`` without the documents whose language cannot be told: null texts and those without a letter.
 
-    The model is trained on the labelled rows of ``docs`` themselves.
+    The model is trained on the labelled rows of ``docs`` themselves.  Where no
+    row is labelled there is no language to predict, and letters alone decide.
     """
-    found = predict_languages(docs, train(docs)).withColumn("determined", F.col("lang_pred") != UNDETERMINED)
+    model = train(docs)
+    if model.languages:
+        found = predict_languages(docs, model).select("doc_id", (F.col("lang_pred") != UNDETERMINED).alias("determined"))
+    else:
+        found = docs.select("doc_id", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("determined"))
     return kept_columns(docs, found, "determined")

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from staffrate.llm import class_language_model, language_id
@@ -98,6 +99,13 @@ def test_language_of_words_never_seen(spark, docs, empty, repeated):
     assert sorted(r.doc_id for r in language_id.keep_determined(docs).collect()) == [1, 2, 3, 8, 9, 10, 12, 13]
 
 
+def test_texts_with_letters_stay_without_labels(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    stay = language_id.keep_determined(unlabelled)
+    assert stay.columns == docs.columns
+    assert sorted(r.doc_id for r in stay.collect()) == [1, 2, 3, 8, 9, 10, 12, 13]
+
+
 def test_scores_by_counting_all_words(docs, empty, repeated):
     count: Counter = Counter()
     for _, text, _ in TEXTS:
