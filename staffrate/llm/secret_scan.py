@@ -46,23 +46,22 @@ def linked(parts: DataFrame, scope: int) -> DataFrame:
     """The weak parts (columns row, part) that a complementary part lies next to.
 
     A secret is completed by an identity or an endpoint, and these by a secret,
-    at most ``scope`` characters before or after.  Positions are binned by the
-    scope, so that an interval meets only the few parts of its own and the next bin.
+    at most ``scope`` characters before or after; parts that overlap or contain
+    each other, such as a key inside an address, have no distance at all.
+    Positions are binned by the scope: a weak part, widened by the scope on both
+    sides, meets only the parts that reach into one of its bins.
     """
     role = F.element_at(F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (i, k[1])]), F.col("part.place"))
     strong = F.col("part.place").isin([i for i, k in enumerate(KINDS) if k[2]])
-    parts = parts.withColumn("secret", role == "secret")
+    parts = parts.select("row", "part", (role == "secret").alias("secret"))
     bin_of = lambda position: F.floor(position / scope)
-    side_at = lambda side, name, value: F.struct(F.lit(side).alias("side"), value.alias(name))
     start, end = F.col("part.start"), F.col("part.end")
-    near = F.array(side_at("after", "bin", bin_of(end)), side_at("after", "bin", bin_of(end) + 1), side_at("before", "bin", bin_of(start)), side_at("before", "bin", bin_of(start) - 1))
-    weak = parts.where(~strong).select("row", "part", "secret", F.explode(near).alias("near")).select("row", "part", "secret", "near.side", "near.bin")
-    edges = F.array(side_at("after", "edge", start), side_at("before", "edge", end))
-    other = parts.select("row", F.col("secret").alias("is_secret"), F.explode(edges).alias("at")).select("row", "is_secret", "at.side", "at.edge", bin_of(F.col("at.edge")).alias("bin"))
+    weak = parts.where(~strong).withColumn("bin", F.explode(F.sequence(bin_of(start) - 1, bin_of(end) + 1)))
+    other = parts.withColumn("bin", F.explode(F.sequence(bin_of(start), bin_of(end))))
     w, o = weak.alias("w"), other.alias("o")
-    gap = F.when(F.col("w.side") == "after", F.col("o.edge") - F.col("w.part.end")).otherwise(F.col("w.part.start") - F.col("o.edge"))
-    same = (F.col("w.row") == F.col("o.row")) & (F.col("w.side") == F.col("o.side")) & (F.col("w.bin") == F.col("o.bin"))
-    return w.join(o, same & (F.col("w.secret") != F.col("o.is_secret")) & gap.between(0, scope), "left_semi").select("row", "part").distinct()
+    near = (F.col("o.part.start") - F.col("w.part.end") <= scope) & (F.col("w.part.start") - F.col("o.part.end") <= scope)
+    same = (F.col("w.row") == F.col("o.row")) & (F.col("w.bin") == F.col("o.bin"))
+    return w.join(o, same & (F.col("w.secret") != F.col("o.secret")) & near, "left_semi").select("row", "part").distinct()
 
 
 def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:

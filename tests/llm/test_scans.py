@@ -51,6 +51,15 @@ def test_masked_texts_keep_all_else(spark, empty, repeated):
     assert mask_secrets(repeated).count() == repeated.count()
 
 
+def test_keys_inside_an_address(spark):
+    # Made-up credentials.
+    texts = [f"at postgres://svc:{LONE}@host/db now", f"see https://host/?k={LONE}", f"https://host/{'long/' * 200}?k={LONE}&{'more' * 200}", "https://host/?k=short"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: sorted(s.kind for s in r.spans) for r in find_secrets(docs).collect()}
+    assert found == {0: ["endpoint", "key"], 1: ["endpoint", "key"], 2: ["endpoint", "key"], 3: []}
+    assert {r.doc_id: r.text for r in mask_secrets(docs).collect()} == {0: "at [secret] now", 1: "see [secret]", 2: "[secret]", 3: texts[3]}
+
+
 def test_license_notices_with_changed_words(spark, empty, repeated):
     texts = [
         "Some text.\nLicensed under CC BY-NC 4.0.\nMore, released under the mit license!",
