@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffrate.llm.common import kept_columns, read_table, stored
@@ -20,6 +20,11 @@ from staffrate.llm.quotient_filter import build_filters, marked, repeated_bitmap
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
+def plain_text() -> Column:
+    """The column ``text`` with each run of white space as one space; null counts as empty."""
+    return F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " ")
+
+
 def exact_duplicates(docs: DataFrame, bitmap_bits: int = 24) -> DataFrame:
     """For each row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256.
 
@@ -33,8 +38,7 @@ def exact_duplicates(docs: DataFrame, bitmap_bits: int = 24) -> DataFrame:
     bitmap that tells which texts may have a copy.
     """
     spark = docs.sparkSession
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " ")
-    plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), plain_text().alias("text"))
     digests = stored(plain.select("doc_id", F.xxhash64("text").alias("fingerprint"), F.sha2("text", 256).alias("text_sha256")))
 
     bits = slice_bits_for(digests)
@@ -61,8 +65,20 @@ def exact_duplicates(docs: DataFrame, bitmap_bits: int = 24) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the later copies of equal texts; its columns stay as they are."""
-    return kept_columns(docs, exact_duplicates(docs), "kept")
+    """``docs`` without the later copies of equal texts; its columns stay as they are.
+
+    Of rows that repeat both doc_id and text one stays.  Rows without doc_id all stay.
+    """
+    found = exact_duplicates(docs)
+    stay = kept_columns(docs, found, "kept")
+    twice = found.where("kept and doc_id is not null").groupBy(F.col("doc_id").alias("__twice_id")).count().where("count > 1")
+    twice = stored(twice.select("__twice_id"))
+    if twice.isEmpty():
+        return stay
+    same = stay["doc_id"] == twice["__twice_id"]
+    digest = F.sha2(plain_text(), 256)
+    one = stay.join(twice, same, "left_semi").withColumn("__digest", digest).dropDuplicates(["doc_id", "__digest"]).drop("__digest")
+    return stay.join(twice, same, "left_anti").unionByName(one)
 
 
 def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,11 @@ def test_equal_texts_keep_the_least_id(docs):
 def test_exact_duplicates_of_odd_tables(empty, repeated):
     assert exact_duplicates(empty).count() == 0
     assert exact_duplicates(repeated).count() == repeated.count()
-    assert drop_exact_duplicates(repeated).where("doc_id is null").count() == 2
+    stay = drop_exact_duplicates(repeated)
+    assert stay.where("doc_id is null").count() == 2
+    assert stay.columns == repeated.columns
+    ids = [r.doc_id for r in stay.where("doc_id is not null").collect()]
+    assert sorted(ids) == sorted(set(ids)) and {1, 3, 4} <= set(ids)
 
 
 def reference_fingerprint(text: str) -> int:
