@@ -77,7 +77,12 @@ def merged_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.n
 
 
 def repeated_bitmap(filters: DataFrame, slice_bits: int, bitmap_bits: int) -> Broadcast:
-    """Bitmap of the leading bits of every fingerprint that the merged filters count more than once.
+    """Bitmap of the leading bits of every fingerprint that the merged filters count more than once."""
+    return count_bitmaps(filters, slice_bits, bitmap_bits, [1])[0]
+
+
+def count_bitmaps(filters: DataFrame, slice_bits: int, bitmap_bits: int, above: list[int]) -> list[Broadcast]:
+    """For each bound in ``above``, a bitmap of the leading bits of every fingerprint counted more often.
 
     Its size is 2**bitmap_bits bits whatever the input holds; each merged slice
     sets its own range of it.  A set bit may also stand for another fingerprint
@@ -88,17 +93,18 @@ def repeated_bitmap(filters: DataFrame, slice_bits: int, bitmap_bits: int) -> Br
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, fingerprints, counts in merged_slices(batches):
-            own = (fingerprints[counts > 1] >> np.uint64(64 - bitmap_bits)).astype(np.int64) - k * width
-            if len(own):
-                bits = np.zeros(width, np.uint8)
-                bits[own] = 1
-                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary())], ["slice", "bits"])
-
-    bitmap = np.zeros((1 << bitmap_bits) // 8, np.uint8)
-    for row in filters.repartition("slice").mapInArrow(mark, "slice int, bits binary").toLocalIterator():
+            for level, bound in enumerate(above):
+                own = (fingerprints[counts > bound] >> np.uint64(64 - bitmap_bits)).astype(np.int64) - k * width
+                if len(own):
+                    bits = np.zeros(width, np.uint8)
+                    bits[own] = 1
+                    yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([level], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary())], ["slice", "level", "bits"])
+
+    bitmaps = [np.zeros((1 << bitmap_bits) // 8, np.uint8) for _ in above]
+    for row in filters.repartition("slice").mapInArrow(mark, "slice int, level int, bits binary").toLocalIterator():
         start = row.slice * (width // 8)
-        bitmap[start : start + width // 8] = np.frombuffer(row.bits, np.uint8)
-    return filters.sparkSession.sparkContext.broadcast(bitmap)
+        bitmaps[row.level][start : start + width // 8] = np.frombuffer(row.bits, np.uint8)
+    return [filters.sparkSession.sparkContext.broadcast(bitmap) for bitmap in bitmaps]
 
 
 def marked(bitmap: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:

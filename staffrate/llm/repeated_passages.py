@@ -6,6 +6,10 @@ have the same anchor.  So only suffixes that start at anchors are sorted: those
 whose first bytes repeat anywhere are dealt to buckets by splitters sampled
 from their leading bytes, each bucket sorts its suffixes by multikey quicksort,
 and neighbours in that order tell how many bytes they share.
+
+Strings around very common grams are compared by their digests instead: each
+task passes on only the earliest place of a string that it meets, so that no
+task holds all places of a common passage.
 """
 
 from __future__ import annotations
@@ -20,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffrate.llm.common import id_and_text, read_table, slices, texts_as_bytes
-from staffrate.llm.quotient_filter import build_filters, marked, repeated_bitmap, slice_bits_for
+from staffrate.llm.quotient_filter import build_filters, count_bitmaps, marked, slice_bits_for
 
 GRAM = 48  # of the bytes from an anchor on, this many are hashed; 32 + 16
 BLOCK = 1 << 17
 PART = 50_000  # suffixes that are compared at a time
+DIGEST = 16  # bytes
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 BYTE_VALUES = (np.arange(1, 257, dtype=np.uint64) * MULTIPLIERS[0]) ^ (np.arange(1, 257, dtype=np.uint64) * MULTIPLIERS[1] >> np.uint64(29))
 
@@ -165,14 +170,49 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row, first, np.nonzero(edge == -1)[1] - 1
 
 
-def repeated_passages(docs: DataFrame, length: int = 100, bitmap_bits: int = 27) -> DataFrame:
+def later_places(digests: np.ndarray, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Which places (document, position) have a smaller one with the same digest (rows of two words)."""
+    order = np.lexsort((at, ids, digests[:, 1], digests[:, 0]))
+    new = np.r_[True, (digests[order[1:]] != digests[order[:-1]]).any(axis=1)][: len(order)]
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    later = np.zeros(len(order), bool)
+    later[order] = (ids[order] != ids[first]) | (at[order] != at[first])
+    return later
+
+
+def common_strings(whole: bytes, starts: np.ndarray, ids: np.ndarray, at: np.ndarray, length: int, buckets: int) -> Iterator[list]:
+    """Columns for the strings at ``starts``, which lie at ``at`` in the documents ``ids``.
+
+    The earliest place of each string travels with its digest; runs of all
+    others are known to be repeated and travel without.
+    """
+    for k in range(0, len(starts), BLOCK):
+        block = slice(k, k + BLOCK)
+        found = [hashlib.blake2b(whole[a : a + length], digest_size=DIGEST).digest() for a in starts[block].tolist()]
+        digests = np.frombuffer(b"".join(found), "<u8").reshape(-1, 2)
+        later = later_places(digests, ids[block], at[block])
+        first = np.flatnonzero(~later)
+        none = np.zeros(len(first), np.int32)
+        bucket = (digests[first, 0] % np.uint64(buckets)).astype(np.int32)
+        yield [bucket, ids[block][first], at[block][first], none, none, pa.array([found[i] for i in first.tolist()], pa.binary())]
+        rest = np.flatnonzero(later)
+        if len(rest):
+            begin = np.flatnonzero(np.r_[True, np.diff(starts[block][rest]) != 1])
+            more = np.diff(np.r_[begin, len(rest)]) - 1
+            begin = rest[begin]
+            bucket = (at[block][begin] % buckets).astype(np.int32)
+            yield [bucket, ids[block][begin], at[block][begin], np.zeros(len(begin), np.int32), more.astype(np.int32), pa.nulls(len(begin), pa.binary())]
+
+
+def repeated_passages(docs: DataFrame, length: int = 100, bitmap_bits: int = 27, most_alike: int = 5_000) -> DataFrame:
     """(doc_id, start, end) of byte ranges covered by strings that also start earlier.
 
     Earlier means in a document of smaller doc_id, or before in the same one.
     Texts are taken as UTF-8 bytes; null and short ones have no such ranges,
     nor have rows without doc_id.  Rows that share a doc_id are one document
     to this order: equal positions do not count as earlier.  Ranges of a document may overlap.
-    ``bitmap_bits`` sets the size of the broadcast bitmap of repeated grams.
+    ``bitmap_bits`` sets the size of the broadcast bitmaps of repeated grams, and
+    ``most_alike`` how often a gram may occur for its suffixes to be sorted.
     """
     if length < GRAM + 1:
         raise ValueError(f"passages must be longer than {GRAM} bytes")
@@ -183,7 +223,7 @@ def repeated_passages(docs: DataFrame, length: int = 100, bitmap_bits: int = 27)
         parts = [anchors(*joined_texts(b), length)[3] for b in slices([batch])]
         return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 
-    bitmap = repeated_bitmap(build_filters(plain, hashes, bits), bits, bitmap_bits)
+    bitmap, common = count_bitmaps(build_filters(plain, hashes, bits), bits, bitmap_bits, [1, most_alike])
     schema = "bucket int, doc_id long, anchor long, left int, more int, region binary"
     names = [c.split()[0] for c in schema.split(", ")]
 
@@ -193,10 +233,21 @@ def repeated_passages(docs: DataFrame, length: int = 100, bitmap_bits: int = 27)
             data, ends = joined_texts(batch)
             at, first, last, grams = anchors(data, ends, length)
             keep = marked(bitmap.value, grams)
-            at, first, last = at[keep], first[keep], last[keep]
+            at, first, last, grams = at[keep], first[keep], last[keep], grams[keep]
+            often = marked(common.value, grams)
+            begins = np.r_[0, ends[:-1]]
+            if splitters is not None and often.any():
+                n = (last - first + 1)[often]
+                starts = np.repeat(first[often] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                doc = np.searchsorted(ends, starts, side="right")
+                for columns in common_strings(data.tobytes(), starts, np.asarray(batch.column(0))[doc], starts - begins[doc], length, len(splitters) + 1):
+                    yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+            at, first, last, grams = at[~often], first[~often], last[~often], grams[~often]
             doc = np.searchsorted(ends, at, side="right")
-            begin, ids = np.r_[0, ends[:-1]][doc], np.asarray(batch.column(0))[doc]
-            lead = data[at[:, None] + np.arange(8)].copy().view(">u8").ravel().astype(np.uint64) if len(at) else np.zeros(0, np.uint64)
+            begin, ids = begins[doc], np.asarray(batch.column(0))[doc]
+            # Four leading bytes, then the gram's hash: suffixes that merely begin alike can be dealt apart.
+            lead = data[at[:, None] + np.arange(4)].copy().view(">u4").ravel().astype(np.uint64) if len(at) else np.zeros(0, np.uint64)
+            lead = (lead << np.uint64(32)) | (grams >> np.uint64(32))
             if splitters is None:
                 yield pa.RecordBatch.from_arrays([pa.array((lead >> np.uint64(11)).astype(np.float64))], ["lead"])
                 continue
@@ -230,16 +281,23 @@ def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
     names = ["doc_id", "start", "end"]
     ids, anchor, left, more = (whole[c].to_numpy() for c in ("doc_id", "anchor", "left", "more"))
     yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(anchor - left), pa.array(anchor - left + more + length)], names)
-    rest = table.filter(pc.is_valid(table["region"])).combine_chunks()
-    del table, held
+    size = pc.binary_length(table["region"])
+    digests = table.filter(pc.equal(size, DIGEST)).combine_chunks()
+    if digests.num_rows:
+        ids, start = digests["doc_id"].to_numpy(), digests["anchor"].to_numpy()
+        later = later_places(np.frombuffer(b"".join(digests["region"].to_pylist()), "<u8").reshape(-1, 2), ids, start)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[later]), pa.array(start[later]), pa.array(start[later] + length)], names)
+    rest = table.filter(pc.greater(size, DIGEST)).combine_chunks()
+    del table, held, digests
     if not rest.num_rows:
         return
-    # Parts of the bucket, between different leading bytes, so that memory depends on the part alone.
+    # Parts of the bucket, between different grams, so that memory depends on the part alone.
     regions, left = rest["region"].chunk(0), rest["left"].to_numpy()
     begins = np.frombuffer(regions.buffers()[1], np.int32)[regions.offset :][: len(regions)].astype(np.int64) + left
-    lead = np.frombuffer(regions.buffers()[2], np.uint8)[begins[:, None] + np.arange(8)].copy().view(">u8").ravel().astype(np.uint64)
-    order = np.argsort(lead, kind="stable")
-    borders = np.r_[np.flatnonzero(np.diff(lead[order])) + 1, len(order)]
+    held_bytes, factors = np.frombuffer(regions.buffers()[2], np.uint8), MULTIPLIERS[0] ** np.arange(1, GRAM // 8 + 1, dtype=np.uint64)
+    gram = np.concatenate([(held_bytes[begins[k : k + PART, None] + np.arange(GRAM)].view("<u8") * factors).sum(axis=1) for k in range(0, len(begins), PART)])
+    order = np.argsort(gram, kind="stable")
+    borders = np.r_[np.flatnonzero(np.diff(gram[order])) + 1, len(order)]
     begin = 0
     while begin < len(order):
         end = int(borders[np.searchsorted(borders, min(begin + PART, len(order)))])
@@ -257,17 +315,17 @@ def _compare_part(part: pa.Table, length: int, names: list[str]) -> Iterator[pa.
     yield pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(anchor[row] - high), pa.array(anchor[row] - low + length)], names)
 
 
-def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 100, most_alike: int = 5_000) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for each row of ``docs``.
 
     ``kept`` holds the text's bytes outside of all repeated passages, n_spans
     counts the maximal runs of removed bytes.
     """
-    return _cut(docs, length, "kept binary", lambda kept: kept)
+    return _cut(docs, length, "kept binary", lambda kept: kept, most_alike)
 
 
-def _cut(docs: DataFrame, length: int, last: str, result) -> DataFrame:
-    found = repeated_passages(docs, length)
+def _cut(docs: DataFrame, length: int, last: str, result, most_alike: int = 5_000) -> DataFrame:
+    found = repeated_passages(docs, length, most_alike=most_alike)
     spans = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")).select(F.col("doc_id").alias("of"), "spans.start", "spans.end")
     joined = id_and_text(docs).join(spans, F.col("doc_id") == F.col("of"), "left").select("doc_id", "text", "start", "end")
     schema = f"doc_id long, n_bytes long, n_removed long, n_spans long, {last}"

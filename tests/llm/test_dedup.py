@@ -11,7 +11,7 @@ import xxhash
 
 from staffrate.llm.components import connected_components
 from staffrate.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from staffrate.llm.repeated_passages import multikey_quicksort, repeated_passages, without_repeats
+from staffrate.llm.repeated_passages import common_strings, multikey_quicksort, repeated_passages, without_repeats
 from staffrate.llm.simhash import ball_links, drop_near_duplicates, near_duplicates
 from tests.llm.conftest import TEXTS
 
@@ -113,6 +113,27 @@ def test_repeated_passages_by_brute_force(spark, empty, repeated):
     assert without_repeats(repeated).count() == repeated.count()
 
 
+def test_common_passages_among_different_texts(spark):
+    rng = random.Random(8)
+    word = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    common = [word(60), word(130)]
+    texts = {i: word(rng.randint(0, 150)) + common[i % 2] + word(rng.randint(0, 150)) + common[1] * (i % 5 == 0) for i in range(200)}
+    texts |= {200 + i: texts[i] for i in range(10)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(6)
+    expected = removed({i: t.encode() for i, t in texts.items()}, 100)
+    for most in (1, 20, 5_000):
+        assert {r.doc_id: bytes(r.kept) for r in without_repeats(table, most_alike=most).collect()} == expected
+
+
+def test_a_task_passes_on_one_place_of_a_common_string():
+    passage = bytes(range(100))
+    at = np.zeros(500, np.int64)
+    found = list(common_strings(passage * 500, np.arange(500) * 100, np.arange(500), at, 100, 16))
+    travel = [i for columns in found for i, region in zip(columns[1].tolist(), columns[5].to_pylist()) if region is not None]
+    assert travel == [0]
+    assert sum(len(columns[1]) for columns in found) == 500
+
+
 def test_multikey_quicksort_orders_like_lexsort():
     words = np.random.default_rng(1).integers(0, 4, (3000, 5)).astype(np.uint64)
     assert (words[multikey_quicksort(words, 16)] == words[np.lexsort(words.T[::-1])]).all()
