@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 
-from staffrate.llm.license_notices import WORDINGS, license_notices, patience_alignment
+from staffrate.llm.license_notices import WORDINGS, NoticeFinder, license_notices, patience_alignment
 from staffrate.llm.product_search import best_of_bucket, largest_products
 from staffrate.llm.secret_scan import find_secrets, mask_secrets
 
@@ -74,6 +74,27 @@ def test_license_notices_with_changed_words(spark, empty, repeated):
     assert license_notices(repeated).count() == repeated.count()
 
 
+def test_related_licenses_are_told_apart():
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    whole = dict(WORDINGS[-12:])
+    texts = {
+        gnu.format("General Public License", 2): ["GPL-2.0"],
+        gnu.format("General Public License", 3): ["GPL-3.0"],
+        gnu.format("Lesser General Public License", "2.1"): ["LGPL-2.1"],
+        gnu.format("Affero General Public License", 3): ["AGPL-3.0"],
+        "Licensed under CC BY-ND 4.0": ["CC-BY-ND-4.0"],
+        "Licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "Licensed under CC BY 2.5": [],
+        "Some words before. " * 40 + whole["BSD-2-Clause"]: ["BSD-2-Clause"],
+        whole["BSD-3-Clause"] + " and words after" * 40: ["BSD-3-Clause"],
+        "A title\n" * 300 + whole["GPL-2.0"].replace("Program", "Software"): ["GPL-2.0"],
+        whole["MPL-2.0"]: ["MPL-2.0"],
+        whole["Unlicense"]: ["Unlicense"],
+    }
+    finder = NoticeFinder(WORDINGS, 0.85)
+    assert {t[:200]: [n["license"] for n in finder.find(t.encode())] for t in texts} == {t[:200]: names for t, names in texts.items()}
+
+
 def test_patience_alignment_goes_into_the_gaps():
     a, b = list("abcXdefYghi"), list("abQcXefdYgi")
     pairs = patience_alignment(a, b)
