@@ -1,10 +1,11 @@
 """Scoring of texts with a class-based n-gram language model.
 
-Exchange clustering assigns frequent words to classes so that the class of a
-word predicts the class of the next one well.  A text's probability is the
-product of class transitions and of each word's share of its class.  Word
-counts cover the whole training corpus: frequent words travel to the tasks, all
-others are joined.
+Exchange clustering assigns words to classes so that the class of a word
+predicts the class of the next one well: the most frequent words one at a time,
+then all others that are not rare in sweeps over the corpus.  A text's
+probability is the product of class transitions and of each word's share of its
+class.  Word counts cover the whole training corpus: those of clustered words
+travel to the tasks, all others are joined.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,11 +148,107 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.nda
     return of
 
 
+class Places(dict):
+    """Place of each word in a sorted table of hashes, or the table's length; frequent words are remembered."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = hashes
+
+    def __missing__(self, word: bytes) -> int:
+        key = np.uint64(xxhash.xxh64_intdigest(word, 42)).view(np.int64)
+        place = int(self.hashes.searchsorted(key))
+        if place == len(self.hashes) or self.hashes[place] != key:
+            place = len(self.hashes)
+        if len(self) < 200_000:
+            self[word] = place
+        return place
+
+
+def coded_texts(docs: DataFrame, hashes: np.ndarray) -> DataFrame:
+    """The texts as places of their words (``ids``, 32 bits each), with a border before and after each text."""
+    shared = docs.sparkSession.sparkContext.broadcast(hashes)
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, border = Places(shared.value).__getitem__, len(shared.value) + 1
+        for batch in slices(batches):
+            ids = [border]
+            for text in texts_as_bytes(batch):
+                ids += map(place, words_of(text))
+                ids.append(border)
+            yield pa.RecordBatch.from_arrays([pa.array([np.array(ids, "<i4").tobytes()], pa.binary())], ["ids"])
+
+    return stored(docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(coded, "ids binary"))
+
+
+def class_pairs(coded: DataFrame, of: np.ndarray, size: int) -> np.ndarray:
+    """How often each class follows another; ``of`` holds the class of each place."""
+    shared = coded.sparkSession.sparkContext.broadcast(of)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * size, np.int64)
+        for batch in batches:
+            for ids in batch.column(0):
+                cls = shared.value[np.frombuffer(ids.as_buffer(), "<i4")].astype(np.int64)
+                total += np.bincount(cls[:-1] * size + cls[1:], minlength=size * size)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["n"])
+
+    found = np.zeros(size * size, np.int64)
+    for row in coded.mapInArrow(counted, "n binary").toLocalIterator():
+        found += np.frombuffer(row.n, np.int64)
+    return found.reshape(size, size)
+
+
+def sweep(coded: DataFrame, of: np.ndarray, fixed: np.ndarray, between: np.ndarray, width: int = 20_000) -> np.ndarray:
+    """``of`` with each word that is not ``fixed`` in the class that its neighbours' classes make most likely.
+
+    Tasks count the classes next to each word and choose; ``width`` words are
+    judged at a time.  The last two classes are not chosen from.
+    """
+    size = len(between)
+    smooth = between + 0.5
+    log_next = np.log(smooth / smooth.sum(axis=1, keepdims=True))
+    # Of a class's words, each has its share: the larger the class, the smaller that is.
+    log_size = np.log(smooth.sum(axis=0))
+    shared = coded.sparkSession.sparkContext.broadcast((of, fixed))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, still = shared.value
+        for batch in batches:
+            for held in batch.column(0):
+                ids = np.frombuffer(held.as_buffer(), "<i4").astype(np.int64)
+                cls, free = classes[ids], ~still[ids]
+                keys = np.r_[(ids[1:] * 2 * size + cls[:-1])[free[1:]], (ids[:-1] * 2 * size + size + cls[1:])[free[:-1]]]
+                keys, n = np.unique(keys, return_counts=True)
+                part = keys // (2 * size * width)
+                begin = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: len(part)])
+                cuts = list(zip(begin.tolist(), [*begin[1:].tolist(), len(keys)], strict=True)) if len(begin) else []
+                columns = [pa.array(part[begin], pa.int64()), pa.array([(keys[a:b] - part[a] * 2 * size * width).astype("<i4").tobytes() for a, b in cuts], pa.binary()), pa.array([n[a:b].astype("<i4").tobytes() for a, b in cuts], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "keys", "n"])
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, keys, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                table = tables.setdefault(part, np.zeros(width * 2 * size, np.int64))
+                table[np.frombuffer(keys, "<i4")] += np.frombuffer(n, "<i4")
+        for part, table in tables.items():
+            ahead, after = np.split(table.reshape(width, 2 * size), 2, axis=1)
+            gain = ahead @ log_next + after @ log_next.T - ahead.sum(axis=1, keepdims=True) * log_size
+            best = gain[:, : size - 2].argmax(axis=1).astype("<i2")
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([best.tobytes()], pa.binary())], ["part", "best"])
+
+    new = of.copy()
+    for row in coded.mapInArrow(counted, "part long, keys binary, n binary").repartition("part").mapInArrow(chosen, "part long, best binary").toLocalIterator():
+        at = slice(row.part * width, min((row.part + 1) * width, len(of)))
+        new[at] = np.where(fixed[at], of[at], np.frombuffer(row.best, "<i2")[: at.stop - at.start])
+    return new
+
+
 @dataclass
 class ClassModel:
-    """Tables for scoring; ids are places in ``words``, the last two stand for other words and the border."""
+    """Tables for scoring, by place in ``hashes``; the last two stand for other words and the border."""
 
-    words: dict[bytes, int]
+    hashes: np.ndarray
     classes: np.ndarray
     log_counts: np.ndarray
     transitions: np.ndarray
@@ -159,37 +257,51 @@ class ClassModel:
     distinct: int
 
 
-def train(docs: DataFrame, counts: DataFrame, most_words: int = 300_000, clustered: int = 1000, classes: int = 48) -> ClassModel:
+def train(docs: DataFrame, counts: DataFrame, most_words: int | None = None, clustered: int = 1000, classes: int = 48, least_count: int = 5, sweeps: int = 3) -> ClassModel:
     """The model of the texts of ``docs`` whose word counts are ``counts``.
 
-    ``most_words`` bounds the table that every task holds and ``clustered`` the
-    words that exchange clustering places; all other words share one class, in
-    which each has its own frequency.
+    The ``clustered`` most frequent words are placed first, one at a time; then
+    every word that occurs ``least_count`` times finds its class in ``sweeps``
+    over the corpus.  Rarer words share one class, in which each has its own
+    frequency.  Tasks hold some 26 bytes for each word that has a class;
+    ``most_words`` can bound their number.
     """
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     texts = docs.count()
-    head = frequent_words(counts, most_words)
-    top = [w for w, _ in head[:clustered]]
-    pairs = neighbour_counts(docs, top)
+    top = [w for w, _ in frequent_words(counts, clustered)]
+    seeds = exchange_classes(neighbour_counts(docs, top), classes)[: len(top)]
+    if most_words is None:
+        known = counts.where(F.col("n") >= least_count).select(F.xxhash64("word").alias("hash"), "n").toPandas()
+        hashes, n = known["hash"].to_numpy(np.int64), known["n"].to_numpy(np.int64)
+    else:
+        head = frequent_words(counts, most_words)
+        hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w, _ in head], np.uint64).view(np.int64)
+        n = np.array([k for _, k in head], np.int64)
+    order = np.argsort(hashes)
+    hashes, n = hashes[order], n[order]
+
     # Borders between texts that a task read one after the other count as one border each.
-    of = exchange_classes(pairs, classes)
-    onehot = np.eye(classes + 2)[of]
-    between = onehot.T @ pairs @ onehot
+    of = np.full(len(hashes) + 2, classes, np.int16)
+    of[-1] = classes + 1
+    fixed = np.zeros(len(of), bool)
+    fixed[-2:] = True
+    places = np.array([Places(hashes)[w] for w in top], np.int64)
+    there = places < len(hashes)
+    of[places[there]], fixed[places[there]] = seeds[there], True
+    coded = coded_texts(docs, hashes)
+    between = class_pairs(coded, of, classes + 2)
+    for _ in range(sweeps if not fixed.all() else 0):
+        of = sweep(coded, of, fixed, between)
+        between = class_pairs(coded, of, classes + 2)
     share = (between.sum(axis=0) + 1) / (between.sum() + classes + 2)
     weight = 10.0
     transitions = np.log10((between + weight * share) / (between.sum(axis=1, keepdims=True) + weight))
 
-    log_counts = np.log10(np.array([n for _, n in head] + [0, texts], float) + 1)
-    word_classes = np.full(len(head) + 2, classes)
-    word_classes[: len(top)] = of[: len(top)]
-    word_classes[-1] = classes + 1
-    n_top = np.array([n for _, n in head[:clustered]], float)
-    in_class = np.bincount(of[: len(top)], n_top, classes) if len(top) else np.zeros(classes)
-    others, kinds = totals.n - n_top.sum(), totals.v - len(top)
-    emissions = log_counts - np.log10(others + kinds + 1)  # an unseen word has the share of a count of one
-    emissions[: len(top)] = np.log10(n_top / in_class[of[: len(top)]]) if len(top) else 0
-    emissions[-1] = 0
-    return ClassModel({w: i for i, (w, _) in enumerate(head)}, word_classes, log_counts, transitions, emissions, int(totals.n + texts), int(totals.v + (texts > 0)))
+    log_counts = np.log10(np.r_[n, 0, texts] + 1.0)
+    in_class = np.bincount(of[:-2], n, classes)
+    others, kinds = totals.n - n.sum(), totals.v - len(n)
+    emissions = np.r_[np.log10(n / in_class[of[:-2]]), -np.log10(others + kinds + 1), 0]  # an unseen word has the share of a count of one
+    return ClassModel(hashes, of, log_counts, transitions, emissions, int(totals.n + texts), int(totals.v + (texts > 0)))
 
 
 def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
@@ -207,13 +319,13 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFr
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        get, other, border = m.words.get, len(m.words), len(m.words) + 1
+        place, other, border = Places(m.hashes).__getitem__, len(m.hashes), len(m.hashes) + 1
         row = TaskContext.get().partitionId() << 36
         for batch in slices(batches):
             columns: list[list] = [[] for _ in names]
             for doc_id, text in zip(batch.column(0).to_pylist(), texts_as_bytes(batch), strict=True):
                 words = words_of(text)
-                ids = np.fromiter(map(get, words, repeat(other)), np.int64, len(words))
+                ids = np.fromiter(map(place, words), np.int64, len(words))
                 ids = np.append(ids, border)
                 cls = m.classes[ids]
                 rare = np.flatnonzero(ids == other).tolist()

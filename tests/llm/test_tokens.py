@@ -125,6 +125,17 @@ def test_scores_by_counting_all_words(docs, empty, repeated):
     assert len(untrained) == repeated.count() and all(r.n_known == 0 and r.base_score == 0 for r in untrained)
 
 
+def test_words_beyond_the_first_find_their_classes(spark):
+    rng = random.Random(9)
+    nouns, verbs = [f"n{i}" for i in range(40)], [f"v{i}" for i in range(40)]
+    texts = [(i, " ".join(rng.choice(group) for _ in range(30) for group in (["n0", *nouns], ["v0", *verbs]))) for i in range(200)]
+    table = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    model = class_language_model.train(table, class_language_model.word_counts(table), clustered=4, classes=2)
+    place = class_language_model.Places(model.hashes)
+    of_nouns, of_verbs = ({int(model.classes[place[w.encode()]]) for w in group} for group in (nouns, verbs))
+    assert len(of_nouns) == len(of_verbs) == 1 and of_nouns != of_verbs
+
+
 def test_exchange_separates_words_that_alternate():
     pairs = np.zeros((6, 6), int)
     pairs[[0, 0, 2, 2], [1, 3, 1, 3]] = pairs[[1, 1, 3, 3], [0, 2, 0, 2]] = 10
