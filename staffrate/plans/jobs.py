@@ -100,6 +100,9 @@ enrolment_reconciliation = table_job("enrolment_reconciliation", "Reported state
 staffing_need = table_job("staffing_need", "Staff each unit would need to match the state's overall rate, beside the staff it has.")
 peer_staffing = table_job("peer_staffing", "Staffing rates of regular units beside those of the ten units closest in enrolment.")
 poverty_staffing_link = table_job("poverty_staffing_link", "How staffing rates move with the share of economically disadvantaged students, per job group.")
+unit_group_fact = table_job("unit_group_fact", "Unit, region and state figures with one row per unit, year, group, code list and denominator.")
+figure_break_check = table_job("figure_break_check", "Latest staffing rates beside each unit's own earlier ones, to find faulty or incomplete reports.")
+region_rate_drivers = table_job("region_rate_drivers", "Change of region rates split into units staffing differently and students moving between units.")
 dashboard_key_check = table_job("dashboard_key_check", "Fact keys that match no dimension row or several.")
 poverty_share = table_job("poverty_share", "Share of economically disadvantaged students per unit.")
 title_one_schools = table_job("title_one_schools", "Schools by Title I status per unit with share and number.")

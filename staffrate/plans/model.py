@@ -17,7 +17,7 @@ from ..operators.checks import compare_headers
 from ..session import cut_lineage
 from ..sources import enrolment as enrol_src
 from ..sources.tables import SCHEMAS, Tables
-from . import comparisons, dashboard, enrolment, grid, groups, levels, lookups, summaries, units
+from . import comparisons, dashboard, enrolment, grid, groups, levels, lookups, summaries, unit_fact, units
 from .settings import Settings
 
 
@@ -268,6 +268,20 @@ class StaffingModel:
     def staffing_change(self) -> DataFrame:
         return groups.staffing_change(self.unit_group_rates, self.s.change_years)
 
+    # ---- unit fact and what is read off it -------------------------------------------------
+    @cached_property
+    def unit_group_fact(self) -> DataFrame:
+        return unit_fact.unit_group_fact(self.unit_group_totals, self.unit_region_map)
+
+    @cached_property
+    def figure_break_check(self) -> DataFrame:
+        return unit_fact.figure_break_check(self.unit_group_fact, self.s.latest_year)
+
+    @cached_property
+    def region_rate_drivers(self) -> DataFrame:
+        fact = cut_lineage(self.unit_group_fact)
+        return unit_fact.region_rate_drivers(fact, self.s.change_years[0], self.s.latest_year)
+
     # ---- comparisons of units ------------------------------------------------------------
     @cached_property
     def staffing_need(self) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Every source is read with an explicit ``StructType`` (no inference), and
 Parquet scans prune columns and push filters down from the first stage.  The
-staff exports' own column names are compared with the declared ones first,
-because a renamed column would otherwise be read as missing values.
+column names of every staff file are compared with the declared ones first,
+because a renamed or lacking column would otherwise be read as missing values.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 )
 
 from ..operators.checks import require_same_headers
+from .exports import file_layouts
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
@@ -91,11 +92,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """Column names that the table's files really have, over all of its part files."""
-    return spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name)).columns
-
-
 @dataclass
 class Tables:
     """Lazily read input tables of one data folder; ``given`` tables take the place of the folder's."""
@@ -116,5 +112,9 @@ class Tables:
         return self._cache[name]
 
     def columns_of(self, name: str) -> list[str]:
-        """Column names that the table really has, whatever the declared schema says."""
-        return self.given[name].columns if name in self.given else stored_columns(self.spark, self.data_dir, name)
+        """Column names that the table's files really have: those of the first file that is not as declared, if any."""
+        if name in self.given:
+            return self.given[name].columns
+        declared = SCHEMAS[name].names
+        found = [list(f.columns) for f in file_layouts(self.spark, table_path(self.data_dir, name))]
+        return next((columns for columns in found if columns != declared), declared)

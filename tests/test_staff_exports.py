@@ -15,14 +15,20 @@ from staffrate.functions.numeric import exact_sum
 from staffrate.operators.checks import CheckFailed
 from staffrate.operators.stats import zscore
 from staffrate.plans import jobs
+from staffrate.sources.exports import read_taken_in, take_in_exports
+from staffrate.sources.tables import SCHEMAS
 
-from .conftest import data_dir
+from .conftest import TABLES, assert_same_rows, data_dir
 
 
 @pytest.fixture
 def folder(scratch):
-    """A copy of the smallest sample that a test may change."""
-    return shutil.copytree(data_dir("sf0.001"), os.path.join(scratch, "tables"), copy_function=shutil.copyfile)
+    """A copy of the smallest sample that a test may change, also where the sample itself is read-only."""
+    copy = os.path.join(scratch, "tables")
+    os.makedirs(copy)
+    for table in TABLES:
+        shutil.copyfile(os.path.join(data_dir("sf0.001"), f"{table}.parquet"), os.path.join(copy, f"{table}.parquet"))
+    return copy
 
 
 def staff(folder: str) -> pa.Table:
@@ -52,14 +58,42 @@ def test_a_third_export_is_loaded(spark, folder):
     assert totals.agg({"rows": "sum"}).first()[0] == after.count()
 
 
-def test_a_renamed_column_stops_the_load(spark, folder):
+def changed(table: pa.Table, how: str) -> pa.Table:
+    names = table.column_names
+    if how == "renamed":
+        return table.rename_columns(["heads" if c == "head_ct" else c for c in names])
+    if how == "lacking":
+        return table.drop_columns(["head_ct"])
+    if how == "moved":
+        return table.select(names[::-1])
+    return table.append_column("remarks", pa.nulls(len(table), pa.string()))
+
+
+@pytest.mark.parametrize("how,differing", [("renamed", 1), ("lacking", 4), ("moved", 8), ("added", 0)])
+def test_a_file_with_other_columns_stops_the_load(spark, folder, how, differing):
     table = staff(folder)
-    write_parts(folder, table.rename_columns(["heads" if c == "head_ct" else c for c in table.column_names]))
-    assert jobs.staff_header_check(spark, folder).filter("not same").count() == 1
+    write_parts(folder, table.slice(0, 100), changed(table.slice(100, 50), how), table.slice(150))
+    assert jobs.staff_header_check(spark, folder).filter("not same").count() == differing
     with pytest.raises(CheckFailed):
         jobs.staff_intake(spark, folder)
 
 
+def test_exports_with_other_columns_are_set_aside(spark, folder):
+    table, arrived = staff(folder), os.path.join(folder, "arrived")
+    os.makedirs(os.path.join(arrived, "of two files"))
+    pq.write_table(table.slice(0, 70), f"{arrived}/plain 1%.parquet")
+    pq.write_table(changed(table.slice(0, 30), "lacking"), f"{arrived}/lacking")
+    pq.write_table(table.slice(0, 10), f"{arrived}/of two files/a.parquet")
+    pq.write_table(changed(table.slice(10, 10), "added"), f"{arrived}/of two files/b.parquet")
+    schema, loaded = SCHEMAS["staff_positions"], f"{folder}/loaded"
+    for _ in range(2):  # the second intake replaces the first one
+        report = take_in_exports(spark, arrived, schema, loaded, f"{folder}/aside")
+        expected = [("plain 1%.parquet", 70, True, 70, None, "", ""), ("lacking", 30, False, 0, 6, "head_ct", ""), ("of two files", 20, False, 0, 10, "", "remarks")]
+        assert_same_rows(report.collect(), expected)
+    assert read_taken_in(spark, loaded, schema).count() == 70
+    assert "head_ct" not in spark.read.parquet(f"{folder}/aside/lacking").columns
+
+
 def test_a_year_of_foreign_units_replaces_the_stored_year(spark, folder):
     table = staff(folder)
     first = table.filter(pc.equal(table["source_file"], "staff_export_fy2017_fy2021.xlsx"))
