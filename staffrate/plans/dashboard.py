@@ -92,12 +92,16 @@ def clustered_fact_units(
     level: DataFrame,
     s: Settings,
 ) -> DataFrame:
-    """Unit rows of the clustered fact: unit, region and state measures side by side."""
+    """Unit rows of the clustered fact: unit, region and state measures side by side.
+
+    ``level`` has one row per year, region, group, code list and denominator,
+    so that each unit row stays one and all its figures share a denominator.
+    """
     ranked = ranked_rates(rates, population, s.zero_staff_first_percentile)
     with_stats = ranked.join(F.broadcast(group_statistics(rates)), RATE_GROUP, "left")
     coloured = add_diverging_colours(with_stats, "staff_fte_z_score")
     located = coloured.join(region_map, "st_leaid", "left")
-    levels = null_safe_join(located, level, ["fiscal_year", "resa_name", "cluster_group"], "left")
+    levels = null_safe_join(located, level, ["fiscal_year", "resa_name", "cluster_group", "cluster_codes", "denom_variable"])
     lea_ratio = students_per_staff(F.col("staff_fte_per_1000"))
     labelled = (
         levels.withColumn("lea_fte_student_staff_ratio", lea_ratio)
@@ -120,6 +124,8 @@ CLUSTERED_FACT_COLUMNS = [
     "st_leaid",
     "fiscal_year",
     "cluster_group",
+    "cluster_codes",
+    "denom_variable",
     "fte_positions",
     "head_ct",
     "student_fte_count",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.colors import add_diverging_colours
 from ..functions.labels import RATIO_COLUMNS, add_ratio_columns, percentile_label, thousands_ratio_text
-from ..functions.numeric import INF, ieee_div, sum_or_zero
+from ..functions.numeric import ieee_div, is_finite, sum_or_zero
 from ..functions.text import paste
 from ..operators.joins import lookup_join, members_of
 from ..operators.reshape import spread_periods
@@ -86,30 +86,28 @@ def cluster_dimension(rollup: DataFrame, short_names: DataFrame) -> DataFrame:
     )
 
 
-def unit_group_rates(rollup: DataFrame) -> DataFrame:
-    """Finite staff-per-1,000 rates per unit-year-group row with their z-score.
+def keyed_group_rates(totals: DataFrame) -> DataFrame:
+    """Finite staff-per-1,000 rates per unit, year and group with their z-score.
 
-    Takes the group totals with or without names: the names do not enter the
-    projection, and the exact-duplicate removal makes both give the same rows.
+    Takes the group totals with or without names.  Groups of one name with the
+    same figures are one row, which keeps the first of their code lists and
+    denominators, by which region and state figures are found.
     """
-    rate = F.col("staff_fte_per_1000")
+    figures = ["st_leaid", "fiscal_year", "cluster_group", "fte_positions", "head_ct", "student_fte_count", "staff_fte_per_1000"]
     rows = (
-        rollup.select(
-            "st_leaid",
-            "fiscal_year",
-            "cluster_group",
-            "fte_positions",
-            "head_ct",
-            "student_fte_count",
-            "staff_fte_per_1000",
-        )
-        .distinct()
+        totals.where(is_finite("staff_fte_per_1000"))
+        .groupBy(*figures)
+        .agg(F.min(F.struct("denom_variable", "cluster_codes")).alias("key"))
+        .select(*figures, "key.*")
         .withColumn("student_fte_count", F.coalesce(F.col("student_fte_count"), F.lit(0.0)))
-        .filter(rate.isNotNull() & ~F.isnan(rate) & (rate != F.lit(INF)))
     )
     return zscore(rows, "staff_fte_per_1000", RATE_GROUP, "staff_fte_z_score")
 
 
+def unit_group_rates(keyed: DataFrame) -> DataFrame:
+    return keyed.drop("denom_variable", "cluster_codes")
+
+
 def unit_group_colours(rates: DataFrame) -> DataFrame:
     scores = rates.select("st_leaid", "fiscal_year", "cluster_group", F.col("staff_fte_z_score").alias("z"))
     return add_diverging_colours(scores, "z")

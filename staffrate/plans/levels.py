@@ -100,18 +100,10 @@ def region_row_counts(region_group: DataFrame) -> DataFrame:
     return region_group.groupBy("resa_name").agg(F.count(F.lit(1)).alias("n"))
 
 
-def level_measures(region_group: DataFrame, state_group: DataFrame) -> DataFrame:
-    """Region measures with the state measures of the same year and group beside them."""
+def level_measures(region_group: DataFrame, state_group: DataFrame, keys: tuple[str, ...] = ("cluster_group",)) -> DataFrame:
+    """Region measures with the state measures of the same year and ``keys`` beside them."""
     region = region_group.select(
-        "fiscal_year", "resa_name", "cluster_group", *[F.col(m).alias(f"resa_{m}") for m in LEVEL_MEASURES]
-    )
-    state = state_group.select(
-        "fiscal_year", "cluster_group", *[F.col(m).alias(f"state_{m}") for m in LEVEL_MEASURES]
-    )
-    return region.join(state, ["fiscal_year", "cluster_group"], "left").select(
-        "fiscal_year",
-        "resa_name",
-        "cluster_group",
-        *[f"resa_{m}" for m in LEVEL_MEASURES],
-        *[f"state_{m}" for m in LEVEL_MEASURES],
+        "fiscal_year", "resa_name", *keys, *[F.col(m).alias(f"resa_{m}") for m in LEVEL_MEASURES]
     )
+    state = state_group.select("fiscal_year", *keys, *[F.col(m).alias(f"state_{m}") for m in LEVEL_MEASURES])
+    return null_safe_join(region, state, ["fiscal_year", *keys])

@@ -220,14 +220,18 @@ class StaffingModel:
     def cluster_dimension(self) -> DataFrame:
         return groups.cluster_dimension(self.unit_group_totals, self.t.group_short_names)
 
+    @cached_property
+    def keyed_group_rates(self) -> DataFrame:
+        return groups.keyed_group_rates(self.unit_group_totals)
+
     @cached_property
     def unit_group_rates(self) -> DataFrame:
-        return groups.unit_group_rates(self.unit_group_totals)
+        return groups.unit_group_rates(self.keyed_group_rates)
 
     @cached_property
     def stored_unit_group_rates(self) -> DataFrame:
-        """Rates stored in the shared folder, for tables that read them more than once."""
-        return cut_lineage(self.unit_group_rates)
+        """Rates with their keys, stored in the shared folder, for tables that read them more than once."""
+        return cut_lineage(self.keyed_group_rates)
 
     @cached_property
     def unit_group_colors(self) -> DataFrame:
@@ -329,6 +333,11 @@ class StaffingModel:
     def level_measures(self) -> DataFrame:
         return levels.level_measures(self.region_group_summary, self.state_group_summary)
 
+    @cached_property
+    def keyed_level_measures(self) -> DataFrame:
+        keys = ("cluster_group", "cluster_codes", "denom_variable")
+        return levels.level_measures(self.region_group_summary, self.state_group_summary, keys)
+
     # ---- summaries -------------------------------------------------------------------------------
     @cached_property
     def region_code_distribution(self) -> DataFrame:
@@ -358,7 +367,7 @@ class StaffingModel:
     def _clustered_units(self, rates: DataFrame) -> DataFrame:
         population = self.regular_units if self.s.percentile_population == "regular" else None
         return cut_lineage(
-            dashboard.clustered_fact_units(rates, population, self.unit_region_map, self.level_measures, self.s)
+            dashboard.clustered_fact_units(rates, population, self.unit_region_map, self.keyed_level_measures, self.s)
         )
 
     @cached_property

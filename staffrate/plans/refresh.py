@@ -61,7 +61,7 @@ PINNED = (
     "staff_code_grid",
     "unit_group_totals",
     "unit_group_rollup",
-    "unit_group_rates",
+    "keyed_group_rates",
     "unit_code_detail",
 )
 
@@ -89,7 +89,7 @@ def refresh_dashboard(
     for name in PINNED:
         pin(model, name, work)
     # The pinned rates are already stored: no second copy for multi-read tables.
-    model.__dict__["stored_unit_group_rates"] = model.unit_group_rates
+    model.__dict__["stored_unit_group_rates"] = model.keyed_group_rates
     model.grid_completeness_check.count()  # fails the run if the grid is incomplete
     write_parquet(model.staff_intake, f"{out_dir}/Staff Table", ["fiscal_year"])
     write_parquet(model.staff_dropped, f"{out_dir}/Quarantine/staff_out_of_universe")

@@ -11,10 +11,11 @@ import pytest
 
 from staffrate.plans import jobs
 
-from .conftest import assert_same_rows, data_dir, normalised
+from .conftest import assert_same_rows, data_dir
 
 FOLDER = "sf0.001"
 UNIT_GROUP = ("st_leaid", "fiscal_year", "cluster_group")
+GROUP_KEY = ("cluster_group", "cluster_codes", "denom_variable")
 INDEXES = {"row_index", "lea_index", "resa_index"}
 
 
@@ -42,30 +43,33 @@ def test_unit_rows_hold_unit_region_and_state_measures(spark, fact):
     columns, rows = fact
     units = [r for r in rows if r["row_kind"] == "unit"]
     table = lambda name: getattr(jobs, name)(spark, data_dir(FOLDER))
-    # A unit can have several rows in a year and group, and each comes once for every measure of its region.
-    shown = set(UNIT_GROUP) | {"row_kind"}
+    shown = {*UNIT_GROUP, *GROUP_KEY, "row_kind"}
     for name, ranked in (("unit_group_rates", False), ("unit_group_percentiles", True), ("unit_group_colors", False), ("unit_ratio_labels", False)):
         part = table(name).withColumnRenamed("z", "staff_fte_z_score")
         held = [tuple(r[c] for c in part.columns) for r in units if not ranked or r["pctile_format"] is not None]
-        assert normalised(held).keys() == normalised(part.collect()).keys(), name
+        assert_same_rows(held, part.collect(), name)
         shown |= set(part.columns)
     spread, medians = (by_key(table(n), "fiscal_year", "cluster_group") for n in ("group_mean_sd", "group_median_ratio"))
     regions, types = (by_key(table(n), "st_leaid") for n in ("unit_region_map", "unit_type_labels"))
-    levels: dict[tuple, list[dict]] = {}
-    for r in table("level_measures").collect():
-        levels.setdefault((r.fiscal_year, r.resa_name, r.cluster_group), []).append(r.asDict())
+    of_region = by_key(table("region_group_summary"), "fiscal_year", "resa_name", *GROUP_KEY)
+    of_state = by_key(table("state_group_summary"), "fiscal_year", *GROUP_KEY)
     others = [c for c in columns if c not in shown or c.startswith("state_")]
     assert {"nmcnty", "resa_staff_fte_per_1000", "state_fte_positions", "state_lea_median_ratio", "lea_type_short"} <= set(others)
-    expected = []
-    for r in table("unit_group_rates").collect():
-        unit, group = (r.st_leaid,), (r.fiscal_year, r.cluster_group)
-        region = regions.get(unit, {})
-        for level in levels.get((r.fiscal_year, region.get("resa_name"), r.cluster_group), [{}]):
-            whole = level | types.get(unit, {}) | region | spread[group] | medians[group] | r.asDict()
-            whole["resa_ratio_format"] = ratio_text(level.get("resa_fte_student_staff_ratio"))
-            whole["state_ratio_format"] = ratio_text(level.get("state_fte_student_staff_ratio"))
-            expected.append(tuple(whole.get(c) for c in (*UNIT_GROUP, "fte_positions", *others)))
-    assert_same_rows([tuple(r[c] for c in (*UNIT_GROUP, "fte_positions", *others)) for r in units], expected, "unit rows")
+    for r in units:
+        group, key = (r["fiscal_year"], r["cluster_group"]), tuple(r[c] for c in GROUP_KEY)
+        place = regions.get((r["st_leaid"],), {})
+        region = of_region.get((r["fiscal_year"], place.get("resa_name"), *key), {})
+        state = of_state.get((r["fiscal_year"], *key), {}) if region else {}
+        whole = types.get((r["st_leaid"],), {}) | place | spread[group] | medians[group]
+        for level, measures in (("resa", region), ("state", state)):
+            whole |= {f"{level}_{c}": v for c, v in measures.items()}
+            whole[f"{level}_ratio_format"] = ratio_text(measures.get("fte_student_staff_ratio"))
+        assert_same_rows([tuple(r[c] for c in others)], [tuple(whole.get(c) for c in others)], str(key))
+
+
+def test_no_unit_row_is_repeated(spark, fact):
+    units = [tuple(r.values()) for r in fact[1] if r["row_kind"] == "unit"]
+    assert len(set(units)) == len(units) == jobs.unit_group_rates(spark, data_dir(FOLDER)).count()
 
 
 def test_latest_year_adds_change_poverty_and_title_one(spark, fact):
