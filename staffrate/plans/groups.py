@@ -35,15 +35,17 @@ def distinct_students(long: DataFrame, keys: list[str]) -> DataFrame:
 ROLLUP_KEYS = ["st_leaid", "fiscal_year", "cluster_group", "cluster_codes", "denom_variable"]
 
 
-def unit_group_totals(grid: DataFrame, lookup: DataFrame, long: DataFrame) -> DataFrame:
+def unit_group_totals(
+    grid: DataFrame, lookup: DataFrame, long: DataFrame, measures: tuple[str, ...] = ("fte_positions", "head_ct")
+) -> DataFrame:
     """Staff per unit, year and group in both variants, with enrolment and ratios (no names)."""
     keys = ROLLUP_KEYS
     rolled = variant_rollup(
-        grid.select("st_leaid", "fiscal_year", "job_code", "fte_positions", "head_ct"),
+        grid.select("st_leaid", "fiscal_year", "job_code", *measures),
         group_variants(lookup),
         "job_code",
         keys,
-        [sum_or_zero("fte_positions").alias("fte_positions"), sum_or_zero("head_ct").alias("head_ct")],
+        [sum_or_zero(m).alias(m) for m in measures],
     )
     students = distinct_students(long, ["st_leaid", "fiscal_year", "denom_variable"])
     with_students = rolled.join(students, ["st_leaid", "fiscal_year", "denom_variable"], "left")

@@ -11,16 +11,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.text import unit_key
 from ..operators.joins import members_of
 from ..session import run_folder
-from ..sources.store import read_store, replace_years
+from ..sources.store import read_store, read_totals, replace_years
 from ..streaming import staff_totals as stream
 from .model import StaffingModel
-from .refresh import refresh_dashboard
+from .refresh import export_shares, refresh_dashboard, roll_over, store_export_totals
 from .settings import Settings
-from .units import home_universe_keys, staff_exports
+from .units import exports_by_age, home_universe_keys, staff_exports
 
 
 def table_job(name: str, what: str) -> Callable[..., DataFrame]:
@@ -136,3 +137,18 @@ def staff_stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def staffing_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis and write every dashboard table; lists what was written."""
     return refresh_dashboard(spark, data_dir, run_folder(spark, "dashboard"))
+
+
+def incremental_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the newest staff export to the stored totals of all others and write the dashboard tables from them.
+
+    Returns every group figure with the staff that was stored before and that the newest export added.
+    """
+    model = StaffingModel(spark, data_dir)
+    run = run_folder(spark, "rollover")
+    staff, totals = model.t.staff_positions, f"{run}/totals"
+    *earlier, newest = exports_by_age(staff) or [None]
+    if earlier:
+        store_export_totals(staff.filter(F.col("source_file") != newest), totals, model.s)
+    roll_over(spark, data_dir, f"{run}/dashboard", totals, staff.filter(F.col("source_file") == newest))
+    return export_shares(model, read_totals(spark, totals), newest)

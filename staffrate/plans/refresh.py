@@ -5,6 +5,9 @@ code grid, the unit group roll-up and rates) are written once to a folder of
 the run and read back, which cuts their lineage: later outputs do not recompute
 them, and a lost executor costs at most the stage being written.  The folder is
 removed once all outputs are written.
+
+A yearly update reads the lines of the new export only: the totals of the
+earlier ones are kept in a store, from which all dashboard tables are built.
 """
 
 from __future__ import annotations
@@ -15,12 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.checks import require_same_headers
+from ..operators.reshape import explode_cells, grid_cells
 from ..session import remove_run_folder, run_folder
 from ..sources.sinks import dated_name, write_csv, write_parquet
-from ..sources.tables import Tables
+from ..sources.store import read_totals, store_totals
+from ..sources.tables import SCHEMAS, Tables
 from .dashboard import location_dimension_ordered
+from .grid import GRID_MEASURES, GRID_PAIRS
+from .groups import ROLLUP_KEYS, unit_group_totals
 from .model import StaffingModel
 from .settings import Settings
+from .units import combined_staff, condensed_staff, home_universe_keys
 
 
 @dataclass(frozen=True)
@@ -79,20 +87,26 @@ def refresh_dashboard(
     out_dir: str,
     settings: Settings | None = None,
     tables: dict[str, DataFrame] | None = None,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Write every dashboard table under ``out_dir``; returns (output, path, rows) per table.
 
-    ``tables`` take the place of the input tables of the same names.
+    ``tables`` take the place of the input tables of the same names.  With
+    stored ``totals`` of all exports, staff lines are only read to write the
+    loaded table and the quarantine, where they replace those of their exports.
     """
     model = StaffingModel(spark, data_dir, settings, tables)
+    if totals is not None:
+        model.__dict__["condensed_staff"] = totals
     work = run_folder(spark, "dashboard_tables")
     for name in PINNED:
-        pin(model, name, work)
+        if name not in model.__dict__:
+            pin(model, name, work)
     # The pinned rates are already stored: no second copy for multi-read tables.
     model.__dict__["stored_unit_group_rates"] = model.keyed_group_rates
     model.grid_completeness_check.count()  # fails the run if the grid is incomplete
-    write_parquet(model.staff_intake, f"{out_dir}/Staff Table", ["fiscal_year"])
-    write_parquet(model.staff_dropped, f"{out_dir}/Quarantine/staff_out_of_universe")
+    write_parquet(model.staff_intake, f"{out_dir}/Staff Table", ["source_file", "fiscal_year"])
+    write_parquet(model.staff_dropped, f"{out_dir}/Quarantine/staff_out_of_universe", ["source_file"])
 
     written: list[tuple[str, str]] = []
     for o in DASHBOARD_OUTPUTS:
@@ -120,20 +134,48 @@ def refresh_dashboard(
 
 
 def roll_over(
-    spark: SparkSession, data_dir: str, out_dir: str, staff_export: DataFrame, sheets: DataFrame, settings: Settings
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    totals: str,
+    staff_export: DataFrame,
+    sheets: DataFrame | None = None,
+    settings: Settings | None = None,
 ) -> DataFrame:
-    """Take in a further staff export and further enrolment sheets and rebuild every dashboard table.
-
-    ``settings`` name the new latest year, the years to compare and the
-    template unit.  An export whose column names differ from the loaded ones
-    stops the run.  Returns the new change table, as written.
+    """Take in a further staff export, and further enrolment sheets, and write every dashboard table.
+
+    ``totals`` is the folder with the stored totals of all earlier exports (see
+    :func:`store_export_totals`); the new export's are added to it, and earlier
+    staff lines are not read again.  Taking the same export in again changes
+    nothing.  ``settings`` name the new latest year, the years to compare and
+    the template unit.  An export whose column names differ from the declared
+    ones stops the run.  Returns the new change table, as written.
     """
-    loaded = Tables(spark, data_dir)
-    require_same_headers(loaded.staff_positions.columns, staff_export.columns)
-    tables = {
-        "staff_positions": loaded.staff_positions.unionByName(staff_export),
-        "enrollment_sheets": loaded.enrollment_sheets.unionByName(sheets),
-    }
-    refresh_dashboard(spark, data_dir, out_dir, settings, tables)
-    schema = StaffingModel(spark, data_dir, settings, tables).staffing_change.schema
+    require_same_headers(SCHEMAS["staff_positions"].names, staff_export.columns)
+    s = settings or Settings()
+    store_export_totals(staff_export, totals, s)
+    tables = {"staff_positions": staff_export}
+    if sheets is not None:
+        tables["enrollment_sheets"] = Tables(spark, data_dir).enrollment_sheets.unionByName(sheets)
+    refresh_dashboard(spark, data_dir, out_dir, s, tables, read_totals(spark, totals))
+    counts = [f"{m}_{y} double" for y in s.change_years for m in ("fte_positions", "student_fte_count")]
+    schema = ", ".join(["st_leaid string", "cluster_group string", *counts])
     return spark.read.schema(schema).option("header", True).csv(f"{out_dir}/Change Table")
+
+
+def store_export_totals(staff: DataFrame, totals: str, s: Settings) -> None:
+    """Condense the staff lines of one or more exports into the store of totals."""
+    store_totals(condensed_staff(combined_staff(staff, s), "source_file"), totals)
+
+
+def export_shares(model: StaffingModel, totals: DataFrame, newest: str) -> DataFrame:
+    """Group figures of all exports, with the staff that came from the newest one and from all others."""
+    is_new = F.col("source_file") == newest
+    lines = totals.withColumns(
+        {"stored_fte": F.when(~is_new, F.col("fte_positions")), "added_fte": F.when(is_new, F.col("fte_positions"))}
+    )
+    measures = (*GRID_MEASURES, "stored_fte", "added_fte")
+    cells, codes = grid_cells(lines, GRID_PAIRS, "job_code", measures, population=(home_universe_keys(model.t.districts, model.s), "st_leaid"))
+    grid = explode_cells(cells, codes, "job_code", measures)
+    found = unit_group_totals(grid, model.code_group_lookup, model.enrolment_long, measures)
+    return found.select(*ROLLUP_KEYS, *GRID_MEASURES, "student_fte_count", "staff_fte_per_1000", "stored_fte", "added_fte").distinct()

@@ -24,13 +24,18 @@ STAFF_COLUMNS = [
 ]
 
 
-def staff_exports(staff: DataFrame) -> list[DataFrame]:
-    """The exports held in one table, each by its source file, the one extracted last at the end.
+def exports_by_age(staff: DataFrame) -> list[str]:
+    """Source files of the exports held in one table, the one extracted last at the end.
 
-    The list of exports has one entry a file that was ever loaded.
+    The list has one entry for each file that was ever loaded.
     """
-    found = staff.groupBy("source_file").agg(F.max("extracted_at").alias("at")).orderBy("at", "source_file").collect()
-    return [staff.filter(F.col("source_file").eqNullSafe(F.lit(r.source_file))) for r in found]
+    found = staff.groupBy("source_file").agg(F.max("extracted_at").alias("at")).orderBy("at", "source_file")
+    return [r.source_file for r in found.collect()]
+
+
+def staff_exports(staff: DataFrame) -> list[DataFrame]:
+    """The exports held in one table, each by its source file, in the order of :func:`exports_by_age`."""
+    return [staff.filter(F.col("source_file").eqNullSafe(F.lit(name))) for name in exports_by_age(staff)]
 
 
 def combined_staff(staff: DataFrame, s: Settings) -> DataFrame:
@@ -38,14 +43,14 @@ def combined_staff(staff: DataFrame, s: Settings) -> DataFrame:
     return staff.select(unit_key(s.unit_prefix, "system_id").alias("st_leaid"), *STAFF_COLUMNS)
 
 
-def condensed_staff(staff: DataFrame) -> DataFrame:
-    """Staff lines summed per unit, year, reported name, code and title.
+def condensed_staff(staff: DataFrame, *more_keys: str) -> DataFrame:
+    """Staff lines summed per unit, year, reported name, code and title, and ``more_keys``.
 
     Lines without a measure are summed apart from those with it, so that the
     result can stand for the lines in any sum, whether missing values are
     ignored there or make the sum missing, and in any list of names.
     """
-    keys = ["st_leaid", "fiscal_year", "system_name", "job_code", "job_title"]
+    keys = ["st_leaid", "fiscal_year", "system_name", "job_code", "job_title", *more_keys]
     missing = [F.col(m).isNull().alias(f"no_{m}") for m in ("fte_positions", "head_ct")]
     sums = staff.groupBy(*keys, *missing).agg(*[exact_sum(m).alias(m) for m in ("fte_positions", "head_ct")])
     return sums.select(*keys, "fte_positions", "head_ct")

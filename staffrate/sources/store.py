@@ -1,4 +1,4 @@
-"""Stored staff table, partitioned by fiscal year.
+"""Stored staff lines, partitioned by fiscal year, and stored staff totals of every export.
 
 Each export replaces exactly the fiscal years it holds (dynamic partition
 overwrite): years the export does not mention keep their stored rows, and
@@ -9,7 +9,7 @@ interrupted half-way is repaired by simply running it again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from .tables import SCHEMAS
 
@@ -33,3 +33,26 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     fields["st_leaid"] = StructField("st_leaid", StringType(), True)
     schema = StructType([fields[c] for c in STORED_COLUMNS])
     return spark.read.schema(schema).parquet(path).select(*STORED_COLUMNS)
+
+
+TOTALS_KEYS = ["st_leaid", "system_name", "job_code", "job_title"]
+
+
+def store_totals(totals: DataFrame, path: str) -> None:
+    """Add the condensed lines of one or more exports to the store, by export and fiscal year.
+
+    Storing an export again replaces its years, so that nothing is counted twice.
+    """
+    (
+        totals.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("source_file", "fiscal_year")
+        .parquet(path)
+    )
+
+
+def read_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The condensed lines of all exports stored so far."""
+    texts = [StructField(c, StringType(), True) for c in (*TOTALS_KEYS, "source_file", "fiscal_year")]
+    measures = [StructField(c, DoubleType(), True) for c in ("fte_positions", "head_ct")]
+    return spark.read.schema(StructType([*texts, *measures])).parquet(path)
