@@ -99,6 +99,7 @@ latest_year_clustered_fact = table_job("latest_year_clustered_fact", "Latest-yea
 unit_years_without_enrolment = table_job("unit_years_without_enrolment", "Unit-years with staff but no usable PK-12 enrolment (their ratios cannot be formed).")
 enrolment_reconciliation = table_job("enrolment_reconciliation", "Reported state enrolment beside the sums over units and regions.")
 staffing_need = table_job("staffing_need", "Staff each unit would need to match the state's overall rate, beside the staff it has.")
+staffing_outlook = table_job("staffing_outlook", "Students and staff of the coming year, from how grades move up and at today's staffing rates.")
 peer_staffing = table_job("peer_staffing", "Staffing rates of regular units beside those of the ten units closest in enrolment.")
 poverty_staffing_link = table_job("poverty_staffing_link", "How staffing rates move with the share of economically disadvantaged students, per job group.")
 unit_group_fact = table_job("unit_group_fact", "Unit, region and state figures with one row per unit, year, group, code list and denominator.")

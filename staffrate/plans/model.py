@@ -17,7 +17,7 @@ from ..operators.checks import compare_headers
 from ..session import cut_lineage
 from ..sources import enrolment as enrol_src
 from ..sources.tables import SCHEMAS, Tables
-from . import comparisons, dashboard, enrolment, grid, groups, levels, lookups, summaries, unit_fact, units
+from . import comparisons, dashboard, enrolment, grid, groups, levels, lookups, outlook, summaries, unit_fact, units
 from .settings import Settings
 
 
@@ -291,6 +291,10 @@ class StaffingModel:
     def staffing_need(self) -> DataFrame:
         return comparisons.staffing_need(self.unit_group_totals)
 
+    @cached_property
+    def staffing_outlook(self) -> DataFrame:
+        return outlook.staffing_outlook(self.unit_group_totals, self.enrolment_wide, self.s.latest_year, self.s)
+
     @cached_property
     def peer_staffing(self) -> DataFrame:
         rates = cut_lineage(comparisons.rated_groups(self.unit_group_totals))
