@@ -76,19 +76,26 @@ def cumulative_share(df: DataFrame, value: str, by: Sequence[str], out: str) ->
     """Add ``out``: share of the group's rows whose ``value`` is <= this row's value.
 
     The same figure as ``cume_dist()`` over ``partitionBy(by).orderBy(value)``
-    (ties share the top), computed on the distinct values of each group: rows
-    are first counted per (group, value) with map-side combining, the counts are
-    summed in value order by :func:`running_totals`, and the share is joined back
-    on (group, value).
+    (ties share the top).  Rows are range-partitioned by group and value, so
+    that ties lie in one slice; each row counts those up to its value in its
+    own slice and adds the slices ahead.  Nothing is joined on the value.
     """
-    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("__ties"))
-    ordered = running_totals(counts, by, [value], weight="__ties", before="__below")
-    # Sizes come from the stored copy, so the input plan is not run again.
-    sizes = ordered.groupBy(*by).agg(F.sum("__ties").alias("__size"))
-    shares = ordered.join(sizes, list(by), "inner").select(
-        *by, value, ((F.col("__below") + F.col("__ties")) / F.col("__size")).alias(out)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(df.repartitionByRange(n, *by, value)).withColumn(_PID, F.spark_partition_id())
+    # One row per group and slice: at most groups + slices rows in all.
+    per_slice = ranged.groupBy(*by, _PID).agg(F.count(F.lit(1)).alias("__rows"))
+    ahead = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slice.select(
+        *by,
+        _PID,
+        F.coalesce(F.sum("__rows").over(ahead), F.lit(0)).alias("__ahead"),
+        F.sum("__rows").over(Window.partitionBy(*by)).alias("__size"),
     )
-    return df.join(shares, [*by, value], "left")
+    up_to = Window.partitionBy(*by, _PID).orderBy(value).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = ranged.withColumn("__local", F.count(F.lit(1)).over(up_to))
+    joined = counted.join(F.broadcast(offsets), [*by, _PID], "left")
+    share = (F.col("__ahead") + F.col("__local")) / F.col("__size")
+    return joined.withColumn(out, share).drop(_PID, "__local", "__ahead", "__size").select(*df.columns, out)
 
 
 def group_quantiles(df: DataFrame, value: str, by: Sequence[str], probs: Sequence[tuple[float, str]]) -> DataFrame:

@@ -54,25 +54,6 @@ def explode_cells(cells: DataFrame, items: Column, item_key: str, measures: Sequ
     return exploded.select(*kept, item_key, *values)
 
 
-def complete_grid(
-    df: DataFrame,
-    pair_keys: Sequence[str],
-    item_key: str,
-    measures: Sequence[str],
-    agg: Callable[[str], Column] = sum_or_zero,
-    population: tuple[DataFrame, str] | None = None,
-) -> DataFrame:
-    """Aggregate ``measures`` per (pair, item) and add zero rows for absent items.
-
-    Only pairs that occur in ``df`` (and in ``population``, when given) are
-    completed; every such pair gets one row per distinct item.  The rows are
-    produced by exploding each pair's cell map over the vocabulary, after the
-    last shuffle, so the completed grid itself is never shuffled.
-    """
-    cells, items = grid_cells(df, pair_keys, item_key, measures, agg, population)
-    return explode_cells(cells, items, item_key, measures).select(*pair_keys, item_key, *measures)
-
-
 def spread_periods(
     df: DataFrame,
     keys: Sequence[str],

@@ -111,33 +111,28 @@ def latest_year(df: DataFrame, year: str) -> DataFrame:
     return df.filter(F.col("fiscal_year") == year)
 
 
-def enriched_staff_detail(
-    staff: DataFrame,
-    name_years: DataFrame,
-    latest_names: DataFrame,
-    dictionary: DataFrame,
-    wide: DataFrame,
-    universe: DataFrame,
-) -> DataFrame:
-    """Raw staff rows of home-state units with latest names, code dictionary,
-    unit enrolment and unit attributes.
-
-    Every per-unit and per-unit-year attribute is first gathered into one table
-    keyed by (unit, year), built from small inputs only; the staff rows then
-    take part in a single shuffle join on that key.  The join is inner, so it
-    also keeps only units of the home-state universe (the key table holds only
-    those), and keying by year as well spreads a unit with many rows over its
-    years.
-    """
-    rows = staff.select("st_leaid", "fiscal_year", "job_code", "job_title", "head_ct", "fte_positions")
+def staff_attributes(name_years: DataFrame, latest_names: DataFrame, wide: DataFrame, universe: DataFrame) -> DataFrame:
+    """Names, enrolment and attributes of every home-state unit and year that reports staff, from small inputs only."""
     unit_years = name_years.select("st_leaid", "fiscal_year").distinct()
     counts = wide.select("st_leaid", "fiscal_year", "student_count_pk_12", "student_count_kk_05")
     units = universe.select("st_leaid", "leaid", "lea_type_text", "nmcnty")
-    attributes = (
+    return (
         unit_years.join(latest_names, "st_leaid", "left")
         .join(counts, ["st_leaid", "fiscal_year"], "left")
         .join(units, "st_leaid", "left")
     )
+
+
+def enriched_staff_detail(staff: DataFrame, attributes: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Raw staff rows of home-state units with latest names, code dictionary,
+    unit enrolment and unit attributes.
+
+    ``attributes`` are stored, so that Spark knows their size: small ones are
+    broadcast and no staff row is shuffled; otherwise the rows take part in one
+    join by unit and year, which spreads a large unit over its years.  The join
+    is inner, so it also keeps only units of the home-state universe.
+    """
+    rows = staff.select("st_leaid", "fiscal_year", "job_code", "job_title", "head_ct", "fte_positions")
     joined = lookup_join(rows, dictionary, "job_code", "left").join(attributes, ["st_leaid", "fiscal_year"], "inner")
     return joined.select(
         "st_leaid",

@@ -3,7 +3,9 @@
 Every job returns a DataFrame.  Jobs that read an intermediate several times
 store it when they are called; all else runs when the result is read.
 ``settings`` takes the parameters that change from year to year, and ``tables``
-any input tables to use in place of the folder's, by name.
+any input tables to use in place of the folder's, by name.  With the stored
+``totals`` of all staff exports, tables of staff sums are built from these: a
+table of one year then reads that year's partitions only.
 """
 
 from __future__ import annotations
@@ -32,8 +34,9 @@ def table_job(name: str, what: str) -> Callable[..., DataFrame]:
         data_dir: str,
         settings: Settings | None = None,
         tables: dict[str, DataFrame] | None = None,
+        totals: DataFrame | None = None,
     ) -> DataFrame:
-        return getattr(StaffingModel(spark, data_dir, settings, tables), name)
+        return getattr(StaffingModel(spark, data_dir, settings, tables, totals), name)
 
     job.__name__ = job.__qualname__ = name
     job.__doc__ = what

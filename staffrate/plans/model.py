@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.checks import compare_headers
-from ..session import cut_lineage
+from ..session import cut_lineage, run_folder
 from ..sources import enrolment as enrol_src
+from ..sources.sinks import write_parquet
 from ..sources.tables import SCHEMAS, Tables
 from . import comparisons, dashboard, enrolment, grid, groups, levels, lookups, outlook, summaries, unit_fact, units
 from .settings import Settings
@@ -28,10 +29,14 @@ class StaffingModel:
         data_dir: str,
         settings: Settings | None = None,
         tables: dict[str, DataFrame] | None = None,
+        totals: DataFrame | None = None,
     ):
+        """``totals`` of all staff exports, as stored, stand for the staff lines in every table of sums."""
         self.spark = spark
         self.s = settings or Settings()
         self.t = Tables(spark, data_dir, tables or {})
+        if totals is not None:
+            self.condensed_staff = totals
 
     # ---- units and staff intake -------------------------------------------------
     @cached_property
@@ -194,14 +199,10 @@ class StaffingModel:
 
     @cached_property
     def enriched_staff_detail(self) -> DataFrame:
-        return grid.enriched_staff_detail(
-            self.staff_keyed,
-            self.unit_year_names,
-            self.latest_unit_names,
-            self.code_dictionary,
-            self.enrolment_wide,
-            self.unit_universe,
-        )
+        attributes = grid.staff_attributes(self.unit_year_names, self.latest_unit_names, self.enrolment_wide, self.unit_universe)
+        path = f"{run_folder(self.spark, 'staff_attributes')}/table"
+        write_parquet(attributes, path)
+        return grid.enriched_staff_detail(self.staff_keyed, self.spark.read.parquet(path), self.code_dictionary)
 
     # ---- unit groups ---------------------------------------------------------------------
     @cached_property

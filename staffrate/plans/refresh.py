@@ -95,9 +95,7 @@ def refresh_dashboard(
     stored ``totals`` of all exports, staff lines are only read to write the
     loaded table and the quarantine, where they replace those of their exports.
     """
-    model = StaffingModel(spark, data_dir, settings, tables)
-    if totals is not None:
-        model.__dict__["condensed_staff"] = totals
+    model = StaffingModel(spark, data_dir, settings, tables, totals)
     work = run_folder(spark, "dashboard_tables")
     for name in PINNED:
         if name not in model.__dict__:

@@ -11,14 +11,9 @@ still line up.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import col
-
 CELL_COLUMNS = [f"c{i:02d}" for i in range(1, 20)]
 
 # Header texts that mean the same column: older files call the total
@@ -47,12 +42,6 @@ COUNT_COLUMNS = ["student_count_pk_12"] + [g.lower() for g in GRADES] + [b[0] fo
 PLAIN_NUMBER = r"^\s*[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 
-def parse_count(c) -> Column:
-    """Text cell -> double; anything that is not a plain number becomes NULL."""
-    c = col(c)
-    return F.when(c.rlike(PLAIN_NUMBER), F.trim(c).try_cast("double"))
-
-
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -80,9 +69,9 @@ def cells_by_header(
         "sheet_file", *[F.expr(canonical(c)).alias(f"h_{c}") for c in CELL_COLUMNS]
     )
     data = sheets.filter(F.col("row_num") > header_row)
-    # One header row per sheet file: broadcast, so the data rows are not
-    # shuffled by file (a single large file would be one hot key).
-    joined = data.join(F.broadcast(header), "sheet_file", "inner")
+    # One header row per sheet file: their number grows, so that Spark decides by
+    # size whether to broadcast them; the rows of a very large file are split.
+    joined = data.join(header, "sheet_file", "inner")
     picked = [
         F.expr(
             "CASE " + " ".join(f"WHEN h_{c} = {_sql_text(name)} THEN {c}" for c in CELL_COLUMNS) + " END"
@@ -92,12 +81,6 @@ def cells_by_header(
     return joined.select("sheet_file", "row_num", *picked)
 
 
-def band_sum(first: str, last: str) -> Column:
-    """Sum of the grade columns from ``first`` to ``last``; NULL if any is NULL."""
-    i, j = GRADES.index(first), GRADES.index(last)
-    return reduce(add, [F.col(g.lower()) for g in GRADES[i : j + 1]])
-
-
 def repair_enrolment(sheets: DataFrame, unit_prefix: str, header_row: int = 3) -> DataFrame:
     """One typed row per data row: unit key, year, total, grades and grade bands."""
     cells = cells_by_header(

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from staffrate.operators.checks import CheckFailed
+from staffrate.plans import jobs
 from staffrate.plans.refresh import refresh_dashboard, roll_over, store_export_totals
 from staffrate.plans.settings import Settings
 from staffrate.sources.store import read_totals
@@ -33,6 +35,16 @@ def test_update_from_totals_equals_a_full_run(spark, scratch):
     assert_same_rows(read_totals(spark, totals).collect(), before)
 
 
+def test_the_latest_year_reads_its_own_partitions(spark, scratch, capsys):
+    folder, path = data_dir("sf0.001"), f"{scratch}/totals"
+    store_export_totals(read_table(spark, folder, "staff_positions"), path, Settings())
+    latest = jobs.staff_fact_latest_year(spark, folder, totals=read_totals(spark, path))
+    assert_same_rows(latest.collect(), jobs.staff_fact_latest_year(spark, folder).collect())
+    latest.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: \[.*fiscal_year#\d+ = 2022", plan)
+
+
 def test_an_export_with_other_columns_changes_nothing(spark, scratch):
     staff = read_table(spark, data_dir("sf0.001"), "staff_positions")
     with pytest.raises(CheckFailed):
