@@ -17,8 +17,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from staffrate.llm.common import kept_columns, read_table, slices
+from staffrate.llm.common import read_table, slices
 
 UNDETERMINED = "und"
 LONGEST = 4
@@ -157,14 +158,22 @@ def language_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_determined(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose language cannot be told: null texts and those without a letter.
+    """``docs`` without null texts and those without a letter; a null ``lang`` is filled with the predicted language.
 
     The model is trained on the labelled rows of ``docs`` themselves.  Where no
     row is labelled there is no language to predict, and letters alone decide.
+    Each row is judged by its own text; all other columns stay as they are.
     """
     model = train(docs)
-    if model.languages:
-        found = predict_languages(docs, model).select("doc_id", (F.col("lang_pred") != UNDETERMINED).alias("determined"))
-    else:
-        found = docs.select("doc_id", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("determined"))
-    return kept_columns(docs, found, "determined")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = [shared.value.predict(t)[0] for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, "__predicted"])
+
+    found = docs.mapInArrow(judged, StructType([*docs.schema.fields, StructField("__predicted", StringType())]))
+    lang = F.coalesce("lang", "__predicted")
+    return found.where(F.col("__predicted") != UNDETERMINED).withColumn("lang", lang).drop("__predicted")

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from staffrate.llm.common import id_and_text, read_table, slices, stored
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+IDS = ", ids binary"  # little-endian unsigned 32-bit integers
 
 
 class WordEncoder:
@@ -86,25 +87,28 @@ def encoder_for(model: str) -> WordEncoder:
     return _encoders[key]
 
 
-def windows(docs: DataFrame, tokenizer_file: str, window: int, end_id: int) -> DataFrame:
+def windows(docs: DataFrame, tokenizer_file: str, window: int, end_id: int, with_ids: bool = False) -> DataFrame:
     """The pieces to pack: each document's ids and ``end_id``, cut into full windows and a rest."""
+    schema = PIECES + IDS * with_ids
+    names = [c.split()[0] for c in schema.split(", ")]
     with open(tokenizer_file, encoding="utf-8") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = encoder_for(model.value), np.array([end_id], "<u4").tobytes()
         for batch in slices(batches):
-            columns: list[list] = [[] for _ in range(5)]
+            columns: list[list] = [[] for _ in range(6)]
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist()), strict=True):
                 ids += end
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     piece = ids[4 * start : 4 * (start + window)]
-                    for column, value in zip(columns, (doc_id, start, len(piece) // 4, zlib.crc32(piece), total), strict=True):
+                    for column, value in zip(columns, (doc_id, start, len(piece) // 4, zlib.crc32(piece), total, piece), strict=True):
                         column.append(value)
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], [c.split()[0] for c in PIECES.split(", ")])
+            arrays = [*(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays[: len(names)], names)
 
-    return id_and_text(docs).mapInArrow(cut, PIECES)
+    return id_and_text(docs).mapInArrow(cut, schema)
 
 
 def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,6 +159,7 @@ def pack(pieces: DataFrame, window: int, group_rows: int = 100_000) -> DataFrame
     Pieces are dealt by hash into groups of about ``group_rows``, each of which
     is packed by itself: at most a few sequences of a group stay partly empty.
     """
+    schema = PIECES + IDS * ("ids" in pieces.columns)
     pieces = stored(pieces)
     groups = max(1, -(-pieces.count() // group_rows))
 
@@ -165,10 +170,10 @@ def pack(pieces: DataFrame, window: int, group_rows: int = 100_000) -> DataFrame
             sequence += TaskContext.get().partitionId() << 40
             yield from table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset)).to_batches(50_000)
 
-    return pieces.repartition(groups, F.xxhash64("doc_id", "start")).mapInArrow(packed, f"{PIECES}, sequence_id long, offset long")
+    return pieces.repartition(groups, F.xxhash64("doc_id", "start")).mapInArrow(packed, f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int = 1, with_ids: bool = False) -> DataFrame:
     """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
 
     A document's ids end with ``end_id``; documents longer than the window are
@@ -176,8 +181,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 2048, end
     is packed by best-fit decreasing.  Null and empty texts consist of
     ``end_id`` alone.  Rows with a null or repeated doc_id are packed like any
     other.  An empty table gives no pieces.  Only doc_id and text are read.
+
+    ``with_ids`` adds the token ids of each piece, which are then packed in
+    smaller groups, so that a task holds at most 20,000 full windows.
     """
-    return pack(windows(docs, tokenizer_file, window, end_id), window)
+    pieces = windows(docs, tokenizer_file, window, end_id, with_ids)
+    return pack(pieces, window, 20_000) if with_ids else pack(pieces, window)
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
