@@ -168,7 +168,7 @@ def pack(pieces: DataFrame, window: int, group_rows: int = 100_000) -> DataFrame
             table = pa.Table.from_batches(held).sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
             sequence, offset = best_fit_decreasing(table.column("length").to_numpy(), window)
             sequence += TaskContext.get().partitionId() << 40
-            yield from table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset)).to_batches(50_000)
+            yield from table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset)).to_batches(2_000)
 
     return pieces.repartition(groups, F.xxhash64("doc_id", "start")).mapInArrow(packed, f"{schema}, sequence_id long, offset long")
 
@@ -183,10 +183,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 2048, end
     other.  An empty table gives no pieces.  Only doc_id and text are read.
 
     ``with_ids`` adds the token ids of each piece, which are then packed in
-    smaller groups, so that a task holds at most 20,000 full windows.
+    smaller groups, so that a task holds about 8,000 full windows at most.
     """
     pieces = windows(docs, tokenizer_file, window, end_id, with_ids)
-    return pack(pieces, window, 20_000) if with_ids else pack(pieces, window)
+    return pack(pieces, window, 8_000) if with_ids else pack(pieces, window)
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
