@@ -25,7 +25,7 @@ def plain_text() -> Column:
     return F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " ")
 
 
-def exact_duplicates(docs: DataFrame, bitmap_bits: int = 24) -> DataFrame:
+def exact_duplicates(docs: DataFrame, most_bits: int = 30) -> DataFrame:
     """For each row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256.
 
     Texts are equal when they are identical after each run of white space is
@@ -34,8 +34,8 @@ def exact_duplicates(docs: DataFrame, bitmap_bits: int = 24) -> DataFrame:
     row; rows without doc_id take part in no group and are kept.  Columns other
     than doc_id and text are not read.  An empty table gives an empty result.
 
-    ``bitmap_bits`` sets the size (in bits, as a power of two) of the broadcast
-    bitmap that tells which texts may have a copy.
+    The broadcast bitmap that tells which texts may have a copy grows with the
+    number of repeated fingerprints, up to 2**``most_bits`` bits.
     """
     spark = docs.sparkSession
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), plain_text().alias("text"))
@@ -43,7 +43,7 @@ def exact_duplicates(docs: DataFrame, bitmap_bits: int = 24) -> DataFrame:
 
     bits = slice_bits_for(digests)
     filters = build_filters(digests.where("doc_id is not null").select("fingerprint"), lambda b: np.asarray(b.column(0)).view(np.uint64), bits)
-    bitmap = repeated_bitmap(filters, bits, bitmap_bits)
+    bitmap = repeated_bitmap(filters, bits, most_bits)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

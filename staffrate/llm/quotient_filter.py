@@ -15,6 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staffrate.llm.common import stored
 
 FILTER_SCHEMA = "slice int, remainders binary, counts binary"
 
@@ -76,19 +79,29 @@ def merged_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.n
         yield k, remainders[first], np.add.reduceat(counts, first)
 
 
-def repeated_bitmap(filters: DataFrame, slice_bits: int, bitmap_bits: int) -> Broadcast:
+def repeated_bitmap(filters: DataFrame, slice_bits: int, most_bits: int) -> Broadcast:
     """Bitmap of the leading bits of every fingerprint that the merged filters count more than once."""
-    return count_bitmaps(filters, slice_bits, bitmap_bits, [1])[0]
+    return count_bitmaps(filters, slice_bits, most_bits, [1])[0]
 
 
-def count_bitmaps(filters: DataFrame, slice_bits: int, bitmap_bits: int, above: list[int]) -> list[Broadcast]:
+def count_bitmaps(filters: DataFrame, slice_bits: int, most_bits: int, above: list[int]) -> list[Broadcast]:
     """For each bound in ``above``, a bitmap of the leading bits of every fingerprint counted more often.
 
-    Its size is 2**bitmap_bits bits whatever the input holds; each merged slice
-    sets its own range of it.  A set bit may also stand for another fingerprint
-    with the same leading bits, so readers must still verify what it lets through.
+    The merged filters tell how many fingerprints exceed the least bound, and a
+    bitmap has 16 to 32 bits for each of them, but never more than
+    2**most_bits.  Each merged slice sets its own range of it.  A set bit may
+    also stand for another fingerprint with the same leading bits, so readers
+    must still verify what it lets through.
     """
-    bitmap_bits = max(bitmap_bits, slice_bits + 3)
+    least = min(above)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, fingerprints, counts in merged_slices(batches):
+            yield from filter_rows(fingerprints[counts > least], counts[counts > least], slice_bits)
+
+    merged = stored(filters.repartition("slice").mapInArrow(merge, FILTER_SCHEMA))
+    held = merged.agg(F.coalesce(F.sum(F.length("counts") / 4), F.lit(0.0))).first()[0]
+    bitmap_bits = max(slice_bits + 3, min(most_bits, int(held).bit_length() + 4))
     width = 1 << (bitmap_bits - slice_bits)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +114,8 @@ def count_bitmaps(filters: DataFrame, slice_bits: int, bitmap_bits: int, above:
                     yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([level], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary())], ["slice", "level", "bits"])
 
     bitmaps = [np.zeros((1 << bitmap_bits) // 8, np.uint8) for _ in above]
-    for row in filters.repartition("slice").mapInArrow(mark, "slice int, level int, bits binary").toLocalIterator():
+    # All rows together are no larger than the bitmaps.
+    for row in merged.mapInArrow(mark, "slice int, level int, bits binary").collect():
         start = row.slice * (width // 8)
         bitmaps[row.level][start : start + width // 8] = np.frombuffer(row.bits, np.uint8)
     return [filters.sparkSession.sparkContext.broadcast(bitmap) for bitmap in bitmaps]

@@ -204,15 +204,15 @@ def common_strings(whole: bytes, starts: np.ndarray, ids: np.ndarray, at: np.nda
             yield [bucket, ids[block][begin], at[block][begin], np.zeros(len(begin), np.int32), more.astype(np.int32), pa.nulls(len(begin), pa.binary())]
 
 
-def repeated_passages(docs: DataFrame, length: int = 100, bitmap_bits: int = 27, most_alike: int = 5_000) -> DataFrame:
+def repeated_passages(docs: DataFrame, length: int = 100, most_bits: int = 30, most_alike: int = 5_000) -> DataFrame:
     """(doc_id, start, end) of byte ranges covered by strings that also start earlier.
 
     Earlier means in a document of smaller doc_id, or before in the same one.
     Texts are taken as UTF-8 bytes; null and short ones have no such ranges,
     nor have rows without doc_id.  Rows that share a doc_id are one document
     to this order: equal positions do not count as earlier.  Ranges of a document may overlap.
-    ``bitmap_bits`` sets the size of the broadcast bitmaps of repeated grams, and
-    ``most_alike`` how often a gram may occur for its suffixes to be sorted.
+    ``most_bits`` bounds the size of the broadcast bitmaps of repeated grams (as a
+    power of two), ``most_alike`` how often a gram may occur for its suffixes to be sorted.
     """
     if length < GRAM + 1:
         raise ValueError(f"passages must be longer than {GRAM} bytes")
@@ -223,7 +223,7 @@ def repeated_passages(docs: DataFrame, length: int = 100, bitmap_bits: int = 27,
         parts = [anchors(*joined_texts(b), length)[3] for b in slices([batch])]
         return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 
-    bitmap, common = count_bitmaps(build_filters(plain, hashes, bits), bits, bitmap_bits, [1, most_alike])
+    bitmap, common = count_bitmaps(build_filters(plain, hashes, bits), bits, most_bits, [1, most_alike])
     schema = "bucket int, doc_id long, anchor long, left int, more int, region binary"
     names = [c.split()[0] for c in schema.split(", ")]
 
@@ -287,13 +287,15 @@ def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         ids, start = digests["doc_id"].to_numpy(), digests["anchor"].to_numpy()
         later = later_places(np.frombuffer(b"".join(digests["region"].to_pylist()), "<u8").reshape(-1, 2), ids, start)
         yield pa.RecordBatch.from_arrays([pa.array(ids[later]), pa.array(start[later]), pa.array(start[later] + length)], names)
-    rest = table.filter(pc.greater(size, DIGEST)).combine_chunks()
+    rest = table.filter(pc.greater(size, DIGEST))
+    # Columns with 32-bit offsets would stay in several chunks above 2 GB.
+    rest = rest.set_column(rest.column_names.index("region"), "region", rest["region"].cast(pa.large_binary())).combine_chunks()
     del table, held, digests
     if not rest.num_rows:
         return
     # Parts of the bucket, between different grams, so that memory depends on the part alone.
     regions, left = rest["region"].chunk(0), rest["left"].to_numpy()
-    begins = np.frombuffer(regions.buffers()[1], np.int32)[regions.offset :][: len(regions)].astype(np.int64) + left
+    begins = np.frombuffer(regions.buffers()[1], np.int64)[regions.offset :][: len(regions)] + left
     held_bytes, factors = np.frombuffer(regions.buffers()[2], np.uint8), MULTIPLIERS[0] ** np.arange(1, GRAM // 8 + 1, dtype=np.uint64)
     gram = np.concatenate([(held_bytes[begins[k : k + PART, None] + np.arange(GRAM)].view("<u8") * factors).sum(axis=1) for k in range(0, len(begins), PART)])
     order = np.argsort(gram, kind="stable")
