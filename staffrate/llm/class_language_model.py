@@ -100,7 +100,7 @@ def neighbour_counts(docs: DataFrame, words: list[bytes]) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([c.tobytes() for c in sums.values()], pa.binary())], ["row", "counts"])
 
     found, schema = np.zeros((size, size), np.int64), "row int, counts binary"
-    for row in docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(paired, schema).repartition("row").mapInArrow(added, schema).toLocalIterator():
+    for row in docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(paired, schema).repartition("row").mapInArrow(added, schema).collect():
         found[row["row"]] = np.frombuffer(row.counts, "<i8")
     return found
 
@@ -190,11 +190,12 @@ def class_pairs(coded: DataFrame, of: np.ndarray, size: int) -> np.ndarray:
             for ids in batch.column(0):
                 cls = shared.value[np.frombuffer(ids.as_buffer(), "<i4")].astype(np.int64)
                 total += np.bincount(cls[:-1] * size + cls[1:], minlength=size * size)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["n"])
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["pair", "n"])
 
     found = np.zeros(size * size, np.int64)
-    for row in coded.mapInArrow(counted, "n binary").toLocalIterator():
-        found += np.frombuffer(row.n, np.int64)
+    for row in coded.mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        found[row.pair] = row.n
     return found.reshape(size, size)
 
 
@@ -238,7 +239,7 @@ def sweep(coded: DataFrame, of: np.ndarray, fixed: np.ndarray, between: np.ndarr
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([best.tobytes()], pa.binary())], ["part", "best"])
 
     new = of.copy()
-    for row in coded.mapInArrow(counted, "part long, keys binary, n binary").repartition("part").mapInArrow(chosen, "part long, best binary").toLocalIterator():
+    for row in coded.mapInArrow(counted, "part long, keys binary, n binary").repartition("part").mapInArrow(chosen, "part long, best binary").collect():
         at = slice(row.part * width, min((row.part + 1) * width, len(of)))
         new[at] = np.where(fixed[at], of[at], np.frombuffer(row.best, "<i2")[: at.stop - at.start])
     return new
