@@ -8,6 +8,8 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,38 @@ KINDS = [
     ("endpoint", "endpoint", False, r"""(?i:https?|ftps?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3)://[^\s"'<>]+""", None),
 ]
 SPAN = "struct<start:int,place:int,kind:string,end:int>"
+GROUP = 64  # array elements handled at a time, so that work grows with a text and not with its square
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` reads it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running_spans(items: Column, kind: str, ahead: Callable[[Column, Column], Column], found: Callable[[Column, Column], Column]) -> Column:
+    """Array<``kind``> of all that ``found`` gives for a running position and each of ``items``.
+
+    ``ahead`` moves the position, which starts at 0, past an item.  The positions
+    before each group of items are computed first, so that no list longer than
+    a group's is copied for each item.
+    """
+    none = F.array().cast(f"array<{kind}>")
+
+    def gathered(items: Column) -> Column:
+        last = F.size(items) - 1
+        groups = F.sequence(F.lit(0), last, F.lit(GROUP))
+        places = lambda first: F.sequence(first, F.least(first + GROUP - 1, last))
+        passed = lambda held, first: F.aggregate(places(first), F.element_at(held, -1), lambda at, i: ahead(at, F.get(items, i)))
+        starts = F.aggregate(groups, F.array(F.lit(0)), lambda held, first: F.concat(held, F.array(passed(held, first))))
+
+        def group(starts: Column, first: Column) -> Column:
+            start = F.struct(F.get(starts, F.floor(first / GROUP).cast("int")).alias("at"), none.alias("spans"))
+            add = lambda h, i: F.struct(ahead(h["at"], F.get(items, i)).alias("at"), F.concat(h["spans"], found(h["at"], F.get(items, i))).alias("spans"))
+            return F.aggregate(places(first), start, add, lambda h: h["spans"])
+
+        return bound(starts, lambda starts: F.flatten(F.transform(groups, lambda first: group(starts, first))))
+
+    return bound(items, lambda items: F.when(F.size(items) > 0, gathered(items)).otherwise(none))
 
 
 def spans_of(text: Column, place: int) -> Column:
@@ -32,14 +66,13 @@ def spans_of(text: Column, place: int) -> Column:
     steps = F.when(text.rlike(pattern), F.regexp_extract_all(text, F.lit(r"\G[\s\S]*?" + f"(?:{pattern})"), F.lit(0)))
     none = F.array().cast(f"array<{SPAN}>")
 
-    def add(held: Column, step: Column) -> Column:
-        end = held["at"] + F.length(step)
+    def found(at: Column, step: Column) -> Column:
+        end = at + F.length(step)
         start = end - F.length(F.regexp_extract(step, pattern, 0))
-        span = F.struct(start.alias("start"), F.lit(place).alias("place"), F.lit(kind).alias("kind"), end.alias("end")).cast(SPAN)
-        more = F.array(span) if least is None else F.when(F.length(F.regexp_extract(step, pattern, least[0])) >= least[1], F.array(span)).otherwise(none)
-        return F.struct(end.alias("at"), F.concat(held["spans"], more).alias("spans"))
+        span = F.array(F.struct(start.alias("start"), F.lit(place).alias("place"), F.lit(kind).alias("kind"), end.alias("end")).cast(SPAN))
+        return span if least is None else F.when(F.length(F.regexp_extract(step, pattern, least[0])) >= least[1], span).otherwise(none)
 
-    return F.coalesce(F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda held: held["spans"]), none)
+    return F.coalesce(running_spans(steps, SPAN, lambda at, step: at + F.length(step), found), none)
 
 
 def linked(parts: DataFrame, scope: int) -> DataFrame:
@@ -97,15 +130,45 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
+def marked_text(text: Column, spans: Column, mark: str) -> Column:
+    """``text`` with ``mark`` in place of each run of overlapping ``spans``, which are sorted and not empty.
+
+    Finding a position means reading a text up to it.  So the text is cut at
+    every 4096th place first, these parts at every 64th, and those at each one.
+    """
+    kind = "struct<start:int,end:int,text:string>"
+
+    def found(at: Column, span: Column) -> Column:
+        start, end = span["start"], span["end"]
+        # What a span adds to the ones before it goes without a mark of its own.
+        gone = F.struct(F.greatest(at, start).alias("start"), end.alias("end"), F.when(start >= at, F.lit(mark)).otherwise("").alias("text"))
+        return F.filter(F.array(gone.cast(kind)), lambda g: g["end"] > at)
+
+    def replaced(part: Column, first: Column, gone: Column, low: Column, high: Column, sizes: list[int]) -> Column:
+        """``part``, which begins at ``first``, up to the end of place ``high`` of ``gone``."""
+        size = sizes[0]
+
+        def group(i: Column) -> Column:
+            start = F.coalesce(F.get(gone, i - 1)["end"], F.lit(0))
+            if size == 1:
+                return F.concat(F.substring(part, start - first + 1, F.get(gone, i)["start"] - start), F.get(gone, i)["text"])
+            last = F.least(i + size - 1, high)
+            cut = F.substring(part, start - first + 1, F.get(gone, last)["end"] - start)
+            return bound(cut, lambda inner: replaced(inner, start, gone, i, last, sizes[1:]))
+
+        return F.array_join(F.transform(F.sequence(low, high, F.lit(size)), group), "")
+
+    def whole(gone: Column) -> Column:
+        head = replaced(text, F.lit(0), gone, F.lit(0), F.size(gone) - 1, [GROUP * GROUP, GROUP, 1])
+        return F.concat(head, F.substring(text, F.element_at(gone, -1)["end"] + 1, F.length(text)))
+
+    return bound(running_spans(spans, kind, lambda at, span: F.greatest(at, span["end"]), found), whole)
+
+
 def mask_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; all rows and columns stay."""
     found = find_secrets(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("spans").alias("__spans")).distinct()
     text = docs["text"]
-
-    def mask(held: Column, span: Column) -> Column:
-        begun = F.when(span["start"] >= held["at"], F.concat(F.substring(text, held["at"] + 1, span["start"] - held["at"]), F.lit(mark))).otherwise("")
-        return F.struct(F.greatest(held["at"], span["end"]).alias("at"), F.concat(held["out"], begun).alias("out"))
-
-    masked = F.aggregate("__spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), mask, lambda held: F.concat(held["out"], F.substring(text, held["at"] + 1, F.length(text))))
+    masked = F.when(F.col("__spans").isNotNull(), marked_text(text, F.col("__spans"), mark)).otherwise(text)
     joined = docs.join(found, docs["doc_id"].cast("long").eqNullSafe(found["__id"]) & (F.xxhash64(text) == found["__hash"]), "left")
-    return joined.select(*[F.coalesce(masked, text).alias(c) if c == "text" else docs[c] for c in docs.columns])
+    return joined.select(*[masked.alias(c) if c == "text" else docs[c] for c in docs.columns])
