@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from staffrate.llm.common import read_table, stored
 
-BLOCK = "block long, ids binary, vectors binary, width int"
+BLOCK = "block long, ids binary, vectors binary, width int, longest double"
 NARROW = 0.8  # from this cosine on, coordinates prune better than lengths
 NO_SCORE = -(1 << 62)
 
@@ -42,12 +42,12 @@ def _blocks(vectors: DataFrame, name: str, rows: int) -> DataFrame:
             length = np.sqrt((matrix.astype(float) ** 2).sum(axis=1))
             order = np.lexsort((part["id"].to_numpy(), -length))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([(TaskContext.get().partitionId() << 32) + k]), pa.array([part["id"].to_numpy()[order].tobytes()]), pa.array([matrix[order].tobytes()]), pa.array([width], pa.int32())],
+                [pa.array([(TaskContext.get().partitionId() << 32) + k]), pa.array([part["id"].to_numpy()[order].tobytes()]), pa.array([matrix[order].tobytes()]), pa.array([width], pa.int32()), pa.array([length.max()])],
                 [c.split()[0] for c in BLOCK.split(", ")],
             )
 
     blocks = stored(vectors.mapInArrow(packed, BLOCK))
-    return blocks.select(F.col("block").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("ids", "vectors", "width")])
+    return blocks.select(F.col("block").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("ids", "vectors", "width", "longest")])
 
 
 def _matrix(vectors: bytes, width: int) -> np.ndarray:
@@ -112,6 +112,48 @@ def best_of_bucket(queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray
     return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (np.zeros(0, np.int64),) * 3
 
 
+def _block(row: dict, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of the block ``name`` in a row."""
+    ids, vectors = np.frombuffer(row[f"{name}_ids"], "<i8"), _matrix(row[f"{name}_vectors"], row[f"{name}_width"])
+    return ids, vectors if len(vectors) else np.zeros((len(ids), 0), np.int64)
+
+
+def block_pairs(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int) -> DataFrame | None:
+    """Blocks of queries beside each bucket of vectors that may hold one of their ``k`` best; None without vectors."""
+    plain = lambda df: df.where("id is not null and vector is not null").select("id", "vector")
+    length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
+    ranged = plain(vectors).withColumn("length", length).repartitionByRange(F.desc("length"), "id").select("id", "vector")
+    buckets = _blocks(ranged, "bucket", block_rows)
+    asked = _blocks(plain(queries), "query", block_rows)
+    longest = {r.bucket: r.bucket_longest for r in buckets.select("bucket", "bucket_longest").collect()}  # one for thousands of vectors
+    if not longest:
+        return None
+
+    # The longest vectors give each query a score that the other buckets must reach: one block of bounded size.
+    opening = queries.sparkSession.sparkContext.broadcast(buckets.where(F.col("bucket") == max(longest, key=longest.get)).first().asDict())
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of, v = _block(opening.value, "bucket")
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids, q = _block(row, "query")
+                a, _, s = best_of_bucket(q, ids, np.full(len(ids), NO_SCORE), v, of, k)
+                order = np.lexsort((-s, a))
+                a, s = a[order], s[order]
+                places = np.searchsorted(a, ids) + k - 1
+                full = places < np.searchsorted(a, ids, side="right")
+                least = np.where(full, s[np.minimum(places, len(s) - 1)] if len(s) else NO_SCORE, NO_SCORE)
+                # No product exceeds that of the lengths: shorter buckets hold nothing for this block.
+                own = np.sqrt((q.astype(float) ** 2).sum(axis=1))
+                needed = np.where((least > 0) & (own > 0), least / np.maximum(own, 1e-300), 0).min() * (1 - 1e-9)
+                yield pa.RecordBatch.from_arrays([pa.array([row["query"]], pa.int64()), pa.array([least.astype("<i8").tobytes()]), pa.array([float(needed)])], ["of", "least", "needed"])
+
+    least = stored(asked.mapInArrow(opened, "of long, least binary, needed double"))
+    reachable = F.filter(F.array(*[F.struct(F.lit(b).alias("bucket"), F.lit(x).alias("longest")) for b, x in longest.items()]), lambda b: b["longest"] >= F.col("needed"))
+    ready = asked.join(least.withColumn("bucket", F.explode(reachable["bucket"])), F.col("query") == F.col("of"))
+    return ready.join(buckets, "bucket")
+
+
 def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 20, block_rows: int = 8192) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` vectors of largest inner product with each query.
 
@@ -120,44 +162,18 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 20, block_
     no candidate for it.  Null ids and vectors take no part.  A query with fewer
     than ``k`` candidates gets all of them.  Other columns are not read.
     """
-    plain = lambda df: df.where("id is not null and vector is not null").select("id", "vector")
-    length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
-    ranged = plain(vectors).withColumn("length", length).repartitionByRange(F.desc("length"), "id").select("id", "vector")
-    buckets = _blocks(ranged, "bucket", block_rows)
-    asked = _blocks(plain(queries), "query", block_rows)
-    numbers = sorted(r.bucket for r in buckets.select("bucket").toLocalIterator())  # one for thousands of vectors
-    if not numbers:
+    pairs = block_pairs(queries, vectors, k, block_rows)
+    if pairs is None:
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
-    def compared(first: bool):
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    ids, q = np.frombuffer(row["query_ids"], "<i8"), _matrix(row["query_vectors"], row["query_width"])
-                    q = q if len(q) else np.zeros((len(ids), 0), np.int64)
-                    of = np.frombuffer(row["bucket_ids"], "<i8")
-                    v = _matrix(row["bucket_vectors"], row["bucket_width"])
-                    v = v if len(v) else np.zeros((len(of), 0), np.int64)
-                    least = np.full(len(ids), NO_SCORE) if first else np.frombuffer(row["least"], "<i8")
-                    a, b, s = best_of_bucket(q, ids, least, v, of, k)
-                    if first:
-                        order = np.lexsort((-s, a))
-                        a, s = a[order], s[order]
-                        places = np.searchsorted(a, ids) + k - 1
-                        full = places < np.searchsorted(a, ids, side="right")
-                        least = np.where(full, s[np.minimum(places, len(s) - 1)] if len(s) else NO_SCORE, NO_SCORE)
-                        yield pa.RecordBatch.from_arrays([pa.array([row["query"]], pa.int64()), pa.array([least.astype("<i8").tobytes()])], ["of", "least"])
-                    else:
-                        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(s)], ["query_id", "vec_id", "score"])
-
-        return compare
-
-    # The longest vectors give each query a score that the other buckets must reach.
-    opening = asked.withColumn("bucket", F.explode(F.lit(numbers[:1]))).join(buckets, "bucket")
-    least = stored(opening.mapInArrow(compared(True), "of long, least binary"))
-    ready = asked.join(least, F.col("query") == F.col("of"))
-    pairs = ready.withColumn("bucket", F.explode(F.lit(numbers))).join(buckets, "bucket")
-    found = pairs.repartition(F.col("query"), F.col("bucket")).mapInArrow(compared(False), "query_id long, vec_id long, score long")
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                (ids, q), (of, v) = _block(row, "query"), _block(row, "bucket")
+                found = best_of_bucket(q, ids, np.frombuffer(row["least"], "<i8"), v, of, k)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, found)], ["query_id", "vec_id", "score"])
+
+    found = pairs.repartition(F.col("query"), F.col("bucket")).mapInArrow(compared, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

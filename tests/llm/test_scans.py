@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+import time
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from staffrate.llm.license_notices import WORDINGS, NoticeFinder, license_notices, patience_alignment
-from staffrate.llm.product_search import best_of_bucket, largest_products
+from staffrate.llm.product_search import best_of_bucket, block_pairs, largest_products
 from staffrate.llm.secret_scan import find_secrets, mask_secrets
 
 KEYWORD = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -60,6 +62,19 @@ def test_keys_inside_an_address(spark):
     assert {r.doc_id: r.text for r in mask_secrets(docs).collect()} == {0: "at [secret] now", 1: "see [secret]", 2: "[secret]", 3: texts[3]}
 
 
+def test_texts_with_very_many_findings(spark):
+    # Made-up keys of 16 letters, in one text of 5 million characters; a scan that grows with its square would take hours.
+    text = "é0123456789abcdef " * 280_000 + "end"
+    docs = spark.createDataFrame([(1, text), (2, text[: 18 * 4097]), (3, text[: 18 * 64]), (4, text[: 18 * 65 - 1])], "doc_id long, text string")
+    began = time.monotonic()
+    found = {r.doc_id: r for r in find_secrets(docs).select("doc_id", F.size("base").alias("n"), F.element_at("base", -1).alias("last")).collect()}
+    assert {i: r.n for i, r in found.items()} == {1: 280_000, 2: 4097, 3: 64, 4: 65}
+    assert (found[1].last.start, found[1].last.end) == (18 * 279_999 + 1, 18 * 280_000 - 1)
+    masked = {r.doc_id: r.text for r in mask_secrets(docs).collect()}
+    assert masked == {1: "é[secret] " * 280_000 + "end", 2: "é[secret] " * 4097, 3: "é[secret] " * 64, 4: ("é[secret] " * 65)[:-1]}
+    assert time.monotonic() - began < 120
+
+
 def test_license_notices_with_changed_words(spark, empty, repeated):
     texts = [
         "Some text.\nLicensed under CC BY-NC 4.0.\nMore, released under the mit license!",
@@ -120,6 +135,21 @@ def test_largest_products_by_all_products(spark):
     assert largest_products(df.where("id = 0"), df.where("id < 3"), k=5).count() == 2
 
 
+def test_buckets_of_short_vectors_are_not_compared(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.integers(1, 9, (400, 4))
+    vectors[:40] *= 1000  # no product with a short vector reaches these
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<long>")
+    asked = df.where("id % 50 = 0")
+    blocks = block_pairs(df.where("id < 0"), df, 5, 20)
+    pairs = block_pairs(asked, df, 5, 20).select("query", "bucket").collect()
+    assert blocks.count() == 0 and 0 < len({p.bucket for p in pairs}) < 400 // 20
+    score = vectors @ vectors.T
+    best = {q: [i for i in np.lexsort((np.arange(400), -score[q])) if i != q][:5] for q in range(0, 400, 50)}
+    rows = largest_products(asked, df, k=5, block_rows=20).collect()
+    assert {(r.query_id, r.rank): r.vec_id for r in rows} == {(q, n + 1): i for q, ids in best.items() for n, i in enumerate(ids)}
+
+
 def test_coordinates_prune_no_vector_that_counts():
     rng = np.random.default_rng(7)
     queries = rng.integers(-50, 50, (20, 6))
