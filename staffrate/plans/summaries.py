@@ -8,27 +8,35 @@ from pyspark.sql import functions as F
 from ..functions.labels import RATIO_COLUMNS, add_ratio_columns, ratio_label, student_staff_ratio
 from ..functions.numeric import nan_to_null, sum_or_zero
 from ..functions.text import paste
+from ..operators.ordering import group_quantiles
 from ..operators.stats import zscore
+from ..session import cut_lineage
 
 REGION_KEYS = ["fiscal_year", "resa_num", "resa_name"]
 
 
 def region_code_distribution(detail: DataFrame, region_totals: DataFrame) -> DataFrame:
-    """Per region, year and code: staff sums, unit-rate distribution, region ratio, z across regions."""
+    """Per region, year and code: staff sums, unit-rate distribution, region ratio, z across regions.
+
+    The unit rates are stored once and read twice: for sums and means, and for
+    medians by running positions, so that no task holds all rates of a group.
+    """
     keys = ["fiscal_year", "resa_name", "resa_num", "job_code", "title", "denom_variable"]
-    rate = nan_to_null("staff_fte_per_1000")
-    summary = (
-        detail.filter(F.col("resa_name").isNotNull())
-        .groupBy(*keys)
-        .agg(
-            sum_or_zero("fte_positions").alias("fte_positions"),
-            sum_or_zero("head_ct").alias("head_ct"),
-            F.avg(rate).alias("mean_lea_staff_fte_per_1000"),
-            F.median(rate).alias("median_lea_staff_fte_per_1000"),
-            F.stddev_samp(rate).alias("sd_lea_staff_fte_per_1000"),
-            F.count(F.lit(1)).alias("lea_count"),
+    # Keys in one struct are equal when the same fields are NULL, as in a grouping.
+    rows = cut_lineage(
+        detail.filter(F.col("resa_name").isNotNull()).select(
+            F.struct(*keys).alias("__group"), "fte_positions", "head_ct", nan_to_null("staff_fte_per_1000").alias("__rate")
         )
     )
+    sums = rows.groupBy("__group").agg(
+        sum_or_zero("fte_positions").alias("fte_positions"),
+        sum_or_zero("head_ct").alias("head_ct"),
+        F.avg("__rate").alias("mean_lea_staff_fte_per_1000"),
+        F.stddev_samp("__rate").alias("sd_lea_staff_fte_per_1000"),
+        F.count(F.lit(1)).alias("lea_count"),
+    )
+    medians = group_quantiles(rows.select("__group", "__rate"), "__rate", ["__group"], [(0.5, "median_lea_staff_fte_per_1000")])
+    summary = sums.join(medians, "__group", "left").select("__group.*", "*").drop("__group")
     joined = summary.join(region_totals, ["fiscal_year", "denom_variable", "resa_num", "resa_name"], "left")
     ratios = add_ratio_columns(joined).withColumn("__rate", nan_to_null("staff_fte_per_1000"))
     scored = zscore(ratios, "__rate", ["fiscal_year", "job_code"], "z_staff_fte_per_1000")
