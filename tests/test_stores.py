@@ -11,9 +11,12 @@ import os
 import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from staffrate.functions.text import unit_key
 from staffrate.plans.settings import Settings
+from staffrate.sources.sinks import write_parquet
 from staffrate.sources.store import read_store, replace_years
 from staffrate.sources.tables import read_table
 from staffrate.streaming import staff_totals as stream
@@ -85,3 +88,15 @@ def test_year_store_replaces_only_the_years_an_export_holds(spark, scratch):
     expected = [r for r in rows_first if r[year] not in years_second] + rows_second
     assert_same_rows(got.collect(), expected, "year store")
 
+
+
+def test_partitioned_write_keeps_partitions_open(spark, tmp_path):
+    """A task that may keep several partitions open does not sort its rows in memory; the session's own setting stays."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    open_at_once = F.udf(lambda _: TaskContext.get().getLocalProperty(setting))
+    rows = spark.range(20).select("id", (F.col("id") % 5).alias("year"), open_at_once("id").alias("open"))
+    write_parquet(rows, f"{tmp_path}/lines", ["year"])
+    written = spark.read.parquet(f"{tmp_path}/lines")
+    assert {tuple(r) for r in written.select("id", "year", "open").collect()} == {(i, i % 5, "100") for i in range(20)}
+    assert spark.conf.get(setting) == before
