@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from .sinks import write_parquet
 from .tables import SCHEMAS
 
 STORED_COLUMNS = ["st_leaid", "fiscal_year", "job_code", "job_title", "head_ct", "fte_positions", "source_file"]
@@ -18,13 +19,7 @@ STORED_COLUMNS = ["st_leaid", "fiscal_year", "job_code", "job_title", "head_ct",
 
 def replace_years(export: DataFrame, path: str) -> None:
     """Write ``export`` into the store, replacing only its fiscal-year partitions."""
-    (
-        export.select(*STORED_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("fiscal_year")
-        .parquet(path)
-    )
+    write_parquet(export.select(*STORED_COLUMNS), path, ["fiscal_year"])
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -43,12 +38,7 @@ def store_totals(totals: DataFrame, path: str) -> None:
 
     Storing an export again replaces its years, so that nothing is counted twice.
     """
-    (
-        totals.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file", "fiscal_year")
-        .parquet(path)
-    )
+    write_parquet(totals, path, ["source_file", "fiscal_year"])
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:

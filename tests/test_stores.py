@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from staffrate.functions.text import unit_key
 from staffrate.plans.settings import Settings
 from staffrate.sources.sinks import write_parquet
-from staffrate.sources.store import read_store, replace_years
+from staffrate.sources.store import STORED_COLUMNS, read_store, replace_years
 from staffrate.sources.tables import read_table
 from staffrate.streaming import staff_totals as stream
 
@@ -97,6 +97,8 @@ def test_partitioned_write_keeps_partitions_open(spark, tmp_path):
     open_at_once = F.udf(lambda _: TaskContext.get().getLocalProperty(setting))
     rows = spark.range(20).select("id", (F.col("id") % 5).alias("year"), open_at_once("id").alias("open"))
     write_parquet(rows, f"{tmp_path}/lines", ["year"])
+    replace_years(rows.select(*[F.col("open").alias(c) for c in STORED_COLUMNS]), f"{tmp_path}/store")
     written = spark.read.parquet(f"{tmp_path}/lines")
     assert {tuple(r) for r in written.select("id", "year", "open").collect()} == {(i, i % 5, "100") for i in range(20)}
+    assert {r.fiscal_year for r in spark.read.parquet(f"{tmp_path}/store").collect()} == {100}
     assert spark.conf.get(setting) == before
