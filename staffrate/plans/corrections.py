@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_sum, sum_or_zero
+from ..session import run_folder
 from ..sources.sinks import write_parquet
 
 LINE_KEY = ["fiscal_year", "st_leaid", "job_code"]
@@ -31,13 +32,17 @@ def apply_corrections(staff: DataFrame, out: CorrectedTables) -> DataFrame:
     over as missing.  Both results are written by fiscal year from the lines as
     reported, so that applying the same corrections again changes nothing.
 
-    Lines and corrections meet in one shuffle, by year, unit and code.
+    Lines and corrections meet in one shuffle, by year, unit and code.  The
+    pairs are stored, and all three results are read from there.
     """
     columns = [c for c in staff.columns if c not in ("correction", "line")]
     is_correction, whole = F.col("correction"), F.struct(*columns)
     pairs = staff.groupBy(*LINE_KEY, "line").agg(
         F.max(F.when(~is_correction, whole)).alias("reported"), F.max(F.when(is_correction, whole)).alias("corrected")
     )
+    spark = staff.sparkSession
+    stored = write_parquet(pairs, f"{run_folder(spark, 'corrected_pairs')}/table")
+    pairs = spark.read.schema(pairs.schema).parquet(stored)
     valid = F.coalesce("corrected", "reported").alias("valid")
     write_parquet(pairs.select(valid).select("valid.*"), out.lines, ["fiscal_year"])
     both = F.col("reported").isNotNull() & F.col("corrected").isNotNull()

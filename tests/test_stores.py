@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from staffrate.functions.text import unit_key
+from staffrate.plans.corrections import CorrectedTables, apply_corrections
 from staffrate.plans.settings import Settings
 from staffrate.sources.sinks import write_parquet
 from staffrate.sources.store import STORED_COLUMNS, read_store, replace_years
@@ -102,3 +103,14 @@ def test_partitioned_write_keeps_partitions_open(spark, tmp_path):
     assert {tuple(r) for r in written.select("id", "year", "open").collect()} == {(i, i % 5, "100") for i in range(20)}
     assert {r.fiscal_year for r in spark.read.parquet(f"{tmp_path}/store").collect()} == {100}
     assert spark.conf.get(setting) == before
+
+
+def test_corrected_lines_are_paired_once(spark, tmp_path):
+    """The sums are read from the stored pairs, not from the lines again."""
+    lines = [("2021", "GA1", "085", 1.0, 1.0, False, 1), ("2021", "GA1", "085", 2.0, None, True, 1), ("2021", "GA1", "085", 4.0, 1.0, False, 2)]
+    staff = spark.createDataFrame(lines, "fiscal_year string, st_leaid string, job_code string, fte_positions double, head_ct double, correction boolean, line int")
+    found = apply_corrections(staff, CorrectedTables(f"{tmp_path}/lines", f"{tmp_path}/replaced"))
+    assert found.inputFiles() and all("corrected_pairs" in f for f in found.inputFiles())
+    assert [tuple(r) for r in found.collect()] == [("2021", "GA1", "085", 6.0, 1.0, 7.0, 1)]
+    assert sorted(r.fte_positions for r in spark.read.parquet(f"{tmp_path}/lines").collect()) == [2.0, 4.0]
+    assert [(r.reported.fte_positions, r.corrected.fte_positions) for r in spark.read.parquet(f"{tmp_path}/replaced").collect()] == [(1.0, 2.0)]
