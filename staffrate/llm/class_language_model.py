@@ -69,6 +69,12 @@ def frequent_words(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
     return sorted(zip(map(bytes, found["word"]), found["n"].tolist(), strict=True), key=lambda x: (-x[1], x[0]))
 
 
+def hashed_counts(counts: DataFrame, least_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and count of each word that occurs ``least_count`` times, fetched as columns: 16 bytes a word."""
+    known = counts.where(F.col("n") >= least_count).select(F.xxhash64("word").alias("hash"), "n").toArrow()
+    return known.column("hash").to_numpy(), known.column("n").to_numpy()
+
+
 def neighbour_counts(docs: DataFrame, words: list[bytes]) -> np.ndarray:
     """How often each of ``words`` follows another in the texts of ``docs``.
 
@@ -102,6 +108,7 @@ def neighbour_counts(docs: DataFrame, words: list[bytes]) -> np.ndarray:
     found, schema = np.zeros((size, size), np.int64), "row int, counts binary"
     for row in docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(paired, schema).repartition("row").mapInArrow(added, schema).collect():
         found[row["row"]] = np.frombuffer(row.counts, "<i8")
+    index.destroy()
     return found
 
 
@@ -177,7 +184,9 @@ def coded_texts(docs: DataFrame, hashes: np.ndarray) -> DataFrame:
                 ids.append(border)
             yield pa.RecordBatch.from_arrays([pa.array([np.array(ids, "<i4").tobytes()], pa.binary())], ["ids"])
 
-    return stored(docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(coded, "ids binary"))
+    found = stored(docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(coded, "ids binary"))
+    shared.destroy()
+    return found
 
 
 def class_pairs(coded: DataFrame, of: np.ndarray, size: int) -> np.ndarray:
@@ -196,6 +205,7 @@ def class_pairs(coded: DataFrame, of: np.ndarray, size: int) -> np.ndarray:
     found = np.zeros(size * size, np.int64)
     for row in coded.mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
         found[row.pair] = row.n
+    shared.destroy()
     return found.reshape(size, size)
 
 
@@ -242,6 +252,7 @@ def sweep(coded: DataFrame, of: np.ndarray, fixed: np.ndarray, between: np.ndarr
     for row in coded.mapInArrow(counted, "part long, keys binary, n binary").repartition("part").mapInArrow(chosen, "part long, best binary").collect():
         at = slice(row.part * width, min((row.part + 1) * width, len(of)))
         new[at] = np.where(fixed[at], of[at], np.frombuffer(row.best, "<i2")[: at.stop - at.start])
+    shared.destroy()
     return new
 
 
@@ -272,8 +283,7 @@ def train(docs: DataFrame, counts: DataFrame, most_words: int | None = None, clu
     top = [w for w, _ in frequent_words(counts, clustered)]
     seeds = exchange_classes(neighbour_counts(docs, top), classes)[: len(top)]
     if most_words is None:
-        known = counts.where(F.col("n") >= least_count).select(F.xxhash64("word").alias("hash"), "n").toPandas()
-        hashes, n = known["hash"].to_numpy(np.int64), known["n"].to_numpy(np.int64)
+        hashes, n = hashed_counts(counts, least_count)
     else:
         head = frequent_words(counts, most_words)
         hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w, _ in head], np.uint64).view(np.int64)

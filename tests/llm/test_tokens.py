@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -136,6 +137,17 @@ def test_words_beyond_the_first_find_their_classes(spark):
     assert len(of_nouns) == len(of_verbs) == 1 and of_nouns != of_verbs
 
 
+def test_known_words_reach_the_driver_as_columns(spark):
+    """Fetching the words takes a few bytes each, not an object for every row."""
+    counts = spark.range(200_000).select(F.col("id").cast("string").cast("binary").alias("word"), (F.col("id") % 2 * 5).alias("n"))
+    tracemalloc.start()
+    hashes, n = class_language_model.hashed_counts(counts, 5)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(set(hashes.tolist())) == len(n) == 100_000 and set(n.tolist()) == {5}
+    assert most < 64 * len(n)
+
+
 def test_exchange_separates_words_that_alternate():
     pairs = np.zeros((6, 6), int)
     pairs[[0, 0, 2, 2], [1, 3, 1, 3]] = pairs[[1, 1, 3, 3], [0, 2, 0, 2]] = 10
