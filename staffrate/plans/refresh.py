@@ -1,10 +1,10 @@
 """One run from raw inputs to every dashboard output table.
 
-Intermediates used by several outputs (the condensed staff lines, the unit x
-code grid, the unit group roll-up and rates) are written once to a folder of
-the run and read back, which cuts their lineage: later outputs do not recompute
-them, and a lost executor costs at most the stage being written.  The folder is
-removed once all outputs are written.
+Intermediates used by several outputs (the condensed staff lines, their sums
+per unit and code title, the unit x code grid, the unit group roll-up and
+rates) are written once to a folder of the run and read back, which cuts their
+lineage: later outputs do not recompute them, and a lost executor costs at most
+the stage being written.  The folder is removed once all outputs are written.
 
 A yearly update reads the lines of the new export only: the totals of the
 earlier ones are kept in a store, from which all dashboard tables are built.
@@ -66,6 +66,7 @@ DASHBOARD_OUTPUTS = (
 # condensed lines.
 PINNED = (
     "condensed_staff",
+    "unit_code_title_sums",
     "staff_code_grid",
     "unit_group_totals",
     "unit_group_rollup",

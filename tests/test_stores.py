@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from staffrate.functions.text import unit_key
 from staffrate.plans.corrections import CorrectedTables, apply_corrections
+from staffrate.plans.model import StaffingModel
+from staffrate.plans.refresh import PINNED, pin
 from staffrate.plans.settings import Settings
 from staffrate.sources.sinks import write_parquet
 from staffrate.sources.store import STORED_COLUMNS, read_store, replace_years
@@ -114,3 +116,11 @@ def test_corrected_lines_are_paired_once(spark, tmp_path):
     assert [tuple(r) for r in found.collect()] == [("2021", "GA1", "085", 6.0, 1.0, 7.0, 1)]
     assert sorted(r.fte_positions for r in spark.read.parquet(f"{tmp_path}/lines").collect()) == [2.0, 4.0]
     assert [(r.reported.fte_positions, r.corrected.fte_positions) for r in spark.read.parquet(f"{tmp_path}/replaced").collect()] == [(1.0, 2.0)]
+
+
+def test_state_and_region_figures_share_stored_unit_sums(spark, scratch):
+    model = StaffingModel(spark, data_dir("sf0.001"))
+    for name in PINNED[:2]:
+        pin(model, name, scratch)
+    read = [*model.state_code_summary.inputFiles(), *model.region_code_summary.inputFiles()]
+    assert any("/unit_code_title_sums/" in f for f in read) and not any("/condensed_staff/" in f for f in read)
