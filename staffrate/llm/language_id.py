@@ -54,7 +54,7 @@ class LanguageModel:
             return [row]
         if (found := self.remembered.get(word)) is None:
             found = [self.rows[g] for g in word_features(word, self.rows)]
-            if len(self.remembered) < 200_000:
+            if len(self.remembered) < 50_000:
                 self.remembered[word] = found
         return found
 
@@ -170,7 +170,7 @@ def keep_determined(docs: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most_bytes=2 << 20):
             found = [shared.value.predict(t)[0] for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, "__predicted"])
 

@@ -96,7 +96,7 @@ def windows(docs: DataFrame, tokenizer_file: str, window: int, end_id: int, with
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = encoder_for(model.value), np.array([end_id], "<u4").tobytes()
-        for batch in slices(batches):
+        for batch in slices(batches, most_bytes=2 << 20):  # words held one by one take many times the memory of their text
             columns: list[list] = [[] for _ in range(6)]
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist()), strict=True):
                 ids += end
@@ -166,6 +166,7 @@ def pack(pieces: DataFrame, window: int, group_rows: int = 100_000) -> DataFrame
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held := [b for b in batches if b.num_rows]:
             table = pa.Table.from_batches(held).sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+            del held  # the sorted copy is all that is needed
             sequence, offset = best_fit_decreasing(table.column("length").to_numpy(), window)
             sequence += TaskContext.get().partitionId() << 40
             yield from table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset)).to_batches(2_000)
