@@ -8,11 +8,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from staffrate.llm.common import id_and_text, read_table, slices, stored
 
@@ -24,13 +26,17 @@ class WordEncoder:
     """Token ids of whole texts, with the ids of frequent words remembered.
 
     The tokenizer drops white space and encodes each word by itself, so that a
-    text's ids are those of its words in order.  Words that are not remembered
-    (at most ``most_remembered`` are) are encoded many at a time.
+    text's ids are those of its words in order.  Texts are split and joined as
+    Arrow columns; only distinct words are looked up one by one.  Those that are
+    not remembered (at most ``most_remembered`` are) are encoded many at a time.
     """
 
     def __init__(self, model: str, most_remembered: int = 500_000):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
+        # For words of small letters, which need no normalising and no splitting but at white space.
+        self.small = Tokenizer(self.tokenizer.model)
+        self.small.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         self.most = most_remembered
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -41,38 +47,49 @@ class WordEncoder:
     def _encode(self, words: list[str]) -> list[bytes]:
         """Ids of each word."""
         found: list[bytes] = [b""] * len(words)
-        plain = [k for k, w in enumerate(words) if w.isalpha()]  # these are one word to the tokenizer, too
-        for k in range(0, len(plain), 2000):
-            part = plain[k : k + 2000]
-            ids = np.array(self.tokenizer.encode(" ".join([words[i] for i in part]), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(self.ends[ids]) + 1
-            if len(ends) == len(part):
-                data = ids.tobytes()
-                for i, a, b in zip(part, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
-                    found[i] = data[4 * a : 4 * b]
-            else:
-                for i in part:
-                    found[i] = np.array(self.tokenizer.encode(words[i], add_special_tokens=False).ids, "<u4").tobytes()
-        rest = [i for i, w in enumerate(words) if not w.isalpha()]
-        for i, e in zip(rest, self.tokenizer.encode_batch([words[i] for i in rest], add_special_tokens=False), strict=True):
+        small: list[int] = []
+        letters: list[int] = []
+        rest: list[int] = []
+        for i, w in enumerate(words):
+            plain = w.isalpha()  # one word to the tokenizer, too
+            (small if plain and w.islower() and (w.isascii() or not self.beyond(w)) else letters if plain else rest).append(i)
+        for tokenizer, group in (self.small, small), (self.tokenizer, letters):
+            for k in range(0, len(group), 1000):
+                part = group[k : k + 1000]
+                (coded,) = tokenizer.encode_batch_fast([" ".join([words[i] for i in part])], add_special_tokens=False)
+                ids = np.array(coded.ids, "<u4")
+                ends, data = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist(), ids.tobytes()
+                if len(ends) == len(part):
+                    for i, a, b in zip(part, [0, *ends[:-1]], ends, strict=True):
+                        found[i] = data[a:b]
+                else:
+                    rest += part
+        for i, e in zip(rest, self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False), strict=True):
             found[i] = np.array(e.ids, "<u4").tobytes()
         return found
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [(t if self.beyond(t) else t.lower()).encode().split() for t in texts]
-        new = set().union(*split).difference(self.words)
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        """Ids of distinct words, remembered or new."""
+        found = list(map(self.words.get, words))
+        new = {words[i].decode(): i for i, ids in enumerate(found) if ids is None}
         # "word," is "word" and ",": most words with a mark need no encoding of their own.
-        marked = {w for w in new if len(w) > 1 and w[-1:] in b",." and w[:-1].isalpha()}
-        needed = list((new - marked) | ({w[:-1] for w in marked} | {b",", b"."}).difference(self.words))
-        fresh = dict(zip(needed, self._encode([w.decode() for w in needed]), strict=True))
-        known = lambda w: self.words[w] if w in self.words else fresh[w]
-        fresh |= {w: known(w[:-1]) + known(w[-1:]) for w in marked}
+        marked = {w: w[:-1] for w in new if w.endswith((",", ".")) and w[:-1].isalpha() and (w.isascii() or not self.beyond(w))}
+        needed = list(dict.fromkeys([*(marked.get(w, w) for w in new), ",", "."]))
+        fresh = dict(zip(needed, self._encode(needed), strict=True))
+        for w, i in new.items():
+            found[i] = fresh[marked[w]] + fresh[w[-1]] if w in marked else fresh[w]
         if len(self.words) < self.most:
-            self.words |= {w: i for w, i in fresh.items() if len(w) < 64}
-            get = lambda w: self.words[w]
-            if all(len(w) < 64 for w in fresh):
-                return [b"".join(map(self.words.__getitem__, s)) for s in split]
-        return [b"".join(map(known, s)) for s in split]
+            self.words |= {words[i]: found[i] for i in new.values() if len(words[i]) < 64}
+        return found
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text."""
+        lower = pa.array([t if self.beyond(t) else t.lower() for t in texts], pa.large_string())
+        split = pc.ascii_split_whitespace(lower)
+        words = split.flatten().cast(pa.large_binary()).dictionary_encode()
+        ids = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        each = pa.ListArray.from_arrays(split.offsets, pa.array(ids, pa.large_binary()).take(words.indices))
+        return pc.binary_join(each, pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
 _encoders: dict[int, WordEncoder] = {}

@@ -56,6 +56,19 @@ def test_remembered_words_give_the_tokenizers_ids(most):
     assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode(texts)] == expected
 
 
+def test_repeated_words_take_no_object_each():
+    """A word that repeats is looked up once, whatever the length of the text."""
+    with open(WORD_FILE, encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    repeats = 200_000
+    tracemalloc.start()
+    (ids,) = encoder.encode(["river stone, " * repeats])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids == np.array(encoder.tokenizer.encode("river stone,", add_special_tokens=False).ids, "<u4").tobytes() * repeats
+    assert most < 50 * repeats
+
+
 def test_best_fit_takes_the_tightest_sequence():
     rng = np.random.default_rng(4)
     for _ in range(60):
