incremental_rollover: names, enrolment, grid cells and level figures are computed once

Symptom: Writing the dashboard tables read the stored staff totals eleven times and worked out the state and region figures twice.
Evidence: The event log of incremental_rollover on 606,127 staff lines shows 3,739,663 rows read in 266 stages; 973,918 of the rows are stored totals.
Fix: The refresh stores unit names, repaired enrolment, the unit list, the grid's cells and the state and region figures once, and later tables read these; the list of job codes comes from the cells, and written tables are counted without a job to find their columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2266 -> 1665 s, shuffle 3.87 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.07 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7898 -> 5883 s, shuffle 26.35 -> 23.23 GB, spill 0.22 -> 0.22 GB, read 21.62 -> 18.75 GB, longest task 42 -> 39 s, peak JVM execution memory of a task 970 -> 974 MB; with hot keys, at 1 GB of input CPU 2366 -> 2071 s, shuffle 4.55 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.19 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -42,6 +42,16 @@ def grid_cells(
     return cells, items
 
 
+def cell_items(cells: DataFrame) -> Column:
+    """The item vocabulary that :func:`grid_cells` gives, read from the maps of its ``cells``.
+
+    For cells that are stored, or whose measures are needed anyway: the rows
+    behind them are then not read again for the vocabulary.
+    """
+    items = cells.select(F.explode(F.map_keys(CELLS)).alias("item"))
+    return items.select(F.array_sort(F.collect_set("item"))).scalar()
+
+
 def explode_cells(cells: DataFrame, items: Column, item_key: str, measures: Sequence[str]) -> DataFrame:
     """One row per pair row of ``cells`` and vocabulary item; absent items give 0.
 

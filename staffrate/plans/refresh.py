@@ -1,10 +1,11 @@
 """One run from raw inputs to every dashboard output table.
 
 Intermediates used by several outputs (the condensed staff lines, their sums
-per unit and code title, the unit x code grid, the unit group roll-up and
-rates) are written once to a folder of the run and read back, which cuts their
-lineage: later outputs do not recompute them, and a lost executor costs at most
-the stage being written.  The folder is removed once all outputs are written.
+per unit and code title, the repaired enrolment, the unit names, the unit x
+code grid, the unit group roll-up and rates, the state and region figures) are
+written once to a folder of the run and read back, which cuts their lineage:
+later outputs do not recompute them, and a lost executor costs at most the
+stage being written.  The folder is removed once all outputs are written.
 
 A yearly update reads the lines of the new export only: the totals of the
 earlier ones are kept in a store, from which all dashboard tables are built.
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.checks import require_same_headers
-from ..operators.reshape import explode_cells, grid_cells
+from ..operators.reshape import cell_items, explode_cells, grid_cells
 from ..session import remove_run_folder, run_folder
 from ..sources.sinks import dated_name, write_csv, write_parquet
 from ..sources.store import read_totals, store_totals
@@ -63,23 +64,35 @@ DASHBOARD_OUTPUTS = (
 # Intermediates written once and read back by every output that needs them.
 # The staff lines are scanned once to condense them, and once each to write the
 # loaded table and the quarantine; every other table is built from the
-# condensed lines.
+# condensed lines.  These are read three times: for the sums per code title,
+# the unit names and the cells of the grid.
 PINNED = (
     "condensed_staff",
     "unit_code_title_sums",
+    "enrolment_wide",
+    "unit_universe",
+    "unit_year_names",
+    "staff_cells",
     "staff_code_grid",
     "unit_group_totals",
     "unit_group_rollup",
     "keyed_group_rates",
     "unit_code_detail",
+    "state_group_summary",
+    "region_group_summary",
 )
 
 
 def pin(model: StaffingModel, name: str, folder: str) -> None:
-    """Materialise one model table as Parquet and use the stored copy from now on."""
-    path = f"{folder}/{name}"
-    write_parquet(getattr(model, name), path)
-    model.__dict__[name] = model.spark.read.parquet(path)
+    """Materialise one model table as Parquet and use the stored copy from now on.
+
+    The cells of the grid come with the list of their codes, which is then read from the stored copy, too.
+    """
+    found = getattr(model, name)
+    table = found[0] if name == "staff_cells" else found
+    path = write_parquet(table, f"{folder}/{name}")
+    stored = model.spark.read.schema(table.schema).parquet(path)
+    model.__dict__[name] = (stored, cell_items(stored)) if name == "staff_cells" else stored
 
 
 def refresh_dashboard(
@@ -103,7 +116,8 @@ def refresh_dashboard(
             pin(model, name, work)
     # The pinned rates are already stored: no second copy for multi-read tables.
     model.__dict__["stored_unit_group_rates"] = model.keyed_group_rates
-    model.grid_completeness_check.count()  # fails the run if the grid is incomplete
+    # Fails the run if the grid is incomplete.  As the sum needs the counts, they are taken once for it and the check.
+    model.grid_completeness_check.agg(F.sum("n")).first()
     write_parquet(model.staff_intake, f"{out_dir}/Staff Table", ["source_file", "fiscal_year"])
     write_parquet(model.staff_dropped, f"{out_dir}/Quarantine/staff_out_of_universe", ["source_file"])
 
@@ -122,7 +136,7 @@ def refresh_dashboard(
     remove_run_folder(spark, work)
 
     counts = [
-        spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows"))
+        spark.read.schema("first string").option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("output"), F.lit(path).alias("path"), "rows")
         for name, path in written
     ]
@@ -174,7 +188,8 @@ def export_shares(model: StaffingModel, totals: DataFrame, newest: str) -> DataF
         {"stored_fte": F.when(~is_new, F.col("fte_positions")), "added_fte": F.when(is_new, F.col("fte_positions"))}
     )
     measures = (*GRID_MEASURES, "stored_fte", "added_fte")
-    cells, codes = grid_cells(lines, GRID_PAIRS, "job_code", measures, population=(home_universe_keys(model.t.districts, model.s), "st_leaid"))
-    grid = explode_cells(cells, codes, "job_code", measures)
+    cells, _ = grid_cells(lines, GRID_PAIRS, "job_code", measures, population=(home_universe_keys(model.t.districts, model.s), "st_leaid"))
+    # The codes are taken from the cells, so that both come from one scan of the totals.
+    grid = explode_cells(cells, cell_items(cells), "job_code", measures)
     found = unit_group_totals(grid, model.code_group_lookup, model.enrolment_long, measures)
     return found.select(*ROLLUP_KEYS, *GRID_MEASURES, "student_fte_count", "staff_fte_per_1000", "stored_fte", "added_fte").distinct()

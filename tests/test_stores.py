@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from staffrate.functions.text import unit_key
+from staffrate.operators.reshape import cell_items, grid_cells
 from staffrate.plans.corrections import CorrectedTables, apply_corrections
 from staffrate.plans.model import StaffingModel
 from staffrate.plans.refresh import PINNED, pin
@@ -124,3 +125,25 @@ def test_state_and_region_figures_share_stored_unit_sums(spark, scratch):
         pin(model, name, scratch)
     read = [*model.state_code_summary.inputFiles(), *model.region_code_summary.inputFiles()]
     assert any("/unit_code_title_sums/" in f for f in read) and not any("/condensed_staff/" in f for f in read)
+
+
+def test_outputs_read_stored_names_cells_and_enrolment(spark, scratch):
+    """Once these are stored, neither the condensed staff lines nor the enrolment sheets are read again."""
+    model = StaffingModel(spark, data_dir("sf0.001"))
+    for name in PINNED[: PINNED.index("staff_code_grid")]:
+        pin(model, name, scratch)
+    tables = [model.staff_code_grid, model.unit_code_detail, model.unit_group_rollup, model.location_dimension]
+    read = {f for table in tables for f in table.inputFiles()}
+    assert any("/staff_cells/" in f for f in read)
+    assert not any("/condensed_staff/" in f or "enrollment_sheets" in f for f in read)
+    fresh = StaffingModel(spark, data_dir("sf0.001"))
+    assert_same_rows(model.unit_code_detail.collect(), fresh.unit_code_detail.collect())
+
+
+def test_items_of_cells_are_those_of_the_rows(spark):
+    """Rows without an item, repeated rows and no rows at all give the vocabulary that the rows themselves give."""
+    lines = [("u1", "b", 1.0), ("u1", "b", 1.0), ("u1", None, 2.0), ("u2", "a", None), ("u3", None, None)]
+    rows = spark.createDataFrame(lines, "unit string, item string, n double")
+    for given, expected in ((rows, ["a", "b"]), (rows.where("unit = 'u3'"), []), (rows.limit(0), [])):
+        cells, items = grid_cells(given, ["unit"], "item", ["n"])
+        assert [tuple(r) for r in spark.range(1).select(items, cell_items(cells)).collect()] == [(expected, expected)]
