@@ -154,6 +154,7 @@ def roll_over(
     staff_export: DataFrame,
     sheets: DataFrame | None = None,
     settings: Settings | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Take in a further staff export, and further enrolment sheets, and write every dashboard table.
 
@@ -163,14 +164,24 @@ def roll_over(
     nothing.  ``settings`` name the new latest year, the years to compare and
     the template unit.  An export whose column names differ from the declared
     ones stops the run.  Returns the new change table, as written.
+
+    The export is read three times: for its totals, the loaded table and the
+    quarantine.  Unless it is ``stored`` as a table of its own, its lines are
+    written to a folder of the run first, so that what they are picked or
+    derived from is read once.
     """
     require_same_headers(SCHEMAS["staff_positions"].names, staff_export.columns)
     s = settings or Settings()
+    copy = run_folder(spark, "new_export")
+    if not stored:
+        staff_export = spark.read.schema(staff_export.schema).parquet(write_parquet(staff_export, copy))
     store_export_totals(staff_export, totals, s)
     tables = {"staff_positions": staff_export}
     if sheets is not None:
         tables["enrollment_sheets"] = Tables(spark, data_dir).enrollment_sheets.unionByName(sheets)
     refresh_dashboard(spark, data_dir, out_dir, s, tables, read_totals(spark, totals))
+    if not stored:
+        remove_run_folder(spark, copy)
     counts = [f"{m}_{y} double" for y in s.change_years for m in ("fte_positions", "student_fte_count")]
     schema = ", ".join(["st_leaid string", "cluster_group string", *counts])
     return spark.read.schema(schema).option("header", True).csv(f"{out_dir}/Change Table")

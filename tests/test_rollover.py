@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import secrets
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,17 @@ def test_update_from_totals_equals_a_full_run(spark, scratch):
     assert_same_rows(read_totals(spark, totals).collect(), before)
 
 
+def test_lines_of_a_derived_export_are_computed_once(spark, scratch):
+    """These made-up head counts change whenever they are computed: totals and lines agree only if that happens once."""
+    folder, totals = data_dir("sf0.001"), f"{scratch}/totals"
+    newly_drawn = F.udf(lambda: float(secrets.randbelow(1000)), "double").asNondeterministic()
+    staff = read_table(spark, folder, "staff_positions").filter("source_file = 'staff_export_fy2022.xlsx'")
+    roll_over(spark, folder, f"{scratch}/out", totals, staff.withColumn("head_ct", newly_drawn()))
+    lines = [spark.read.schema("head_ct double").parquet(f"{scratch}/out/{t}").select("head_ct") for t in ("Staff Table", "Quarantine/staff_out_of_universe")]
+    heads = [t.agg(F.sum("head_ct")).first()[0] for t in (lines[0].unionAll(lines[1]), read_totals(spark, totals))]
+    assert heads[0] == heads[1] > 0
+
+
 def test_the_latest_year_reads_its_own_partitions(spark, scratch, capsys):
     folder, path = data_dir("sf0.001"), f"{scratch}/totals"
     store_export_totals(read_table(spark, folder, "staff_positions"), path, Settings())
