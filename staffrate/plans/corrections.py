staff_corrections_applied: replaced lines are stored apart, sums read measures only

Symptom: Applying corrections read all stored lines, with all their columns, three times: for the corrected lines, the replaced ones and the sums.
Evidence: On 6,060,170 staff lines, 35,684,637 rows were read at 1255 CPU seconds a GB; the stage of the sums took 13 CPU seconds.
Fix: The stored pairs are partitioned by whether a line was replaced, so that the replaced lines are read from their own part, and the sums take single measures instead of whole lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1364 -> 1308 s, shuffle 3.56 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 2.52 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7108 -> 6921 s, shuffle 21.49 -> 21.53 GB, spill 1.69 -> 1.68 GB, read 23.93 -> 15.33 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1128 -> 1290 s, shuffle 2.97 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.37 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -33,7 +33,9 @@ def apply_corrections(staff: DataFrame, out: CorrectedTables) -> DataFrame:
     reported, so that applying the same corrections again changes nothing.
 
     Lines and corrections meet in one shuffle, by year, unit and code.  The
-    pairs are stored, and all three results are read from there.
+    pairs are stored, those with a replaced line apart from all others, and all
+    three results are read from there: the replaced lines from their own part,
+    the sums from the measures alone.
     """
     columns = [c for c in staff.columns if c not in ("correction", "line")]
     is_correction, whole = F.col("correction"), F.struct(*columns)
@@ -41,16 +43,20 @@ def apply_corrections(staff: DataFrame, out: CorrectedTables) -> DataFrame:
         F.max(F.when(~is_correction, whole)).alias("reported"), F.max(F.when(is_correction, whole)).alias("corrected")
     )
     spark = staff.sparkSession
-    stored = write_parquet(pairs, f"{run_folder(spark, 'corrected_pairs')}/table")
+    pairs = pairs.withColumn("replaced", F.col("reported").isNotNull() & F.col("corrected").isNotNull())
+    stored = write_parquet(pairs, f"{run_folder(spark, 'corrected_pairs')}/table", ["replaced"])
     pairs = spark.read.schema(pairs.schema).parquet(stored)
     valid = F.coalesce("corrected", "reported").alias("valid")
     write_parquet(pairs.select(valid).select("valid.*"), out.lines, ["fiscal_year"])
-    both = F.col("reported").isNotNull() & F.col("corrected").isNotNull()
-    write_parquet(pairs.where(both), out.replaced, ["fiscal_year"])
-    measured = pairs.select(*LINE_KEY, valid, "reported", "corrected", both.alias("replaced"))
+    write_parquet(pairs.where("replaced").drop("replaced"), out.replaced, ["fiscal_year"])
+
+    def of_valid(measure: str) -> F.Column:
+        """The measure of the valid line; taking it from the whole line would read all columns."""
+        return F.when(F.col("corrected").isNotNull(), F.col(f"corrected.{measure}")).otherwise(F.col(f"reported.{measure}"))
+
     either = [F.col(f"{c}.fte_positions") for c in ("reported", "corrected")]
     return (
-        measured.withColumns({"fte": F.col("valid.fte_positions"), "heads": F.col("valid.head_ct"), "first": either[0], "second": either[1]})
+        pairs.withColumns({"fte": of_valid("fte_positions"), "heads": of_valid("head_ct"), "first": either[0], "second": either[1]})
         .groupBy(*LINE_KEY)
         .agg(
             sum_or_zero("fte").alias("fte_positions"),

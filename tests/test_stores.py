@@ -119,6 +119,20 @@ def test_corrected_lines_are_paired_once(spark, tmp_path):
     assert [(r.reported.fte_positions, r.corrected.fte_positions) for r in spark.read.parquet(f"{tmp_path}/replaced").collect()] == [(1.0, 2.0)]
 
 
+def test_replaced_lines_are_stored_apart_and_sums_read_measures_only(spark, tmp_path, capsys):
+    """A correction without any measure still replaces its line; lines without a code are a group of their own."""
+    lines = [("2021", "GA1", None, "A", 1.0, 3.0, False, 1), ("2021", "GA1", None, "A", None, None, True, 1), ("2021", "GA1", "085", "A", 2.0, None, False, 1), ("2021", "GA1", "086", "A", 4.0, 1.0, True, 1)]
+    staff = spark.createDataFrame(lines, "fiscal_year string, st_leaid string, job_code string, system_name string, fte_positions double, head_ct double, correction boolean, line int")
+    found = apply_corrections(staff, CorrectedTables(f"{tmp_path}/lines", f"{tmp_path}/replaced"))
+    expected = [("2021", "GA1", None, 0.0, 0.0, 1.0, 1), ("2021", "GA1", "085", 2.0, 0.0, 2.0, 0), ("2021", "GA1", "086", 4.0, 1.0, 4.0, 0)]
+    assert_same_rows(found.collect(), expected)
+    assert {part for f in found.inputFiles() for part in f.split("/") if part.startswith("replaced=")} == {"replaced=true", "replaced=false"}
+    found.explain("formatted")
+    assert "system_name" not in capsys.readouterr().out
+    replaced = spark.read.parquet(f"{tmp_path}/replaced")
+    assert set(replaced.columns) == {"fiscal_year", "st_leaid", "job_code", "line", "reported", "corrected"} and replaced.count() == 1
+
+
 def test_state_and_region_figures_share_stored_unit_sums(spark, scratch):
     model = StaffingModel(spark, data_dir("sf0.001"))
     for name in PINNED[:2]:
